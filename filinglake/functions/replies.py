@@ -85,6 +85,6 @@ def lookup_record_fields(rec) -> list[Column]:
         accession_to_int(get(r, "$.accessionNumber", "string")).alias("accessionNumber"),
         get(r, "$.cik", "bigint").alias("cik"),
         get(r, "$.submissionType", "string").alias("submissionType"),
-        F.try_to_date(get(r, "$.filingDate", "string"), F.lit("yyyy-MM-dd")).alias("filingDate"),
+        F.try_to_date(get(r, "$.filingDate", "string"), "yyyy-MM-dd").alias("filingDate"),
         get(r, "$.containsXBRL", "int").alias("containsXBRL"),
     ]

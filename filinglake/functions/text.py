@@ -23,3 +23,9 @@ def strip_space(c: Column) -> Column:
 def ascii_digits(c: Column) -> Column:
     """``c`` with every Unicode decimal digit replaced by the ASCII digit of the same value."""
     return F.translate(c, UNICODE_DIGITS, ASCII_OF_UNICODE_DIGITS)
+
+
+def render_sql(template: str) -> str:
+    """Fill ``{unicode_digits}`` and ``{ascii_digits}`` in a SQL template with the digit
+    tables above, so SQL statements can read Unicode digits the same way."""
+    return template.replace("{unicode_digits}", UNICODE_DIGITS).replace("{ascii_digits}", ASCII_OF_UNICODE_DIGITS)

@@ -33,7 +33,11 @@ def running_sum(
     totals = local.groupBy(*group_cols, pid).agg(F.sum(value_col).alias("__slice_total"))
     before_w = Window.partitionBy(*group_cols).orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("__offset", F.sum("__slice_total").over(before_w)).drop("__slice_total")
-    joined = local.join(offsets, on=[*group_cols, pid], how="inner")
-    return joined.withColumn(
-        out_col, F.col("__local") + F.coalesce(F.col("__offset"), F.lit(0).cast(df.schema[value_col].dataType))
-    ).drop(pid, "__local", "__offset")
+    o = offsets.select(*[F.col(c).alias(f"__o_{c}") for c in group_cols], F.col(pid).alias("__o_slice"), "__offset")
+    cond = [local[pid] == o["__o_slice"]] + [local[c].eqNullSafe(o[f"__o_{c}"]) for c in group_cols]
+    joined = local.join(o, on=cond, how="inner")
+    zero = F.lit(0).cast(df.schema[value_col].dataType)
+    return joined.select(
+        *[local[c] for c in df.columns],
+        (F.col("__local") + F.coalesce(F.col("__offset"), zero)).alias(out_col),
+    )

@@ -56,3 +56,55 @@ def write_next(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     return target
+
+
+def bucket_of(key_cols: list[str], buckets: int):
+    """Bucket number of a key, from a 64-bit hash of its columns."""
+    from pyspark.sql import functions as F
+
+    return F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets)).cast("int")
+
+
+def latest_per_key(rows: DataFrame, key_cols: list[str], order_cols: list[str]) -> DataFrame:
+    """One row per key: the row with the greatest ``order_cols`` (ties broken by the other
+    columns, so the choice is repeatable). Partial aggregation combines rows map-side."""
+    from pyspark.sql import functions as F
+
+    others = [c for c in rows.columns if c not in key_cols and c not in order_cols]
+    best = F.max(F.struct(*[F.col(c) for c in order_cols + others])).alias("__best")
+    agg = rows.groupBy(*key_cols).agg(best)
+    return agg.select(*key_cols, *[F.col(f"__best.{c}").alias(c) for c in order_cols + others]).select(*rows.columns)
+
+
+def merge_latest(batch: DataFrame, path: str, key_cols: list[str], order_cols: list[str], buckets: int = 64) -> None:
+    """Upsert ``batch`` into the bucketed table at ``path`` so that each key holds its latest
+    row. Only the buckets the batch touches are read and rewritten (dynamic partition
+    overwrite); merging the same batch twice leaves the table unchanged.
+
+    The merged rows are checkpointed to the session's checkpoint folder before the write, so
+    the write never reads the files it replaces.
+    """
+    from pyspark.sql import functions as F
+
+    from filinglake.session import checkpoint_root
+
+    spark = batch.sparkSession
+    checkpoint_root(spark)
+    keyed = batch.withColumn("__bucket", bucket_of(key_cols, buckets))
+    fs, p, _ = _fs(spark, path)
+    if fs.exists(p):
+        touched = keyed.select("__bucket").distinct()
+        current = spark.read.parquet(path).join(F.broadcast(touched), "__bucket", "left_semi")
+        keyed = current.select(*keyed.columns).unionByName(keyed)
+    merged = latest_per_key(keyed, key_cols + ["__bucket"], order_cols).checkpoint(eager=True)
+    old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        merged.write.mode("overwrite").partitionBy("__bucket").parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a table written by :func:`merge_latest`, without the bucket column."""
+    return spark.read.parquet(path).drop("__bucket")

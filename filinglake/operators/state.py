@@ -17,6 +17,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything exists at ``path``."""
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Complete versions of the table at ``path``, oldest first."""
     fs, p, jvm = _fs(spark, path)
@@ -76,10 +82,11 @@ def latest_per_key(rows: DataFrame, key_cols: list[str], order_cols: list[str])
     return agg.select(*key_cols, *[F.col(f"__best.{c}").alias(c) for c in order_cols + others]).select(*rows.columns)
 
 
-def merge_latest(batch: DataFrame, path: str, key_cols: list[str], order_cols: list[str], buckets: int = 64) -> None:
+def merge_latest(batch: DataFrame, path: str, key_cols: list[str], order_cols: list[str], buckets: int = 64, bucket_cols: list[str] | None = None) -> None:
     """Upsert ``batch`` into the bucketed table at ``path`` so that each key holds its latest
     row. Only the buckets the batch touches are read and rewritten (dynamic partition
-    overwrite); merging the same batch twice leaves the table unchanged.
+    overwrite); merging the same batch twice leaves the table unchanged. Buckets hash
+    ``bucket_cols`` (by default the key), which must be part of the key.
 
     The merged rows are checkpointed to the session's checkpoint folder before the write, so
     the write never reads the files it replaces.
@@ -90,7 +97,7 @@ def merge_latest(batch: DataFrame, path: str, key_cols: list[str], order_cols: l
 
     spark = batch.sparkSession
     checkpoint_root(spark)
-    keyed = batch.withColumn("__bucket", bucket_of(key_cols, buckets))
+    keyed = batch.withColumn("__bucket", bucket_of(bucket_cols or key_cols, buckets))
     fs, p, _ = _fs(spark, path)
     if fs.exists(p):
         touched = keyed.select("__bucket").distinct()

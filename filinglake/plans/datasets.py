@@ -237,3 +237,45 @@ def mirror_datasets(spark: SparkSession, root: str, dest: str | None = None, **k
         read_table(spark, root, "dataset_requests"), read_table(spark, root, "dataset_catalog"),
         read_table(spark, root, "dataset_links"), dest or f"{out}/dest", out, **kwargs,
     )
+
+
+def snapshot_dataset(spark: SparkSession, root: str, dataset: str, dest: str, filename: str | None = None, fmt: str | None = None, out: str | None = None, **copier_args):
+    """P3: land one catalog dataset in lake storage and report its charge.
+
+    The dataset must be in the catalog (an unknown name raises before any work). Its freshest
+    successful recorded link is copied, streamed in chunks, to ``<dest>/<filename>``, where
+    the file name defaults to the one carried by the link. Returns ``(result, data)``: a
+    one-row result (dataset, dest_key, success, size_bytes, charge, error) and, when ``fmt``
+    is given, the landed file read with ``spark.read.format(fmt)`` (else None).
+    """
+    catalog = read_table(spark, root, "dataset_catalog")
+    if catalog.where(F.col("dataset") == dataset).isEmpty():
+        raise ValueError(f"Unknown dataset: {dataset}")
+    out = out or work_dir(spark, "snapshot_dataset")
+    requests = read_table(spark, root, "dataset_requests").where(F.col("dataset") == dataset)
+    links = read_table(spark, root, "dataset_links").join(requests.select("request_id"), "request_id", "left_semi")
+    decoded = D.decode_links(links)
+    keyed = D.link_keys(decoded, requests.select("request_id", "dataset", F.lit(None).cast("string").alias("prefix")))
+    best = keyed.agg(F.max_by(F.struct("request_id", "download_url", "file_name"), F.struct("fetched_at", "attempt", "link_id")).alias("b"))
+    charge = decoded.agg(F.coalesce(F.sum("total_charge"), F.lit(0)).cast("decimal(18,6)").alias("charge"))
+    chosen = best.select("b.*").where(F.col("request_id").isNotNull())
+    rows = chosen.select(
+        "request_id", F.lit(dataset).alias("dataset"), "download_url",
+        (F.lit(filename) if filename else F.col("file_name")).alias("dest_key"),
+        charge.select("charge").scalar().alias("charge"),
+    )
+    ship_package(spark)
+    run_id = uuid.uuid4().hex[:12]
+    ledger_ddl = "run_id string, filingDate date, dataset string, source_url string, dest_key string, success boolean, attempts int, size_bytes bigint, content_type string, charge decimal(18,6), error string, transferred_at timestamp, request_id bigint"
+    copier = D.DatasetCopier(dest, run_id, **copier_args)
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        rows.mapInArrow(copier, ledger_ddl).write.mode("append").parquet(f"{out}/ledger")
+    result = spark.read.parquet(f"{out}/ledger").where(F.col("run_id") == run_id).select(
+        "dataset", "dest_key", "success", "size_bytes", "charge", "error"
+    )
+    data = None
+    if fmt:
+        first = result.where("success").select("dest_key").first()
+        if first is not None:
+            data = spark.read.format(fmt).load(f"{dest.rstrip('/')}/{first.dest_key}")
+    return result, data

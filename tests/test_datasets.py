@@ -85,3 +85,15 @@ def test_mirror_datasets_outcomes(spark):
     assert not got[5].success and got[5].dest_key == "x/../escape.bin"
     assert not os.path.exists(os.path.join(folder, "escape.bin"))
     assert len(got) == 5
+
+
+def test_snapshot_dataset_lands_and_reads(spark, odd, tmp_path):
+    src = os.path.join(odd, "filing_index.parquet")
+    dest = str(tmp_path / "lake")
+    result, data = datasets.snapshot_dataset(spark, odd, "filing_accessions", dest, filename="accessions.parquet", fmt="parquet",
+                                             open_link=lambda url: open(src, "rb"), sleep=lambda s: None)
+    r = result.first()
+    assert r.success and r.dest_key == "accessions.parquet" and r.size_bytes == os.path.getsize(src)
+    assert data.count() == spark.read.parquet(src).count()
+    with pytest.raises(ValueError):
+        datasets.snapshot_dataset(spark, odd, "no_such_dataset", dest)

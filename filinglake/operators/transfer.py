@@ -164,9 +164,14 @@ def copy_objects(
 ) -> DataFrame:
     """K2: copy every row's object to ``dest_uri`` and append one ledger row per item to the
     ledger table at ``ledger_path``, written once. Returns this run's ledger rows, read back.
+
+    With ``partition_by`` the (small) ledger rows are range partitioned on those columns after
+    the copy stage, so each partition folder gets a few files rather than one per copy task.
     """
     spark = rows.sparkSession
     ledger = copy_rows(rows, Copier(dest_uri, run_id, retries, **copier_args), parallelism)
+    if partition_by:
+        ledger = ledger.repartitionByRange(*partition_by)
     writer = ledger.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -26,11 +26,11 @@ def _index(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_index(index: DataFrame, path: str, table_name: str) -> DataFrame:
     """Land the index without exact repeats as a table partitioned by filing year and register
-    it under ``table_name``. Rows are clustered by year before the write, so each task writes
-    few files per year."""
+    it under ``table_name``. Rows are range partitioned by (year, accession) before the write,
+    so each task holds a contiguous slice of one or a few years and writes few files."""
     rows = index.select(*INDEX_COLUMNS).distinct().withColumn(YEAR_COLUMN, F.year("filingDate"))
     (
-        rows.repartition(YEAR_COLUMN, "accessionNumber")
+        rows.repartitionByRange(YEAR_COLUMN, "accessionNumber")
         .sortWithinPartitions(YEAR_COLUMN, "filingDate")
         .write.mode("overwrite")
         .partitionBy(YEAR_COLUMN)

@@ -155,11 +155,11 @@ def fetch_objects(spark: SparkSession, root: str, cik: int = 7000001) -> DataFra
 
     The source table is a key-addressed store, so reading an object is a join on its key."""
     selection = read_table(spark, root, "filing_index").where(F.col("cik") == cik)
-    manifest = build_manifest(selection, SOURCE_BASE_URL)
-    fetched = _filing_source(spark, root).attach(manifest)
+    manifest = build_manifest(selection, SOURCE_BASE_URL).select("object_key", "source_url")
+    digests = _filing_source(spark, root).digests()
+    fetched = manifest.join(digests.withColumn("__found", F.lit(True)), "object_key", "left")
     return fetched.select(
-        "source_url", F.col(FOUND).alias("found"), F.octet_length(BODY).cast("bigint").alias("size_bytes"),
-        F.col(SOURCE_TYPE).alias("content_type"), F.md5(BODY).alias("md5"),
+        "source_url", F.coalesce("__found", F.lit(False)).alias("found"), "size_bytes", "content_type", "md5",
     )
 
 
@@ -201,10 +201,10 @@ def object_size_percentiles(spark: SparkSession, root: str, accuracy: int = 1000
 def unindexed_objects(spark: SparkSession, root: str) -> DataFrame:
     """Source objects that match no indexed filing."""
     keys = read_table(spark, root, "filing_index").select(object_name("accessionNumber").alias("object_key")).distinct()
-    objects = read_table(spark, root, "filing_objects")
-    return objects.join(keys, "object_key", "left_anti").select(
+    objects = read_table(spark, root, "filing_objects").select(
         "object_key", F.octet_length("body").cast("bigint").alias("size_bytes"), "stored_at"
     )
+    return objects.join(keys, "object_key", "left_anti")
 
 
 UNINDEXED_OBJECTS_SQL = """

@@ -24,23 +24,52 @@ from pyspark.sql import functions as F
 BODY, SOURCE_TYPE, SOURCE_URI, FOUND = "__body", "__source_type", "__source_uri", "__found"
 
 
+#: Largest manifest (in rows) that is broadcast to the object scan instead of shuffled.
+BROADCAST_MANIFEST_ROWS = 2_000_000
+
+
 class TableObjectSource:
-    """Objects held in a table of ``(key, body, content_type)`` rows."""
+    """Objects held in a table of ``(key, body, content_type)`` rows, one row per key."""
 
-    def __init__(self, objects: DataFrame, key_col: str = "object_key", body_col: str = "body", type_col: str = "content_type"):
+    def __init__(self, objects: DataFrame, key_col: str = "object_key", body_col: str = "body", type_col: str = "content_type",
+                 broadcast_rows: int = BROADCAST_MANIFEST_ROWS):
         self.objects = objects
         self.key_col, self.body_col, self.type_col = key_col, body_col, type_col
+        self.broadcast_rows = broadcast_rows
 
     def attach(self, manifest: DataFrame, key_col: str = "object_key") -> DataFrame:
-        """The manifest with each row's body, stored type and whether the object exists."""
+        """The manifest with each row's body, stored type and whether the object exists.
+
+        When the manifest has at most ``broadcast_rows`` rows (counted first), it is broadcast
+        to the object scan: bodies are read where they lie and only matching ones go on, with
+        no shuffle of bodies at all; missing keys come from a key-only anti join. Larger
+        manifests use a shuffle join, where Spark's runtime Bloom filter trims the object side
+        before the exchange.
+        """
         src = self.objects.select(
             F.col(self.key_col).alias("__source_key"),
             F.col(self.body_col).alias(BODY),
             F.col(self.type_col).alias(SOURCE_TYPE),
-            F.lit(True).alias(FOUND),
         )
-        joined = manifest.join(src, manifest[key_col] == src["__source_key"], "left").drop("__source_key")
-        return joined.withColumn(FOUND, F.coalesce(F.col(FOUND), F.lit(False)))
+        if manifest.limit(self.broadcast_rows + 1).count() <= self.broadcast_rows:
+            wanted = F.broadcast(manifest)
+            found = src.join(wanted, src["__source_key"] == wanted[key_col], "inner").drop("__source_key").withColumn(FOUND, F.lit(True))
+            keys = self.objects.select(F.col(self.key_col).alias(key_col)).join(F.broadcast(manifest.select(key_col)), key_col, "left_semi")
+            missing = manifest.join(keys, key_col, "left_anti").select(
+                *manifest.columns, F.lit(None).cast("binary").alias(BODY), F.lit(None).cast("string").alias(SOURCE_TYPE), F.lit(False).alias(FOUND)
+            )
+            return found.select(*missing.columns).unionByName(missing)
+        joined = manifest.join(src, manifest[key_col] == src["__source_key"], "left")
+        return joined.withColumn(FOUND, F.col("__source_key").isNotNull()).drop("__source_key")
+
+    def digests(self) -> DataFrame:
+        """Key, body length, stored type and MD5 of every object, computed where it is read."""
+        return self.objects.select(
+            F.col(self.key_col).alias("object_key"),
+            F.octet_length(self.body_col).cast("bigint").alias("size_bytes"),
+            F.col(self.type_col).alias("content_type"),
+            F.md5(self.body_col).alias("md5"),
+        )
 
     def sizes(self) -> DataFrame:
         """Object key and body length of every object."""

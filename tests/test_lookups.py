@@ -38,6 +38,7 @@ def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
 
 @pytest.fixture(scope="module")
 def tiny(spark):
+    # Made-up index rows for the filter rules.
     rows = [
         (1, 10, "10-K", dt.date(2020, 1, 1), 0),
         (1, 10, "10-K", dt.date(2020, 1, 1), 0),

@@ -45,6 +45,7 @@ def ok(n, more=True, charge="0.5"):
 
 @pytest.fixture(scope="module")
 def built(spark):
+    # Made-up reply pages covering each way a chain can end.
     rows = [
         (1, 1, ok(2)), (1, 2, ok(1)), (1, 3, ok(1, more=False)), (1, 4, ok(5)),  # surplus page 4
         (2, 1, ok(1)), (2, 3, ok(1)),  # gap after page 1: unfinished

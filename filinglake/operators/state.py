@@ -103,7 +103,8 @@ def merge_latest(batch: DataFrame, path: str, key_cols: list[str], order_cols: l
         touched = keyed.select("__bucket").distinct()
         current = spark.read.parquet(path).join(F.broadcast(touched), "__bucket", "left_semi")
         keyed = current.select(*keyed.columns).unionByName(keyed)
-    merged = latest_per_key(keyed, key_cols + ["__bucket"], order_cols).checkpoint(eager=True)
+    slices = max(1, min(buckets, spark.sparkContext.defaultParallelism))
+    merged = latest_per_key(keyed, key_cols + ["__bucket"], order_cols).repartition(slices, "__bucket").checkpoint(eager=True)
     old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

@@ -140,14 +140,15 @@ def session_conf(spark: SparkSession, settings: dict[str, str]):
 def copy_rows(rows: DataFrame, copier: Copier, parallelism: int | None = None) -> DataFrame:
     """The lazy ledger of copying ``rows`` (manifest rows with their source attached).
 
-    ``parallelism`` caps the number of concurrent copy tasks; by default each partition of
-    ``rows`` is one task. Run it once: every action on the result copies again.
+    ``parallelism`` caps the number of concurrent copy tasks by coalescing partitions (no
+    shuffle, so bodies stay where they were read); by default each partition of ``rows`` is
+    one task. Run it once: every action on the result copies again.
     """
     ship_package(rows.sparkSession)
     wanted = [c for c in rows.columns if c in ("filingDate", "dataset", "source_url", "dest_key", "charge", BODY, SOURCE_TYPE, SOURCE_URI, FOUND)]
     rows = rows.select(*wanted)
     if parallelism:
-        rows = rows.repartition(parallelism)
+        rows = rows.coalesce(parallelism)
     return rows.mapInArrow(copier, LEDGER_SCHEMA)
 
 
@@ -166,18 +167,30 @@ def copy_objects(
     ledger table at ``ledger_path``, written once. Returns this run's ledger rows, read back.
 
     With ``partition_by`` the (small) ledger rows are range partitioned on those columns after
-    the copy stage, so each partition folder gets a few files rather than one per copy task.
+    the copy stage into one slice per core, so each partition folder gets a few files rather
+    than one per copy task, and the folders are written in parallel.
     """
     spark = rows.sparkSession
     ledger = copy_rows(rows, Copier(dest_uri, run_id, retries, **copier_args), parallelism)
     if partition_by:
-        ledger = ledger.repartitionByRange(*partition_by)
+        ledger = ledger.repartitionByRange(spark.sparkContext.defaultParallelism, *partition_by)
     writer = ledger.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
         writer.parquet(ledger_path)
-    return spark.read.parquet(ledger_path).where(F.col("run_id") == run_id)
+    return read_ledger(spark, ledger_path).where(F.col("run_id") == run_id)
+
+
+#: Partition folders listed on the driver before Spark lists them with a distributed job.
+LISTING_THRESHOLD = 8192
+
+
+def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """A ledger table, read back. A day-partitioned ledger has one folder per day; those are
+    listed on the driver, which is much faster than a listing job with one task per folder."""
+    with session_conf(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(LISTING_THRESHOLD)}):
+        return spark.read.parquet(ledger_path)
 
 
 def read_back(ledger: DataFrame, dest_uri: str) -> DataFrame:

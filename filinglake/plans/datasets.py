@@ -180,7 +180,8 @@ def mirror_dataset_requests(
 
     Unknown names fail without any lookup; known ones take the file name of their freshest
     successful link; keys that would leave the destination are refused. Copies stream in
-    chunks, one file per task. Every outcome (copied or not) goes into one ledger written
+    chunks; the (small) request rows are spread round-robin over ``parallelism`` tasks (by
+    default one per core), so large files copy side by side. Every outcome (copied or not) goes into one ledger written
     once to ``<out_dir>/ledger``; failures are appended to ``<out_dir>/failures`` and totals
     per batch to ``<out_dir>/batches``. Returns one row per request.
     """
@@ -203,8 +204,7 @@ def mirror_dataset_requests(
     ship_package(spark)
     copier = D.DatasetCopier(dest_uri, run_id, retries, sleep=sleep, open_link=open_link, refresh=refresh)
     to_copy = rows.where(copyable).select("request_id", "dataset", "download_url", "dest_key", "charge")
-    if parallelism:
-        to_copy = to_copy.repartition(parallelism)
+    to_copy = to_copy.repartition(parallelism or spark.sparkContext.defaultParallelism)
     ledger_ddl = "run_id string, filingDate date, dataset string, source_url string, dest_key string, success boolean, attempts int, size_bytes bigint, content_type string, charge decimal(18,6), error string, transferred_at timestamp, request_id bigint"
     copied = to_copy.mapInArrow(copier, ledger_ddl)
     refused = rows.where(~copyable).select(

@@ -30,7 +30,7 @@ def publish_index(index: DataFrame, path: str, table_name: str) -> DataFrame:
     so each task holds a contiguous slice of one or a few years and writes few files."""
     rows = index.select(*INDEX_COLUMNS).distinct().withColumn(YEAR_COLUMN, F.year("filingDate"))
     (
-        rows.repartitionByRange(YEAR_COLUMN, "accessionNumber")
+        rows.repartitionByRange(index.sparkSession.sparkContext.defaultParallelism, YEAR_COLUMN, "accessionNumber")
         .sortWithinPartitions(YEAR_COLUMN, "filingDate")
         .write.mode("overwrite")
         .partitionBy(YEAR_COLUMN)

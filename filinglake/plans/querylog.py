@@ -124,14 +124,18 @@ def logged_query_matches(spark: SparkSession, root: str) -> DataFrame:
     Each query is joined to the index on one equality column it filters (accession, filer,
     date, form type or XBRL flag, in that order of preference; a date range is expanded into
     its days within the index's date span), and the rest of its filters are checked on the
-    joined rows. Queries with no filter match every row and take the table's totals. No
-    query runs alone on the driver and no pair of query and row is formed blindly.
+    joined rows. Queries with no filter match every row and take the table's totals; the
+    totals and the date span come from one aggregate of the index (a single row). No query
+    runs alone on the driver and no pair of query and row is formed blindly.
     """
     log = _log(spark, root).where(F.col("table_name") == LOOKUP_TABLE)
     filters = lookup_filters(log).where("possible")
     index = read_table(spark, root, "filing_index").select("accessionNumber", "cik", "submissionType", "filingDate", "containsXBRL")
-    first_day = index.select(F.min("filingDate")).scalar()
-    last_day = index.select(F.max("filingDate")).scalar()
+    span = index.agg(
+        F.min("filingDate").alias("first_day"), F.max("filingDate").alias("last_day"),
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("accessionNumber").alias("accessions"),
+    ).first()
+    first_day, last_day = F.lit(span.first_day).cast("date"), F.lit(span.last_day).cast("date")
 
     has = {c: F.col(c).isNotNull() for c in ("accessions", "ciks", "dates", "types", "xbrl")}
     has_range = F.col("lo").isNotNull() | F.col("hi").isNotNull()
@@ -163,9 +167,9 @@ def logged_query_matches(spark: SparkSession, root: str) -> DataFrame:
         joined = j if joined is None else joined.unionByName(j)
     counts = joined.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("accessionNumber").alias("n_accessions"))
 
-    all_rows = index.select(F.count(F.lit(1))).scalar()
-    all_accessions = index.select(F.count_distinct("accessionNumber")).scalar()
-    unfiltered = f.where(F.col("drive").isNull()).select("query_id", all_rows.alias("n_rows"), all_accessions.alias("n_accessions"))
+    unfiltered = f.where(F.col("drive").isNull()).select(
+        "query_id", F.lit(span.rows).cast("bigint").alias("n_rows"), F.lit(span.accessions).cast("bigint").alias("n_accessions")
+    )
     found = counts.unionByName(unfiltered)
     return log.select("query_id").join(found, "query_id", "left").select(
         "query_id", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),

@@ -103,3 +103,29 @@ def test_fail_then_succeed_and_always_fail(spark):
     assert not missing.success and missing.attempts == 1
     assert sorted(waits) == sorted([1, 2, 1, 2, 4])
     assert len(rows) == 3
+
+
+def test_copy_from_files_under_a_uri(spark, odd, tmp_path):
+    from filinglake.operators.lookup import select_for_transfer
+    from filinglake.plans.mirror import mirror_selection
+    from filinglake.sources.objects import FileSystemObjectSource
+
+    store = tmp_path / "store"
+    store.mkdir()
+    con = duck(odd)
+    bodies = dict(con.execute("SELECT object_key, body FROM filing_objects").fetchall())
+    for key, body in bodies.items():
+        (store / key).write_bytes(body)
+    filings = read_table(spark, odd, "filing_index")
+    selection = select_for_transfer(filings, "filings_sgml_r2", cik=7000001)
+    ledger = mirror_selection(selection, FileSystemObjectSource(f"file://{store}"), str(tmp_path / "dest"), str(tmp_path / "run"),
+                              prefix="m", sleep=lambda s: None).collect()
+    want = {r[0] for r in con.execute(
+        "SELECT DISTINCT lpad(CAST(accessionNumber AS VARCHAR), 18, '0') || '.sgml' FROM filing_index WHERE cik = 7000001").fetchall()}
+    assert {r.dest_key for r in ledger} == {f"m/{k}" for k in want}
+    for r in ledger:
+        key = r.dest_key[2:]
+        if key in bodies:
+            assert r.success and r.attempts == 1 and (tmp_path / "dest" / r.dest_key).read_bytes() == bodies[key]
+        else:
+            assert not r.success and r.attempts == 1

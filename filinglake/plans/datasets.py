@@ -279,3 +279,32 @@ def snapshot_dataset(spark: SparkSession, root: str, dataset: str, dest: str, fi
         if first is not None:
             data = spark.read.format(fmt).load(f"{dest.rstrip('/')}/{first.dest_key}")
     return result, data
+
+
+def dataset_request_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per requested dataset name (as typed, null its own group): requests, whether the name
+    is in the catalog, requests with a successful link, link attempts and their charge."""
+    requests = read_table(spark, root, "dataset_requests").select("request_id", "dataset")
+    resolved = D.resolve_catalog(requests, read_table(spark, root, "dataset_catalog"))
+    d = D.decode_links(read_table(spark, root, "dataset_links"))
+    per_request = d.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("attempts"), F.bool_or("success").alias("linked"), F.sum("total_charge").alias("charge")
+    )
+    joined = resolved.join(per_request, "request_id", "left")
+    return joined.groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.bool_or("known").alias("known"),
+        F.count_if(F.coalesce("linked", F.lit(False))).alias("linked_requests"),
+        F.coalesce(F.sum("attempts"), F.lit(0)).cast("bigint").alias("link_attempts"),
+        F.coalesce(F.sum("charge"), F.lit(0)).cast("decimal(18,6)").alias("total_charge"),
+    )
+
+
+DATASET_REQUEST_OUTCOMES_SQL = _LINKS_CTE + """
+, pr AS (SELECT request_id, count(*) AS attempts, bool_or(success) AS linked, sum(total_charge) AS charge FROM l GROUP BY request_id)
+SELECT r.dataset, count(*) AS requests, bool_or(c.dataset IS NOT NULL) AS known,
+       count(*) FILTER (WHERE coalesce(pr.linked, false)) AS linked_requests,
+       CAST(coalesce(sum(pr.attempts), 0) AS BIGINT) AS link_attempts, CAST(coalesce(sum(pr.charge), 0) AS DECIMAL(18,6)) AS total_charge
+FROM dataset_requests r LEFT JOIN dataset_catalog c ON c.dataset = r.dataset LEFT JOIN pr ON pr.request_id = r.request_id
+GROUP BY r.dataset
+"""

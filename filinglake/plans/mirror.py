@@ -280,3 +280,32 @@ FROM (SELECT DISTINCT accessionNumber, submissionType, CAST(year(filingDate) AS
 LEFT JOIN filing_objects o ON o.object_key = lpad(CAST(i.accessionNumber AS VARCHAR), 18, '0') || '.sgml'
 GROUP BY year, submissionType
 """
+
+
+def mirror_backlog(spark: SparkSession, root: str, prefix: str = "mirror/") -> DataFrame:
+    """Per filer: indexed accessions, how many have been copied successfully under ``prefix``
+    in any recorded run, how many are still waiting, and the oldest waiting filing date.
+
+    The ledger's successful keys are reduced to distinct keys first; the index side is one
+    row per (filer, accession); the per-filer counts combine map-side."""
+    pairs = read_table(spark, root, "filing_index").groupBy("cik", "accessionNumber").agg(F.min("filingDate").alias("filingDate"))
+    keyed = pairs.withColumn("dest_key", F.concat(F.lit(prefix), object_name("accessionNumber")))
+    done = read_table(spark, root, "transfer_attempts").where(F.col("success")).select("dest_key").distinct().withColumn("__done", F.lit(True))
+    joined = keyed.join(done, "dest_key", "left")
+    waiting = F.col("__done").isNull()
+    return joined.groupBy("cik").agg(
+        F.count(F.lit(1)).alias("n_accessions"),
+        F.count_if(~waiting).alias("n_mirrored"),
+        F.count_if(waiting).alias("n_waiting"),
+        F.min(F.when(waiting, F.col("filingDate"))).alias("oldest_waiting"),
+    )
+
+
+MIRROR_BACKLOG_SQL = """
+SELECT p.cik, count(*) AS n_accessions, count(d.dest_key) AS n_mirrored, count(*) - count(d.dest_key) AS n_waiting,
+       min(p.filingDate) FILTER (WHERE d.dest_key IS NULL) AS oldest_waiting
+FROM (SELECT cik, accessionNumber, min(filingDate) AS filingDate FROM filing_index GROUP BY cik, accessionNumber) p
+LEFT JOIN (SELECT DISTINCT dest_key FROM transfer_attempts WHERE success) d
+  ON d.dest_key = 'mirror/' || lpad(CAST(p.accessionNumber AS VARCHAR), 18, '0') || '.sgml'
+GROUP BY p.cik
+"""

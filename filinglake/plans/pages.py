@@ -272,3 +272,37 @@ SELECT query_id, page, fetched_at, CAST(pos AS INTEGER) AS pos, """ + _ACCESSION
        TRY_CAST(json_extract(rec, '$.containsXBRL') AS INTEGER) AS containsXBRL
 FROM r
 """
+
+
+def query_cost_by_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per table name of the query log: logged queries, fetched reply rows (refetches
+    included), successful replies and what they were charged."""
+    log = read_table(spark, root, "query_log").select("query_id", "table_name")
+    replies = _pages(spark, root).select("query_id", R.parse_reply("body").alias("v")).select(
+        "query_id", R.reply_ok("v").alias("ok"), F.when(R.reply_ok("v"), R.total_charge("v")).alias("charge")
+    )
+    per_query = replies.groupBy("query_id").agg(
+        F.count(F.lit(1)).alias("fetches"), F.count_if("ok").alias("ok_replies"), F.sum("charge").alias("charge")
+    )
+    joined = log.join(per_query, "query_id", "left")
+    return joined.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("queries"),
+        F.coalesce(F.sum("fetches"), F.lit(0)).cast("bigint").alias("fetches"),
+        F.coalesce(F.sum("ok_replies"), F.lit(0)).cast("bigint").alias("ok_replies"),
+        F.coalesce(F.sum("charge"), F.lit(0)).cast("decimal(18,6)").alias("total_charge"),
+    )
+
+
+QUERY_COST_BY_TABLE_SQL = """
+WITH r AS (
+  SELECT query_id, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j FROM api_pages),
+o AS (
+  SELECT query_id, coalesce(json_type(j, '$.success') = 'BOOLEAN' AND json_extract_string(j, '$.success') = 'true', false) AS ok, j FROM r),
+q AS (
+  SELECT query_id, count(*) AS fetches, count(*) FILTER (WHERE ok) AS ok_replies,
+         sum(CASE WHEN ok THEN coalesce(CAST(json_extract_string(j, '$.metadata.billing.total_charge') AS DECIMAL(18,6)), 0) END) AS charge
+  FROM o GROUP BY query_id)
+SELECT l.table_name, count(*) AS queries, CAST(coalesce(sum(q.fetches), 0) AS BIGINT) AS fetches,
+       CAST(coalesce(sum(q.ok_replies), 0) AS BIGINT) AS ok_replies, CAST(coalesce(sum(q.charge), 0) AS DECIMAL(18,6)) AS total_charge
+FROM query_log l LEFT JOIN q ON q.query_id = l.query_id GROUP BY l.table_name
+"""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from filinglake.functions.urls import destination_key, filing_url
 from filinglake.operators.filters import table_query

@@ -3,7 +3,6 @@ throughput and the incremental filing mirror."""
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -100,8 +100,8 @@ def merge_latest(batch: DataFrame, path: str, key_cols: list[str], order_cols: l
     keyed = batch.withColumn("__bucket", bucket_of(bucket_cols or key_cols, buckets))
     fs, p, _ = _fs(spark, path)
     if fs.exists(p):
-        touched = keyed.select("__bucket").distinct()
-        current = spark.read.parquet(path).join(F.broadcast(touched), "__bucket", "left_semi")
+        touched = touched_buckets(keyed)
+        current = spark.read.parquet(path).where(F.col("__bucket").isin(touched))
         keyed = current.select(*keyed.columns).unionByName(keyed)
     slices = max(1, min(buckets, spark.sparkContext.defaultParallelism))
     merged = latest_per_key(keyed, key_cols + ["__bucket"], order_cols).repartition(slices, "__bucket").checkpoint(eager=True)
@@ -113,6 +113,21 @@ def merge_latest(batch: DataFrame, path: str, key_cols: list[str], order_cols: l
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
 
 
+def touched_buckets(rows: DataFrame) -> list[int]:
+    """The bucket numbers present in ``rows``: at most the table's bucket count, so the list is
+    small whatever the batch size; used as a literal partition filter."""
+    return sorted(r[0] for r in rows.select("__bucket").distinct().collect())
+
+
+def read_buckets(spark: SparkSession, path: str, key_rows: DataFrame, bucket_cols: list[str], buckets: int) -> DataFrame:
+    """The rows of a merged table in the buckets that ``key_rows`` fall in, read with static
+    partition pruning (other buckets are never opened)."""
+    from pyspark.sql import functions as F
+
+    touched = touched_buckets(key_rows.withColumn("__bucket", bucket_of(bucket_cols, buckets)))
+    return spark.read.parquet(path).where(F.col("__bucket").isin(touched)).drop("__bucket")
+
+
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a table written by :func:`merge_latest`, without the bucket column."""
     return spark.read.parquet(path).drop("__bucket")

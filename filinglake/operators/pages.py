@@ -26,13 +26,22 @@ from filinglake.operators.windows import running_sum
 STATUS_COLUMNS = ["ok", "has_more", "n_records", "charge", "balance", "error"]
 
 
-def latest_fetches(pages: DataFrame) -> DataFrame:
-    """One row per ``(query_id, page)``: the body and time of its latest fetch, and the number
-    of distinct fetches (exact repeat rows count once)."""
+def latest_fetches(pages: DataFrame, with_count: bool = False) -> DataFrame:
+    """One row per ``(query_id, page)``: the body and time of its latest fetch, combined
+    map-side so each page's body crosses one shuffle at most once.
+
+    With ``with_count``, also ``fetch_count``, the number of distinct fetches (exact repeat
+    rows count once); repeats are dropped first, so no distinct aggregate has to carry the
+    bodies through a second shuffle."""
+    if with_count:
+        fetches = pages.dropDuplicates(["query_id", "page", "fetched_at"])
+        return fetches.groupBy("query_id", "page").agg(
+            F.max("fetched_at").alias("fetched_at"),
+            F.max_by("body", "fetched_at").alias("body"),
+            F.count(F.lit(1)).alias("fetch_count"),
+        )
     return pages.groupBy("query_id", "page").agg(
-        F.max("fetched_at").alias("fetched_at"),
-        F.max_by("body", "fetched_at").alias("body"),
-        F.count_distinct("fetched_at").alias("fetch_count"),
+        F.max("fetched_at").alias("fetched_at"), F.max_by("body", "fetched_at").alias("body")
     )
 
 

@@ -29,7 +29,7 @@ def land_pages(pages: DataFrame, landing: str) -> None:
 def landed_pages(spark: SparkSession, landing: str) -> DataFrame:
     """One row per ``(query_id, page)`` of a landing table: the latest fetch, unchanged, with
     the number of fetches and whether the body is valid JSON."""
-    latest = P.latest_fetches(spark.read.parquet(landing))
+    latest = P.latest_fetches(spark.read.parquet(landing), with_count=True)
     return latest.select(
         "query_id", "page", "fetched_at", "body", "fetch_count",
         R.parse_reply("body").isNotNull().alias("valid_json"),

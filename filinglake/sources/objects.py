@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 BODY, SOURCE_TYPE, SOURCE_URI, FOUND = "__body", "__source_type", "__source_uri", "__found"
 
 
-#: Largest manifest (in rows) that is broadcast to the object scan instead of shuffled.
-BROADCAST_MANIFEST_ROWS = 2_000_000
+#: Largest manifest (in rows, about 150 bytes each) broadcast to the object scan.
+BROADCAST_MANIFEST_ROWS = 500_000
 
 
 class TableObjectSource:
@@ -43,8 +43,8 @@ class TableObjectSource:
         When the manifest has at most ``broadcast_rows`` rows (counted first), it is broadcast
         to the object scan: bodies are read where they lie and only matching ones go on, with
         no shuffle of bodies at all; missing keys come from a key-only anti join. Larger
-        manifests use a shuffle join, where Spark's runtime Bloom filter trims the object side
-        before the exchange.
+        manifests use a sort-merge join on the key. If the objects come from a table bucketed
+        by key (see :func:`publish_object_store`), that join shuffles only the manifest.
         """
         src = self.objects.select(
             F.col(self.key_col).alias("__source_key"),
@@ -76,6 +76,17 @@ class TableObjectSource:
         return self.objects.select(F.col(self.key_col).alias("object_key"), F.octet_length(self.body_col).cast("bigint").alias("size_bytes"))
 
 
+def publish_object_store(objects: DataFrame, table_name: str, path: str, buckets: int, key_col: str = "object_key") -> DataFrame:
+    """Write a table of object bodies bucketed and sorted by key and register it as
+    ``table_name``. Joining a manifest with it on the key then moves only the manifest rows:
+    each bucket of bodies is read by the task that joins it."""
+    (
+        objects.write.mode("overwrite").bucketBy(buckets, key_col).sortBy(key_col)
+        .option("path", path).saveAsTable(table_name)
+    )
+    return objects.sparkSession.table(table_name)
+
+
 class FileSystemObjectSource:
     """Objects stored under ``base_uri``, one file or blob per key."""
 

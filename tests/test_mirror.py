@@ -129,3 +129,24 @@ def test_copy_from_files_under_a_uri(spark, odd, tmp_path):
             assert r.success and r.attempts == 1 and (tmp_path / "dest" / r.dest_key).read_bytes() == bodies[key]
         else:
             assert not r.success and r.attempts == 1
+
+
+def test_large_manifest_join_moves_only_the_manifest_with_a_bucketed_store(spark, odd, tmp_path):
+    from filinglake.sources.objects import publish_object_store
+
+    objects = read_table(spark, odd, "filing_objects")
+    store = publish_object_store(objects, "filing_objects_by_key", str(tmp_path / "store"), buckets=8)
+    manifest = build_manifest(read_table(spark, odd, "filing_index"), "https://x/", "m")
+    source = TableObjectSource(store, broadcast_rows=0)
+    with_bodies = source.attach(manifest)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = with_bodies._jdf.queryExecution().executedPlan().toString()
+        body_scan = [line for line in plan.split("\n") if "FileScan" in line and "body" in line][0]
+        assert "SelectedBucketsCount" in body_scan or "Bucketed: true" in body_scan
+        present = duck(odd).execute(
+            "SELECT count(DISTINCT f.accessionNumber) FROM filing_index f JOIN filing_objects o "
+            "ON o.object_key = lpad(CAST(f.accessionNumber AS VARCHAR), 18, '0') || '.sgml'").fetchone()[0]
+        assert with_bodies.where("__found").count() == present
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -20,6 +20,13 @@ from filinglake.functions.urls import dataset_file_name, join_prefix, leaves_fol
 CHUNKED_THRESHOLD_MIB = 100
 CHUNK_BYTES = 8 * 1024 * 1024
 
+#: Columns of a dataset ledger row: the copy ledger plus the request it answers.
+DATASET_LEDGER_SCHEMA = (
+    "run_id string, filingDate date, dataset string, source_url string, dest_key string, success boolean, "
+    "attempts int, size_bytes bigint, content_type string, charge decimal(18,6), error string, "
+    "transferred_at timestamp, request_id bigint"
+)
+
 #: Most rows a side may have to be broadcast by :func:`broadcast_if_small`.
 BROADCAST_MAX_ROWS = 100_000
 

@@ -205,8 +205,7 @@ def mirror_dataset_requests(
     copier = D.DatasetCopier(dest_uri, run_id, retries, sleep=sleep, open_link=open_link, refresh=refresh)
     to_copy = rows.where(copyable).select("request_id", "dataset", "download_url", "dest_key", "charge")
     to_copy = to_copy.repartition(parallelism or spark.sparkContext.defaultParallelism)
-    ledger_ddl = "run_id string, filingDate date, dataset string, source_url string, dest_key string, success boolean, attempts int, size_bytes bigint, content_type string, charge decimal(18,6), error string, transferred_at timestamp, request_id bigint"
-    copied = to_copy.mapInArrow(copier, ledger_ddl)
+    copied = to_copy.mapInArrow(copier, D.DATASET_LEDGER_SCHEMA)
     refused = rows.where(~copyable).select(
         F.lit(run_id).alias("run_id"), F.lit(None).cast("date").alias("filingDate"), "dataset",
         F.substring_index("download_url", "?", 1).alias("source_url"), "dest_key", F.lit(False).alias("success"),
@@ -266,10 +265,9 @@ def snapshot_dataset(spark: SparkSession, root: str, dataset: str, dest: str, fi
     )
     ship_package(spark)
     run_id = uuid.uuid4().hex[:12]
-    ledger_ddl = "run_id string, filingDate date, dataset string, source_url string, dest_key string, success boolean, attempts int, size_bytes bigint, content_type string, charge decimal(18,6), error string, transferred_at timestamp, request_id bigint"
     copier = D.DatasetCopier(dest, run_id, **copier_args)
     with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
-        rows.mapInArrow(copier, ledger_ddl).write.mode("append").parquet(f"{out}/ledger")
+        rows.mapInArrow(copier, D.DATASET_LEDGER_SCHEMA).write.mode("append").parquet(f"{out}/ledger")
     result = spark.read.parquet(f"{out}/ledger").where(F.col("run_id") == run_id).select(
         "dataset", "dest_key", "success", "size_bytes", "charge", "error"
     )

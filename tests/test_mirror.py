@@ -150,3 +150,27 @@ def test_large_manifest_join_moves_only_the_manifest_with_a_bucketed_store(spark
         assert with_bodies.where("__found").count() == present
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_daily_items_equal_one_shot_mirror(spark, odd, tmp_path):
+    from filinglake.operators.lookup import select_for_transfer
+    from filinglake.plans.mirror import mirror_selection
+
+    days = mirror.daily_backfill(spark, odd, dest=str(tmp_path / "daily")).collect()
+    selection = select_for_transfer(read_table(spark, odd, "filing_index"), "filings_sgml_r2", cik=7000001,
+                                    filing_date=("2020-01-01", "2024-01-01"))
+    one_shot = mirror_selection(selection, TableObjectSource(read_table(spark, odd, "filing_objects")),
+                                str(tmp_path / "once"), str(tmp_path / "run"), prefix="daily").collect()
+    assert len(days) == 1462
+    assert sum(d.n_items for d in days) == len(one_shot)
+    assert sum(d.n_succeeded for d in days) == sum(1 for r in one_shot if r.success)
+    assert sum(d.bytes_succeeded for d in days) == sum(r.size_bytes for r in one_shot if r.success)
+
+
+def test_rerun_gives_same_rows_and_objects(spark, odd, tmp_path):
+    dest = str(tmp_path / "dest")
+    first = sorted(tuple(r) for r in mirror.mirror_filings(spark, odd, dest=dest).collect())
+    files = {p.relative_to(dest): p.read_bytes() for p in (tmp_path / "dest").rglob("*") if p.is_file()}
+    second = sorted(tuple(r) for r in mirror.mirror_filings(spark, odd, dest=dest).collect())
+    again = {p.relative_to(dest): p.read_bytes() for p in (tmp_path / "dest").rglob("*") if p.is_file()}
+    assert first == second and files == again and files

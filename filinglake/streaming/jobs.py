@@ -169,8 +169,9 @@ def mirror_stream(stream: DataFrame, source, done: DataFrame, dest_uri: str, led
 
     Each batch becomes a manifest (one row per accession), loses the keys already copied
     successfully (``done``, plus this job's own ledger), is copied, and its ledger rows are
-    written to ``<ledger_path>/batch=<id>``; a replayed batch overwrites its own folder, so a
-    restart neither loses nor repeats items.
+    written to ``<ledger_path>/batch=<id>``; the filing dates of keys skipped as done go to
+    ``<ledger_path>_seen/batch=<id>``, so a key's earliest date counts rows that arrive late.
+    A replayed batch overwrites its own folders, so a restart neither loses nor repeats items.
     """
     def mirror(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -179,7 +180,10 @@ def mirror_stream(stream: DataFrame, source, done: DataFrame, dest_uri: str, led
         if state.exists(spark, ledger_path):
             own = spark.read.parquet(ledger_path).where(F.col("success") & (F.col("batch") != batch_id)).select("dest_key")
             finished = finished.unionByName(own)
-        todo = manifest.join(finished.distinct(), "dest_key", "left_anti")
+        finished = finished.distinct()
+        todo = manifest.join(finished, "dest_key", "left_anti")
+        seen = manifest.join(finished, "dest_key", "left_semi").select("dest_key", "filingDate")
+        seen.write.mode("overwrite").parquet(f"{ledger_path}_seen/batch={batch_id}")
         ledger = copy_rows(source.attach(todo), Copier(dest_uri, f"stream-{batch_id}", retries, **copier_args))
         with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "256"}):
             ledger.write.mode("overwrite").parquet(f"{ledger_path}/batch={batch_id}")
@@ -188,16 +192,24 @@ def mirror_stream(stream: DataFrame, source, done: DataFrame, dest_uri: str, led
 
 
 def mirror_results(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """One row per key of a streaming mirror's ledger: its earliest filing date, whether it
-    was copied and the bytes copied."""
+    """One row per key of a streaming mirror's ledger: whether it was copied, the bytes
+    copied, and its earliest filing date, also among index rows that arrived after the key
+    was done (recorded beside the ledger)."""
     from filinglake.operators.ledger import LEDGER_SCHEMA
 
     rows = spark.read.parquet(ledger_path) if state.exists(spark, ledger_path) else spark.createDataFrame([], LEDGER_SCHEMA)
-    return rows.groupBy("dest_key").agg(
+    outcome = rows.groupBy("dest_key").agg(
         F.min("filingDate").alias("filingDate"),
         F.bool_or("success").alias("success"),
         F.max(F.when(F.col("success"), F.col("size_bytes"))).alias("size_bytes"),
     )
+    seen_path = f"{ledger_path}_seen"
+    if not state.exists(spark, seen_path):
+        return outcome
+    seen = spark.read.parquet(seen_path).groupBy("dest_key").agg(F.min("filingDate").alias("__seen"))
+    return outcome.join(seen, "dest_key", "left").select(
+        "dest_key", F.least("filingDate", F.coalesce("__seen", F.col("filingDate"))).alias("filingDate"), "success", "size_bytes"
+    )
 
 
 def incremental_mirror(spark: SparkSession, root: str, out: str | None = None, source: str | None = None, max_files: int | None = None, **copier_args) -> DataFrame:

@@ -62,3 +62,35 @@ def test_restart_neither_loses_nor_repeats(spark, odd, job, table, order_col):
     resumed = sorted(rows_of_spark(job(spark, odd, out=out, source=arrived, max_files=1)), key=repr)
     one_shot = sorted(rows_of_spark(job(spark, odd)), key=repr)
     assert resumed == one_shot
+
+
+def test_incremental_mirror_keeps_earliest_date_of_late_rows(spark, odd, tmp_path):
+    import datetime as dt
+
+    from filinglake.operators.state import exists
+    from filinglake.sources.objects import TableObjectSource
+    from filinglake.sources.tables import read_table
+
+    # Made-up index rows: accession 1 is indexed first with a later date, then again, later,
+    # under a second filer with an earlier date.
+    schema = read_table(spark, odd, "filing_index").schema
+    first = [(1, 10, "10-K", dt.date(2020, 5, 1), 0, dt.datetime(2020, 5, 2))]
+    second = [(1, 11, "10-K", dt.date(2020, 4, 1), 0, dt.datetime(2021, 1, 1))]
+    src = tmp_path / "arrivals"
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(str(src / "a"))
+    objects = spark.createDataFrame([("000000000000000001.sgml", "text/plain", b"x", dt.datetime(2020, 5, 2))],
+                                    read_table(spark, odd, "filing_objects").schema)
+    done = spark.createDataFrame([], read_table(spark, odd, "transfer_attempts").schema)
+    out = tmp_path / "run"
+
+    def run_once():
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(str(src))
+        jobs.mirror_stream(stream, TableObjectSource(objects), done, str(out / "dest"), str(out / "ledger"), str(out / "cp"))
+
+    run_once()
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(str(src / "b"))
+    run_once()
+    rows = jobs.mirror_results(spark, str(out / "ledger")).collect()
+    assert exists(spark, str(out / "ledger"))
+    assert [(r.dest_key, r.filingDate, r.success, r.size_bytes) for r in rows] == [
+        ("mirror/000000000000000001.sgml", dt.date(2020, 4, 1), True, 1)]

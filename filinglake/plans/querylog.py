@@ -124,7 +124,8 @@ def logged_query_matches(spark: SparkSession, root: str) -> DataFrame:
     Each query is joined to the index on one equality column it filters (accession, filer,
     date, form type or XBRL flag, in that order of preference; a date range is expanded into
     its days within the index's date span), and the rest of its filters are checked on the
-    joined rows. Queries with no filter match every row and take the table's totals; the
+    joined rows. All queries share one scan of the index, whose rows are offered under each
+    of their five keys. Queries with no filter match every row and take the table's totals; the
     totals and the date span come from one aggregate of the index (a single row). No query
     runs alone on the driver and no pair of query and row is formed blindly.
     """
@@ -146,25 +147,30 @@ def logged_query_matches(spark: SparkSession, root: str) -> DataFrame:
     f = filters.withColumn("drive", drive)
     filter_cols = ["query_id", "ciks", "types", "accessions", "xbrl", "dates", "lo", "hi"]
 
-    def probe(col_name, values, dtype):
+    def probe(col_name, values):
         p = f.where(F.col("drive") == col_name).select(*filter_cols, F.explode(F.array_distinct(values)).alias("__v"))
-        return p.where(F.col("__v").isNotNull()).withColumn("__v", F.col("__v").cast(dtype))
+        return p.where(F.col("__v").isNotNull()).select(*filter_cols, F.lit(col_name).alias("__drive"), F.col("__v").cast("string").alias("__v"))
 
     range_days = f.where(F.col("drive") == "range").select(
         *filter_cols,
         F.explode(day_spine(F.greatest(F.coalesce(F.col("lo"), first_day), first_day), F.least(F.coalesce(F.col("hi"), last_day), last_day))).alias("__v"),
+    ).select(*filter_cols, F.lit("filingDate").alias("__drive"), F.col("__v").cast("string").alias("__v"))
+    probes = (
+        probe("accessionNumber", F.col("accessions"))
+        .unionByName(probe("cik", F.col("ciks")))
+        .unionByName(probe("filingDate", F.col("dates")))
+        .unionByName(range_days)
+        .unionByName(probe("submissionType", F.col("types")))
+        .unionByName(probe("containsXBRL", F.col("xbrl")))
     )
-    probes = {
-        "accessionNumber": probe("accessionNumber", F.col("accessions"), "bigint"),
-        "cik": probe("cik", F.col("ciks"), "bigint"),
-        "filingDate": probe("filingDate", F.col("dates"), "date").unionByName(range_days),
-        "submissionType": probe("submissionType", F.col("types"), "string"),
-        "containsXBRL": probe("containsXBRL", F.col("xbrl"), "int"),
-    }
-    joined = None
-    for col_name, p in probes.items():
-        j = index.join(p, index[col_name] == p["__v"]).where(_matches()).select("query_id", "accessionNumber")
-        joined = j if joined is None else joined.unionByName(j)
+    # One pass over the index: each row is offered under each of its equality keys, and a
+    # query's probe rows name the one key it is driven by, so a row meets a query at most once.
+    keys = F.array(*[
+        F.struct(F.lit(c).alias("__drive"), F.col(c).cast("string").alias("__v"))
+        for c in ("accessionNumber", "cik", "filingDate", "submissionType", "containsXBRL")
+    ])
+    offered = index.select("*", F.explode(keys).alias("__k")).select(*index.columns, "__k.__drive", "__k.__v").where(F.col("__v").isNotNull())
+    joined = offered.join(probes, ["__drive", "__v"]).where(_matches()).select("query_id", "accessionNumber")
     counts = joined.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("accessionNumber").alias("n_accessions"))
 
     unfiltered = f.where(F.col("drive").isNull()).select(

@@ -88,8 +88,11 @@ def merge_latest(batch: DataFrame, path: str, key_cols: list[str], order_cols: l
     overwrite); merging the same batch twice leaves the table unchanged. Buckets hash
     ``bucket_cols`` (by default the key), which must be part of the key.
 
-    The merged rows are checkpointed to the session's checkpoint folder before the write, so
-    the write never reads the files it replaces.
+    The merged rows are range partitioned on (bucket, key) into one slice per core (at most
+    one per bucket), so a bucket holding a large share of the rows is split over several
+    writers while each writer still covers few buckets. They are checkpointed to the
+    session's checkpoint folder before the write, so the write never reads the files it
+    replaces.
     """
     from pyspark.sql import functions as F
 
@@ -104,7 +107,11 @@ def merge_latest(batch: DataFrame, path: str, key_cols: list[str], order_cols: l
         current = spark.read.parquet(path).where(F.col("__bucket").isin(touched))
         keyed = current.select(*keyed.columns).unionByName(keyed)
     slices = max(1, min(buckets, spark.sparkContext.defaultParallelism))
-    merged = latest_per_key(keyed, key_cols + ["__bucket"], order_cols).repartition(slices, "__bucket").checkpoint(eager=True)
+    merged = (
+        latest_per_key(keyed, key_cols + ["__bucket"], order_cols)
+        .repartitionByRange(slices, "__bucket", *key_cols)
+        .checkpoint(eager=True)
+    )
     old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

@@ -1,4 +1,4 @@
-"""filinglake: filing lookup and bulk mirroring on Spark.
+"""Filinglake: filing lookup and bulk mirroring on Spark.
 
 Selections, manifests, copy ledgers and usage totals are DataFrames; executors move the bytes.
 

@@ -45,7 +45,7 @@ def accession_reason(raw) -> Column:
 
 
 def accession_to_int(raw, strict: bool = False) -> Column:
-    """C1: the accession as a ``BIGINT``; null for null or invalid input (or an error if strict)."""
+    """The accession as a ``BIGINT``; null for null or invalid input (or an error if strict)."""
     raw = _col(raw)
     digits = accession_digits(raw)
     significant = F.regexp_replace(digits, "^0+", "")
@@ -60,23 +60,23 @@ def accession_to_int(raw, strict: bool = False) -> Column:
 
 
 def padded_accession(value) -> Column:
-    """C3 on an integer accession: 18 zero-padded ASCII digits; null stays null."""
+    """An integer accession as 18 zero-padded ASCII digits; null stays null."""
     return F.lpad(_col(value).cast("string"), 18, "0")
 
 
 def dashed_accession(value) -> Column:
-    """C2 on an integer accession: padded digits split 10-2-6 with dashes; null stays null."""
+    """An integer accession as padded digits split 10-2-6 with dashes; null stays null."""
     p = padded_accession(value)
     return F.concat(F.substring(p, 1, 10), F.lit("-"), F.substring(p, 11, 2), F.lit("-"), F.substring(p, 13, 6))
 
 
 def accession_to_no_dash(raw, strict: bool = False) -> Column:
-    """C3: a raw spelling written as 18 zero-padded digits."""
+    """A raw spelling written as 18 zero-padded digits."""
     return padded_accession(accession_to_int(raw, strict))
 
 
 def accession_to_dash(raw, strict: bool = False) -> Column:
-    """C2: a raw spelling written in the dashed 10-2-6 form."""
+    """A raw spelling written in the dashed 10-2-6 form."""
     return dashed_accession(accession_to_int(raw, strict))
 
 
@@ -92,7 +92,7 @@ def format_accession(raw, fmt: str, strict: bool = False) -> Column:
 
 
 def accession_format(raw) -> Column:
-    """C4: classify a spelling without validating it: ``dash`` if it holds a dash, else
+    """Classify a spelling without validating it: ``dash`` if it holds a dash, else
     ``no-dash`` at exactly 18 characters, else ``int``; null for null."""
     raw = _col(raw)
     return (

@@ -27,7 +27,7 @@ def object_name(accession) -> Column:
 
 
 def filing_url(accession, base_url: str) -> Column:
-    """C5: address of a filing: ``base_url`` + 18 digits + ``.sgml``."""
+    """Address of a filing: ``base_url`` + 18 digits + ``.sgml``."""
     return F.concat(F.lit(base_url), object_name(accession))
 
 
@@ -47,7 +47,7 @@ def last_segment(path) -> Column:
 
 
 def join_prefix(prefix, name) -> Column:
-    """C6: ``name`` under ``prefix``: the prefix loses its trailing slashes and one ``/`` joins
+    """``name`` under ``prefix``: the prefix loses its trailing slashes and one ``/`` joins
     the two; a null or empty prefix adds nothing (so ``'/'`` gives ``'/name'``)."""
     p = F.lit(None).cast("string") if prefix is None else _col(prefix)
     n = _col(name)
@@ -57,7 +57,7 @@ def join_prefix(prefix, name) -> Column:
 
 
 def destination_key(url, prefix) -> Column:
-    """C6: destination key of an object: the last segment of its URL path under ``prefix``."""
+    """Destination key of an object: the last segment of its URL path under ``prefix``."""
     if prefix is None or isinstance(prefix, str):
         prefix = F.lit(prefix).cast("string")
     return join_prefix(prefix, last_segment(url_path(url)))
@@ -100,7 +100,7 @@ def first_query_value(url, name: str) -> Column:
 
 
 def dataset_file_name(url, dataset) -> Column:
-    """C7: file name of a dataset link: the first ``path`` value, form-decoded; its last ``/``
+    """File name of a dataset link: the first ``path`` value, form-decoded; its last ``/``
     segment, percent-decoded again; ``<dataset>.download`` when that is empty or absent."""
     once = form_decode(first_query_value(url, "path"))
     name = percent_decode(last_segment(once))

@@ -38,7 +38,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def resolve_catalog(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """J2: each request's catalog title (exact name match), ``known``, and for unknown names
+    """Each request's catalog title (exact name match), ``known``, and for unknown names
     (null included) the error ``Unknown dataset: <name>``."""
     cat = broadcast_if_small(catalog.select(F.col("dataset").alias("__cat_name"), "title"))
     joined = requests.join(cat, requests["dataset"] == cat["__cat_name"], "left")
@@ -52,7 +52,7 @@ def resolve_catalog(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def decode_links(links: DataFrame) -> DataFrame:
-    """R4 over recorded replies: per link row, success, download URL, advertised size,
+    """Recorded link replies decoded: per link row, success, download URL, advertised size,
     charge (0 when missing or failed), remaining balance and error."""
     v = "__reply"
     parsed = links.withColumn(v, R.parse_reply("body"))
@@ -80,15 +80,15 @@ def current_links(decoded: DataFrame) -> DataFrame:
 
 
 def size_class(size_gb) -> tuple:
-    """C8: ``(chunked, advertised_bytes)``: chunked strictly above 100 MiB; bytes are
+    """``(chunked, advertised_bytes)``: chunked strictly above 100 MiB; bytes are
     ``size_gb * 2**30`` truncated toward zero."""
     s = F.col(size_gb) if isinstance(size_gb, str) else size_gb
     return (s * 1024 > CHUNKED_THRESHOLD_MIB), (s * (1 << 30)).cast("bigint")
 
 
 def link_keys(decoded: DataFrame, requests: DataFrame) -> DataFrame:
-    """For successful replies with a URL: the file name (C7) and the destination key under the
-    request's prefix (C6), and whether that key would leave the destination."""
+    """For successful replies with a URL: the file name and the destination key under the
+    request's prefix, and whether that key would leave the destination."""
     ok = decoded.where(F.col("success") & F.col("download_url").isNotNull())
     req = requests.select("request_id", "dataset", "prefix")
     joined = ok.join(req, "request_id", "left")

@@ -28,12 +28,12 @@ def _lit(value, dtype: DataType | None) -> Column:
 
 
 def filter_equals(column: str, value, dtype: DataType | None = None) -> Column:
-    """``column = value``; null fails."""
+    """``column = value``; null fails."""
     return F.col(column) == _lit(value, dtype)
 
 
 def filter_in(column: str, values, dtype: DataType | None = None) -> Column:
-    """``column IN values``; an empty list passes no row, repeats change nothing."""
+    """``column IN values``; an empty list passes no row, repeats change nothing."""
     values = list(dict.fromkeys(values))
     if not values:
         return F.lit(False)
@@ -41,7 +41,7 @@ def filter_in(column: str, values, dtype: DataType | None = None) -> Column:
 
 
 def filter_range(column: str, bounds, dtype: DataType | None = None) -> Column:
-    """``lo <= column <= hi``; a ``None`` end is open on that side."""
+    """``lo <= column <= hi``; a ``None`` end is open on that side."""
     if len(bounds) != 2:
         raise ValueError(f"a range filter on {column!r} needs two items, got {len(bounds)}")
     lo, hi = bounds
@@ -68,14 +68,14 @@ def column_filter(column: str, value, dtype: DataType | None = None) -> Column |
 
 
 def filter_optional(filters: Mapping[str, object], schema=None) -> Column:
-    """fold the set filters with AND, starting from ``true``; unset ones are dropped."""
+    """Fold the set filters with AND, starting from ``true``; unset ones are dropped."""
     types = {f.name: f.dataType for f in schema.fields} if schema is not None else {}
     preds = [column_filter(k, v, types.get(k)) for k, v in filters.items()]
     return reduce(lambda a, b: a & b, [p for p in preds if p is not None], F.lit(True))
 
 
 def table_query(table: DataFrame, filters: Mapping[str, object] | None = None) -> DataFrame:
-    """R1: all columns of the rows of ``table`` that pass ``filters`` (see module docs)."""
+    """All columns of the rows of ``table`` that pass ``filters`` (see module docs)."""
     filters = dict(filters or {})
     missing = [k for k in filters if k not in table.columns]
     if missing:

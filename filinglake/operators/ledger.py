@@ -39,7 +39,7 @@ def _outcomes():
 
 
 def transfer_summary(ledger: DataFrame, by=("run_id", "filingDate")) -> DataFrame:
-    """A2: per group, the items tried, succeeded and failed and the bytes of the successes."""
+    """Per group, the items tried, succeeded and failed and the bytes of the successes."""
     agg = distinct_rows(ledger).groupBy(*by).agg(*_outcomes())
     return agg.select(
         *by, "n_items", "n_succeeded", (F.col("n_items") - F.col("n_succeeded")).alias("n_failed"), "bytes_succeeded"
@@ -52,7 +52,7 @@ def failed_rows(ledger: DataFrame) -> DataFrame:
 
 
 def write_failure_report(failures: DataFrame, report_dir: str | None) -> bool:
-    """K3: append failures as JSON records to ``report_dir``. Nothing is written when no item
+    """Append failures as JSON records to ``report_dir``. Nothing is written when no item
     failed or no folder is given. Returns whether a report was written."""
     if not report_dir or failures.isEmpty():
         return False
@@ -84,7 +84,7 @@ def run_summary(ledger: DataFrame) -> DataFrame:
 
 
 def running_bytes(ledger: DataFrame) -> DataFrame:
-    """W2 for bytes: per run and day, cumulative bytes of successful keys in key order."""
+    """Per run and day, cumulative bytes of successful keys in key order."""
     per_key = (
         distinct_rows(ledger.where(F.col("success")))
         .groupBy("run_id", "filingDate", "dest_key")

@@ -23,7 +23,7 @@ LOOKUP_COLUMNS = {
 
 
 def lookup_filings(filings: DataFrame, cik=None, submission_type=None, filing_date=None, accession_number=None) -> DataFrame:
-    """filings selected by filer, form type, date and accession.
+    """Filings selected by filer, form type, date and accession.
 
     Each parameter is a scalar (equality), a list (membership) or a pair (inclusive range);
     unset ones are dropped and the rest must all hold.
@@ -42,7 +42,7 @@ def requested_accessions(requests: DataFrame, raw_col: str = "raw") -> DataFrame
 
 
 def filings_by_accession(filings: DataFrame, accessions: DataFrame) -> DataFrame:
-    """J1: the filings whose accession is in ``accessions`` (a one-column frame of integers).
+    """The filings whose accession is in ``accessions`` (a one-column frame of integers).
 
     A left semi join: each filing appears as often as in ``filings``, however often it was
     requested. Both sides shuffle on the accession unless one is small enough for Spark to
@@ -60,7 +60,7 @@ def select_for_transfer(
     submission_type=None,
     filing_date=None,
 ) -> DataFrame:
-    """choose filings for a copy, either by accession or by attributes, never both.
+    """Choose filings for a copy, either by accession or by attributes, never both.
 
     ``accession_numbers`` may be a list of integers or a DataFrame whose first column holds
     raw spellings. Requests naming an unknown collection, or mixing accessions with
@@ -81,7 +81,7 @@ def _as_date(d) -> dt.date:
 
 
 def day_range(spark, start, end) -> DataFrame:
-    """X1 on one pair: every calendar day from ``start`` to ``end``, both included; none when
+    """Every calendar day from ``start`` to ``end``, both included; none when
     ``start`` is after ``end``. One row per day, column ``filingDate``."""
     lo, hi = _as_date(start), _as_date(end)
     return spark.range(1).select(
@@ -92,7 +92,7 @@ def day_range(spark, start, end) -> DataFrame:
 
 
 def filings_by_day(filings: DataFrame, days: DataFrame, filters=None) -> DataFrame:
-    """J3: per requested day, the filings passing ``filters``: rows (repeats counted) and
+    """Per requested day, the filings passing ``filters``: rows (repeats counted) and
     distinct accessions; days without a filing give 0 and 0.
 
     The index is filtered (pushed into the scan), aggregated to one row per day with partial

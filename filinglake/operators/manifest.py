@@ -14,7 +14,7 @@ DEFAULT_CONTENT_TYPE = "application/octet-stream"
 
 
 def build_manifest(selection: DataFrame, base_url: str, prefix: str | None = None) -> DataFrame:
-    """X3: one row per distinct accession of ``selection``: ``filingDate`` (the earliest among
+    """One row per distinct accession of ``selection``: ``filingDate`` (the earliest among
     its rows), ``object_key``, ``source_url`` and ``dest_key``.
 
     Repeated and co-registrant rows collapse in one aggregation on the accession, with partial
@@ -32,7 +32,7 @@ def build_manifest(selection: DataFrame, base_url: str, prefix: str | None = Non
 
 
 def object_provenance(objects: DataFrame, base_url: str, transfer_time: dt.datetime, key_col: str = "object_key") -> DataFrame:
-    """C9: attach the metadata stored with each object: ``source-url`` (base URL + key, with no
+    """Attach the metadata stored with each object: ``source-url`` (base URL + key, with no
     query string) and ``transfer-date`` (ISO-8601 UTC), and the content type, by default
     ``application/octet-stream``. The clock is a parameter so that reruns repeat."""
     if transfer_time.tzinfo is None:

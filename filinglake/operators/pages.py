@@ -105,7 +105,7 @@ def chain_pages(status: DataFrame, summary: DataFrame | None = None) -> DataFram
 
 
 def query_usage(status: DataFrame) -> DataFrame:
-    """A1: per query, chain length, records and charges of its successful chain pages, and
+    """Per query, chain length, records and charges of its successful chain pages, and
     the remaining balance of the last chain page (null when missing or failed)."""
     summary = chain_summary(status)
     kept = chain_pages(status, summary)
@@ -124,12 +124,12 @@ def query_usage(status: DataFrame) -> DataFrame:
 
 
 def running_charges(kept: DataFrame) -> DataFrame:
-    """W2 for charges: cumulative charge of each query's chain, page by page."""
+    """Cumulative charge of each query's chain, page by page."""
     return running_sum(kept.select("query_id", "page", "charge"), ["query_id"], ["page"], "charge", "running_charge")
 
 
 def chain_records(kept: DataFrame, field_columns: bool = True) -> DataFrame:
-    """X2: the records of the successful chain pages, one row each, numbered 1, 2, ... per
+    """The records of the successful chain pages, one row each, numbered 1, 2, ... per
     query in ``(page, position)`` order, duplicates kept.
 
     Page offsets are a running sum of per-page record counts, so numbering needs no sort of
@@ -145,7 +145,7 @@ def chain_records(kept: DataFrame, field_columns: bool = True) -> DataFrame:
 
 
 def page_records(pages: DataFrame) -> DataFrame:
-    """R3: every record of every parsed, successful reply row, with its 0-based position."""
+    """Every record of every parsed, successful reply row, with its 0-based position."""
     v = "__reply"
     parsed = pages.withColumn(v, R.parse_reply("body")).where(R.reply_ok(v))
     exploded = parsed.select("query_id", "page", "fetched_at", F.posexplode(R.reply_records(v)).alias("pos", "rec"))

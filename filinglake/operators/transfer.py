@@ -1,4 +1,4 @@
-"""Copying objects on the executors: K1 (write), K2 (copy with retries) and the ledger.
+"""Copying objects on the executors: writing, copying with retries, and the ledger.
 
 The manifest is a DataFrame; each partition is one copy task. A task opens the destination
 once, then for each row reads the source bytes (already joined in for a table source, or
@@ -163,7 +163,7 @@ def copy_objects(
     batch_rows: int = 256,
     **copier_args,
 ) -> DataFrame:
-    """K2: copy every row's object to ``dest_uri`` and append one ledger row per item to the
+    """Copy every row's object to ``dest_uri`` and append one ledger row per item to the
     ledger table at ``ledger_path``, written once. Returns this run's ledger rows, read back.
 
     With ``partition_by`` the (small) ledger rows are range partitioned on those columns after

@@ -176,7 +176,7 @@ def mirror_dataset_requests(
     refresh=None,
     sleep=time.sleep,
 ) -> DataFrame:
-    """P4: copy the requested datasets of every batch to ``dest_uri``, one result per request.
+    """Copy the requested datasets of every batch to ``dest_uri``, one result per request.
 
     Unknown names fail without any lookup; known ones take the file name of their freshest
     successful link; keys that would leave the destination are refused. Copies stream in
@@ -239,7 +239,7 @@ def mirror_datasets(spark: SparkSession, root: str, dest: str | None = None, **k
 
 
 def snapshot_dataset(spark: SparkSession, root: str, dataset: str, dest: str, filename: str | None = None, fmt: str | None = None, out: str | None = None, **copier_args):
-    """P3: land one catalog dataset in lake storage and report its charge.
+    """Land one catalog dataset in lake storage and report its charge.
 
     The dataset must be in the catalog (an unknown name raises before any work). Its freshest
     successful recorded link is copied, streamed in chunks, to ``<dest>/<filename>``, where

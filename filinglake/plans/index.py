@@ -41,7 +41,7 @@ def publish_index(index: DataFrame, path: str, table_name: str) -> DataFrame:
 
 
 def lookup_published(table: DataFrame, filters) -> DataFrame:
-    """R1 over a published index: the filters, plus the filing-year bounds implied by a
+    """A lookup on a published index: the filters, plus the filing-year bounds implied by a
     ``filingDate`` filter, so only the matching year partitions are read."""
     filters = dict(filters or {})
     pred_table = table

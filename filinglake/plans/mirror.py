@@ -42,7 +42,7 @@ def mirror_selection(
     daily: bool = False,
     **copier_args,
 ) -> DataFrame:
-    """P1/P2: copy every filing of ``selection`` from ``source`` to ``dest_uri``.
+    """Copy every filing of ``selection`` from ``source`` to ``dest_uri``.
 
     Writes the ledger to ``<out_dir>/ledger`` (partitioned by filing day when ``daily``),
     appends failures as JSON to ``<out_dir>/failures`` and a per-run (or per-day) summary to

@@ -1,4 +1,4 @@
-"""R2: a paged lookup endpoint read as a Spark data source.
+"""A paged lookup endpoint read as a Spark data source.
 
 The endpoint answers ``GET <endpoint>/<table>?<filters>&page=N&pageSize=M&api_key=K`` with
 the JSON reply envelope (``success``, ``data``, ``metadata.pagination.hasMore``). Reading

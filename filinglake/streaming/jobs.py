@@ -165,7 +165,7 @@ def transfer_throughput_windows(spark: SparkSession, root: str, out: str | None
 # --- incremental mirror ------------------------------------------------------------------------
 
 def mirror_stream(stream: DataFrame, source, done: DataFrame, dest_uri: str, ledger_path: str, checkpoint: str, prefix: str = "mirror/", retries: int = 3, **copier_args):
-    """T1: mirror each newly indexed filing as its index rows arrive.
+    """Mirror each newly indexed filing as its index rows arrive.
 
     Each batch becomes a manifest (one row per accession), loses the keys already copied
     successfully (``done``, plus this job's own ledger), is copied, and its ledger rows are

@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filinglake.functions.dates import utc_hour_start
 from filinglake.operators import pages as P
 from filinglake.operators import state
 from filinglake.operators.manifest import build_manifest
@@ -157,7 +156,8 @@ def transfer_throughput_windows(spark: SparkSession, root: str, out: str | None
     out = _dirs(spark, "transfer_throughput_windows", out)
     _with_rocksdb(spark)
     ledger = table_stream(spark, root, "transfer_attempts", source, max_files).dropDuplicates()
-    totals = ledger.groupBy(utc_hour_start("transferred_at").alias("window_start")).agg(*_outcome_aggs())
+    hourly = F.window("transferred_at", "1 hour")
+    totals = ledger.groupBy(hourly.alias("w")).agg(*_outcome_aggs()).select(F.col("w.start").alias("window_start"), "n_succeeded", "n_failed", "bytes_succeeded")
     run(totals, f"{out}/checkpoint", _merge_totals(f"{out}/windows", ["window_start"]), output_mode="update")
     return state.read_merged(spark, f"{out}/windows").select("window_start", "n_succeeded", "n_failed", "bytes_succeeded")
 

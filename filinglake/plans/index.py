@@ -191,3 +191,27 @@ def approx_filers_per_year(spark: SparkSession, root: str, rsd: float = 0.01) ->
 
 
 EXACT_FILERS_PER_YEAR_SQL = "SELECT CAST(year(filingDate) AS INTEGER) AS year, count(DISTINCT cik) AS filers FROM filing_index GROUP BY 1"
+
+
+def submission_type_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Form-type spellings that differ only in case, white space or dashes, grouped under one
+    key (upper case, spaces and dashes removed): per key the number of spellings, the rows,
+    the spellings in ascending order, and the most used spelling (ties to the smaller one) as
+    the name lookups should use. Null types are left out."""
+    types = _index(spark, root).where(F.col("submissionType").isNotNull()).groupBy("submissionType").agg(F.count(F.lit(1)).alias("n"))
+    keyed = types.withColumn("form_key", F.upper(F.regexp_replace("submissionType", r"(?U)[\s\-]", "")))
+    return keyed.groupBy("form_key").agg(
+        F.count(F.lit(1)).alias("n_spellings"),
+        F.sum("n").cast("bigint").alias("n_rows"),
+        F.array_sort(F.collect_list("submissionType")).alias("spellings"),
+        F.min(F.struct((F.lit(0) - F.col("n")).alias("neg_n"), F.col("submissionType").alias("t"))).alias("__top"),
+    ).select("form_key", "n_spellings", "n_rows", "spellings", F.col("__top.t").alias("canonical"))
+
+
+SUBMISSION_TYPE_VARIANTS_SQL = r"""
+WITH t AS (SELECT submissionType, count(*) AS n FROM filing_index WHERE submissionType IS NOT NULL GROUP BY 1),
+k AS (SELECT *, upper(regexp_replace(submissionType, '[\t\n\x{0b}\f\r\x{85}\pZ-]', '', 'g')) AS form_key FROM t)
+SELECT form_key, count(*) AS n_spellings, CAST(sum(n) AS BIGINT) AS n_rows, list_sort(list(submissionType)) AS spellings,
+       arg_min(submissionType, (-n, submissionType)) AS canonical
+FROM k GROUP BY form_key
+"""

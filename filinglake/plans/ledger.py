@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filinglake.operators import ledger as L
 from filinglake.session import work_dir
@@ -136,3 +137,33 @@ LEFT JOIN (SELECT object_key, CAST(octet_length(body) AS BIGINT) AS source_bytes
   ON o.object_key = regexp_extract(regexp_extract(t.source_url, '^[^?#]*'), '[^/]*$')
 WHERE o.source_bytes IS NULL OR t.size_bytes IS NULL OR t.size_bytes <> o.source_bytes
 """
+
+
+def copy_throughput_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per copy run: distinct items, successful objects and bytes, the seconds between its
+    first and last recorded transfer, and objects and MiB per second over that span (null
+    when the span is zero)."""
+    rows = L.distinct_rows(_ledger(spark, root))
+    agg = rows.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.count_if("success").alias("n_copied"),
+        F.coalesce(F.sum(F.when(F.col("success"), F.col("size_bytes"))), F.lit(0)).cast("bigint").alias("bytes_copied"),
+        ((F.unix_micros(F.max("transferred_at")) - F.unix_micros(F.min("transferred_at"))) / F.lit(1e6)).alias("seconds"),
+    )
+    span = F.when(F.col("seconds") > 0, F.col("seconds"))
+    return agg.select(
+        "run_id", "n_items", "n_copied", "bytes_copied", "seconds",
+        (F.col("n_copied") / span).alias("objects_per_second"),
+        (F.col("bytes_copied") / F.lit(1024.0 * 1024.0) / span).alias("mib_per_second"),
+    )
+
+
+COPY_THROUGHPUT_BY_RUN_SQL = """
+SELECT run_id, n_items, n_copied, bytes_copied, seconds,
+       n_copied / CASE WHEN seconds > 0 THEN seconds END AS objects_per_second,
+       bytes_copied / 1048576.0 / CASE WHEN seconds > 0 THEN seconds END AS mib_per_second
+FROM (SELECT run_id, count(*) AS n_items, count(*) FILTER (WHERE success) AS n_copied,
+             CAST(coalesce(sum(size_bytes) FILTER (WHERE success), 0) AS BIGINT) AS bytes_copied,
+             (epoch_us(max(transferred_at)) - epoch_us(min(transferred_at))) / 1e6 AS seconds
+      FROM (SELECT DISTINCT * FROM transfer_attempts) GROUP BY run_id)
+"""

@@ -1,16 +1,19 @@
-"""Operational reports: mirror backlog, lookup cost per table, dataset request outcomes."""
+"""Operational reports: mirror backlog, lookup cost per table, dataset request outcomes,
+form-type spelling variants and copy throughput per run."""
 
 from __future__ import annotations
 
 import pytest
 
-from filinglake.plans import datasets, mirror, pages
+from filinglake.plans import datasets, index, ledger, mirror, pages
 from tests.oracle import assert_same_rows
 
 CASES = [
     (mirror.mirror_backlog, mirror.MIRROR_BACKLOG_SQL),
     (pages.query_cost_by_table, pages.QUERY_COST_BY_TABLE_SQL),
     (datasets.dataset_request_outcomes, datasets.DATASET_REQUEST_OUTCOMES_SQL),
+    (index.submission_type_variants, index.SUBMISSION_TYPE_VARIANTS_SQL),
+    (ledger.copy_throughput_by_run, ledger.COPY_THROUGHPUT_BY_RUN_SQL),
 ]
 
 

@@ -40,12 +40,17 @@ class TableObjectSource:
     def attach(self, manifest: DataFrame, key_col: str = "object_key") -> DataFrame:
         """The manifest with each row's body, stored type and whether the object exists.
 
-        When the manifest has at most ``broadcast_rows`` rows (counted first), it is broadcast
+        The manifest is first checkpointed to the shared checkpoint folder, so it is computed
+        once, counted cheaply, and fixed before any copy starts. When the manifest has at most ``broadcast_rows`` rows (counted first), it is broadcast
         to the object scan: bodies are read where they lie and only matching ones go on, with
         no shuffle of bodies at all; missing keys come from a key-only anti join. Larger
         manifests use a sort-merge join on the key. If the objects come from a table bucketed
         by key (see :func:`publish_object_store`), that join shuffles only the manifest.
         """
+        from filinglake.session import checkpoint_root
+
+        checkpoint_root(manifest.sparkSession)
+        manifest = manifest.checkpoint(eager=True)
         src = self.objects.select(
             F.col(self.key_col).alias("__source_key"),
             F.col(self.body_col).alias(BODY),

@@ -60,10 +60,19 @@ class Copier:
         self.dest_uri, self.run_id, self.retries = dest_uri, run_id, retries
         self.sleep, self.clock, self.put, self.read = sleep, clock, put, read
 
+    def _source(self, uri: str):
+        """``(filesystem, path)`` for a source URI, with one client per source folder and task."""
+        folder, _, name = uri.rpartition("/")
+        cache = self.__dict__.setdefault("_stores", {})
+        if folder not in cache:
+            cache[folder] = open_store(folder)
+        fs, base = cache[folder]
+        return fs, f"{base}/{name}"
+
     def _read_uri(self, uri: str):
         import pyarrow.fs as pafs
 
-        fs, path = open_store(uri)
+        fs, path = self._source(uri)
         try:
             with fs.open_input_stream(path, compression=None) as f:
                 return f.read(), None

@@ -97,3 +97,51 @@ def test_snapshot_dataset_lands_and_reads(spark, odd, tmp_path):
     assert data.count() == spark.read.parquet(src).count()
     with pytest.raises(ValueError):
         datasets.snapshot_dataset(spark, odd, "no_such_dataset", dest)
+
+
+def _python_file_name(url: str, dataset):
+    """The file-name rule written directly with the standard library, as a brute-force check."""
+    from urllib.parse import unquote, unquote_plus
+
+    query = url.split("?", 1)[1].split("#", 1)[0] if "?" in url else None
+    value = None
+    if query is not None:
+        for pair in query.split("&"):
+            name, eq, v = pair.partition("=")
+            if name == "path":
+                value = v if eq else ""
+                break
+    name = unquote(unquote_plus(value).split("/")[-1]) if value is not None else ""
+    return name or f"{dataset}.download"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_file_names_and_unsafe_keys_match_python(spark, folder):
+    import json
+
+    from tests.conftest import data_dir
+    from tests.oracle import duck
+
+    root = os.path.join(data_dir(), folder)
+    con = duck(root)
+    requests = {r: (d, p) for r, d, p in con.execute("SELECT request_id, dataset, prefix FROM dataset_requests").fetchall()}
+    want_names, want_unsafe = {}, set()
+    for link_id, request_id, body in con.execute("SELECT link_id, request_id, body FROM dataset_links").fetchall():
+        try:
+            reply = json.loads(body)
+        except ValueError:
+            continue
+        data = reply.get("data") if isinstance(reply, dict) else None
+        url = data.get("download_url") if isinstance(data, dict) else None
+        if reply.get("success") is not True or not isinstance(url, str):
+            continue
+        dataset, prefix = requests.get(request_id, (None, None))
+        name = _python_file_name(url, dataset)
+        want_names[link_id] = name
+        key = f"{prefix.rstrip('/')}/{name}" if prefix else name
+        if ".." in key.split("/"):
+            want_unsafe.add((link_id, request_id, key))
+    got_names = {r.link_id: r.file_name for r in datasets.dataset_file_names(spark, root).collect()}
+    got_unsafe = {(r.link_id, r.request_id, r.dest_key) for r in datasets.unsafe_dest_keys(spark, root).collect()}
+    assert got_names == want_names
+    assert got_unsafe == want_unsafe

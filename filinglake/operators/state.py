@@ -1,14 +1,26 @@
-"""Versioned Parquet tables for merges that must be repeatable.
-
-A merge reads the newest complete version, combines it with new rows and writes the result
-as the next version, so a failed write never damages the current table and a reader never
-sees a half-written one. Versions are folders ``v_000001``, ``v_000002``, ... under the
-table's path; a version counts once Spark's committer has written its ``_SUCCESS`` marker.
+"""Append-only tables for merges that must be repeatable.
+
+Nothing here deletes or overwrites a file: every merge writes new folders, and readers pick
+the newest complete ones. A folder counts once Spark's committer has written its
+``_SUCCESS`` marker, so a failed write is never read and never has to be cleaned up by the
+next run.
+
+* **Versioned tables** (:func:`write_next`, :func:`read_latest`): each version is a whole
+  table in ``v_000001``, ``v_000002``, ...; for small state tables.
+* **Bucketed merge tables** (:func:`merge_latest`, :func:`read_merged`): rows are hashed on
+  their key into a fixed number of buckets; a merge reads and writes only the buckets its
+  batch touches, into a new ``m_000001``, ``m_000002``, ... folder partitioned by bucket.
+  The newest complete merge holding a bucket is that bucket's current content.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_BUCKET = "__bucket"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -23,118 +35,135 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Complete versions of the table at ``path``, oldest first."""
+def _numbered(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str, bool]]:
+    """``(number, folder, complete)`` for each ``<prefix>NNNNNN`` folder under ``path``."""
     fs, p, jvm = _fs(spark, path)
     if not fs.exists(p):
         return []
     found = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v_") and name[2:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
+        m = re.fullmatch(re.escape(prefix) + r"(\d+)", name)
+        if st.isDirectory() and m:
+            done = bool(fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+            found.append((int(m.group(1)), st.getPath().toString(), done))
     return sorted(found)
 
 
-def version_path(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/v_{version:06d}"
+def _next_folder(spark: SparkSession, path: str, prefix: str) -> str:
+    taken = _numbered(spark, path, prefix)
+    return f"{path.rstrip('/')}/{prefix}{(taken[-1][0] if taken else 0) + 1:06d}"
+
+
+# --- versioned tables -----------------------------------------------------------------------
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Complete versions of the table at ``path``, oldest first."""
+    return [n for n, _, done in _numbered(spark, path, "v_") if done]
 
 
 def read_latest(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The newest complete version, or None when the table has none yet (or an empty frame
     of ``schema`` when one is given)."""
-    vs = versions(spark, path)
-    if vs:
-        return spark.read.parquet(version_path(path, vs[-1]))
+    complete = [folder for _, folder, done in _numbered(spark, path, "v_") if done]
+    if complete:
+        return spark.read.parquet(complete[-1])
     if schema is not None:
         return spark.createDataFrame([], schema)
     return None
 
 
 def write_next(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version of the table at ``path`` and return its folder."""
-    spark = df.sparkSession
-    vs = versions(spark, path)
-    target = version_path(path, (vs[-1] if vs else 0) + 1)
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a new version of the table at ``path`` (numbered above every existing
+    folder, complete or not) and return its folder."""
+    target = _next_folder(df.sparkSession, path, "v_")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     return target
 
 
+# --- bucketed merge tables --------------------------------------------------------------------
+
 def bucket_of(key_cols: list[str], buckets: int):
     """Bucket number of a key, from a 64-bit hash of its columns."""
-    from pyspark.sql import functions as F
-
     return F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets)).cast("int")
 
 
 def latest_per_key(rows: DataFrame, key_cols: list[str], order_cols: list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order_cols`` (ties broken by the other
     columns, so the choice is repeatable). Partial aggregation combines rows map-side."""
-    from pyspark.sql import functions as F
-
     others = [c for c in rows.columns if c not in key_cols and c not in order_cols]
     best = F.max(F.struct(*[F.col(c) for c in order_cols + others])).alias("__best")
     agg = rows.groupBy(*key_cols).agg(best)
     return agg.select(*key_cols, *[F.col(f"__best.{c}").alias(c) for c in order_cols + others]).select(*rows.columns)
 
 
-def merge_latest(batch: DataFrame, path: str, key_cols: list[str], order_cols: list[str], buckets: int = 64, bucket_cols: list[str] | None = None) -> None:
-    """Upsert ``batch`` into the bucketed table at ``path`` so that each key holds its latest
-    row. Only the buckets the batch touches are read and rewritten (dynamic partition
-    overwrite); merging the same batch twice leaves the table unchanged. Buckets hash
-    ``bucket_cols`` (by default the key), which must be part of the key.
+def touched_buckets(rows: DataFrame) -> list[int]:
+    """The bucket numbers present in ``rows``: at most the table's bucket count, so the list is
+    small whatever the batch size."""
+    return sorted(r[0] for r in rows.select(_BUCKET).distinct().collect())
+
+
+def current_buckets(spark: SparkSession, path: str) -> dict[int, str]:
+    """Bucket number to the folder holding its current rows: the newest complete merge that
+    wrote it. Listed on the driver from folder names; no data is read."""
+    fs, _, jvm = _fs(spark, path)
+    latest: dict[int, str] = {}
+    for _, folder, done in _numbered(spark, path, "m_"):
+        if not done:
+            continue
+        for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder)):
+            m = re.fullmatch(_BUCKET + r"=(\d+)", st.getPath().getName())
+            if st.isDirectory() and m:
+                latest[int(m.group(1))] = st.getPath().toString()
+    return latest
+
+
+def _read_folders(spark: SparkSession, folders: list[str], schema) -> DataFrame | None:
+    if folders:
+        return spark.read.parquet(*folders)
+    if schema is not None:
+        return spark.createDataFrame([], schema)
+    return None
+
+
+def merge_latest(batch: DataFrame, path: str, key_cols: list[str], order_cols: list[str], buckets: int = 64, bucket_cols: list[str] | None = None) -> str:
+    """Upsert ``batch`` into the bucketed merge table at ``path`` so that each key holds its
+    latest row; returns the new merge folder. Only the buckets the batch touches are read
+    (their current folders, found by listing) and written (into the new folder); merging the
+    same batch twice leaves the rows unchanged. Buckets hash ``bucket_cols`` (by default the
+    key), which must be part of the key.
 
     The merged rows are range partitioned on (bucket, key) into one slice per core (at most
     one per bucket), so a bucket holding a large share of the rows is split over several
-    writers while each writer still covers few buckets. They are checkpointed to the
-    session's checkpoint folder before the write, so the write never reads the files it
-    replaces.
+    writers while each writer still covers few buckets.
     """
-    from pyspark.sql import functions as F
-
-    from filinglake.session import checkpoint_root
-
     spark = batch.sparkSession
-    checkpoint_root(spark)
-    keyed = batch.withColumn("__bucket", bucket_of(bucket_cols or key_cols, buckets))
-    fs, p, _ = _fs(spark, path)
-    if fs.exists(p):
-        touched = touched_buckets(keyed)
-        current = spark.read.parquet(path).where(F.col("__bucket").isin(touched))
-        keyed = current.select(*keyed.columns).unionByName(keyed)
+    bucket_cols = bucket_cols or key_cols
+    keyed = batch.withColumn(_BUCKET, bucket_of(bucket_cols, buckets))
+    current = current_buckets(spark, path)
+    folders = [current[b] for b in touched_buckets(keyed) if b in current]
+    if folders:
+        old = spark.read.parquet(*folders).withColumn(_BUCKET, bucket_of(bucket_cols, buckets))
+        keyed = old.select(*keyed.columns).unionByName(keyed)
     slices = max(1, min(buckets, spark.sparkContext.defaultParallelism))
-    merged = (
-        latest_per_key(keyed, key_cols + ["__bucket"], order_cols)
-        .repartitionByRange(slices, "__bucket", *key_cols)
-        .checkpoint(eager=True)
-    )
-    old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy("__bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
-
-
-def touched_buckets(rows: DataFrame) -> list[int]:
-    """The bucket numbers present in ``rows``: at most the table's bucket count, so the list is
-    small whatever the batch size; used as a literal partition filter."""
-    return sorted(r[0] for r in rows.select("__bucket").distinct().collect())
-
+    merged = latest_per_key(keyed, key_cols + [_BUCKET], order_cols).repartitionByRange(slices, _BUCKET, *key_cols)
+    target = _next_folder(spark, path, "m_")
+    merged.write.partitionBy(_BUCKET).parquet(target)
+    return target
 
-def read_buckets(spark: SparkSession, path: str, key_rows: DataFrame, bucket_cols: list[str], buckets: int) -> DataFrame:
-    """The rows of a merged table in the buckets that ``key_rows`` fall in, read with static
-    partition pruning (other buckets are never opened)."""
-    from pyspark.sql import functions as F
 
-    touched = touched_buckets(key_rows.withColumn("__bucket", bucket_of(bucket_cols, buckets)))
-    return spark.read.parquet(path).where(F.col("__bucket").isin(touched)).drop("__bucket")
+def read_buckets(spark: SparkSession, path: str, key_rows: DataFrame, bucket_cols: list[str], buckets: int, schema=None) -> DataFrame | None:
+    """The current rows of the buckets that ``key_rows`` fall in; other buckets are never
+    opened."""
+    current = current_buckets(spark, path)
+    touched = touched_buckets(key_rows.withColumn(_BUCKET, bucket_of(bucket_cols, buckets)))
+    return _read_folders(spark, [current[b] for b in touched if b in current], schema)
 
 
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a table written by :func:`merge_latest`, without the bucket column."""
-    return spark.read.parquet(path).drop("__bucket")
+def read_merged(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The current rows of a bucketed merge table (None, or an empty frame of ``schema``,
+    when nothing has been merged yet)."""
+    return _read_folders(spark, sorted(current_buckets(spark, path).values()), schema)

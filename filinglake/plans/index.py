@@ -24,16 +24,23 @@ def _index(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "filing_index")
 
 
+def replace_table_entry(spark: SparkSession, table_name: str) -> None:
+    """Forget a table name so it can point at a new location. Only the catalog entry goes: the
+    tables here are external, so their files stay where they are."""
+    if spark.catalog.tableExists(table_name):
+        spark.sql(f"DROP TABLE {table_name}")
+
+
 def publish_index(index: DataFrame, path: str, table_name: str) -> DataFrame:
-    """Land the index without exact repeats as a table partitioned by filing year and register
-    it under ``table_name``. Rows are range partitioned by (year, accession) before the write,
+    """Land the index without exact repeats as a new table at ``path`` (which must not exist),
+    partitioned by filing year, and register it under ``table_name``. Rows are range partitioned by (year, accession) before the write,
     so each task holds a contiguous slice of one or a few years and writes few files."""
     rows = index.select(*INDEX_COLUMNS).distinct().withColumn(YEAR_COLUMN, F.year("filingDate"))
+    replace_table_entry(index.sparkSession, table_name)
     (
         rows.repartitionByRange(index.sparkSession.sparkContext.defaultParallelism, YEAR_COLUMN, "accessionNumber")
         .sortWithinPartitions(YEAR_COLUMN, "filingDate")
-        .write.mode("overwrite")
-        .partitionBy(YEAR_COLUMN)
+        .write.partitionBy(YEAR_COLUMN)
         .option("path", path)
         .saveAsTable(table_name)
     )
@@ -115,7 +122,7 @@ def validate_index(index: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
         *INDEX_COLUMNS,
         F.explode_outer(F.when(F.size("rules") > 0, F.col("rules"))).alias("rule"),
     ).withColumn("status", F.when(F.col("rule").isNull(), F.lit("clean")).otherwise(F.lit("quarantined")))
-    rows.write.mode("overwrite").partitionBy("status").parquet(out)
+    rows.write.partitionBy("status").parquet(out)
     read = index.sparkSession.read.parquet(out)
     clean = read.where(F.col("status") == "clean").select(*INDEX_COLUMNS)
     quarantined = read.where(F.col("status") == "quarantined").select(*INDEX_COLUMNS, "rule")

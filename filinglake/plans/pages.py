@@ -139,13 +139,13 @@ def query_results(spark: SparkSession, root: str, out: str | None = None) -> Dat
     summary = P.chain_summary(status)
     kept = P.chain_pages(status, summary)
     records = P.chain_records(kept.where(F.col("query_state") == "complete"))
-    records.write.mode("overwrite").parquet(f"{out}/results")
+    records.write.parquet(f"{out}/results")
     report = log.select("query_id").join(summary, "query_id", "left").select(
         "query_id", F.coalesce("query_state", F.lit("unfinished")).alias("status"),
         F.coalesce("chain_end", F.lit(0)).cast("bigint").alias("pages"),
         F.when(F.col("query_state") == "failed", F.coalesce("stop_error", F.lit(R.UNKNOWN_ERROR))).alias("error"),
     )
-    report.where(F.col("status") != "complete").write.mode("overwrite").parquet(f"{out}/incomplete")
+    report.where(F.col("status") != "complete").write.parquet(f"{out}/incomplete")
     return spark.read.parquet(f"{out}/results")
 
 

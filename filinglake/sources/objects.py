@@ -82,11 +82,14 @@ class TableObjectSource:
 
 
 def publish_object_store(objects: DataFrame, table_name: str, path: str, buckets: int, key_col: str = "object_key") -> DataFrame:
-    """Write a table of object bodies bucketed and sorted by key and register it as
-    ``table_name``. Joining a manifest with it on the key then moves only the manifest rows:
+    """Write a table of object bodies bucketed and sorted by key at ``path`` (which must not
+    exist) and register it as ``table_name``. Joining a manifest with it on the key then moves only the manifest rows:
     each bucket of bodies is read by the task that joins it."""
+    from filinglake.plans.index import replace_table_entry
+
+    replace_table_entry(objects.sparkSession, table_name)
     (
-        objects.write.mode("overwrite").bucketBy(buckets, key_col).sortBy(key_col)
+        objects.write.bucketBy(buckets, key_col).sortBy(key_col)
         .option("path", path).saveAsTable(table_name)
     )
     return objects.sparkSession.table(table_name)

@@ -18,6 +18,8 @@ from filinglake.sources.tables import read_table, table_path
 
 #: Number of hash buckets of the merged tables.
 BUCKETS = 64
+#: Columns of a landed reply page.
+PAGE_SCHEMA = "query_id bigint, page bigint, fetched_at timestamp, body string"
 
 
 def read_stream(spark: SparkSession, folder: str, glob: str | None, schema, max_files: int | None = None) -> DataFrame:
@@ -72,7 +74,8 @@ def stream_index_ingest(spark: SparkSession, root: str, out: str | None = None,
     restarts; returns the table after all available input."""
     out = _dirs(spark, "stream_index_ingest", out)
     ingest_index(table_stream(spark, root, "filing_index", source, max_files), f"{out}/filings", f"{out}/checkpoint")
-    return state.read_merged(spark, f"{out}/filings").select(*INDEX_COLUMNS)
+    schema = read_table(spark, root, "filing_index").select(*INDEX_COLUMNS).schema
+    return state.read_merged(spark, f"{out}/filings", schema).select(*INDEX_COLUMNS)
 
 
 # --- reply pages ----------------------------------------------------------------------------
@@ -95,7 +98,7 @@ def stream_page_decode(spark: SparkSession, root: str, out: str | None = None, s
     earlier ones. Returns the records of the landed pages."""
     out = _dirs(spark, "stream_page_decode", out)
     land_page_stream(table_stream(spark, root, "api_pages", source, max_files), f"{out}/pages", f"{out}/checkpoint")
-    landed = state.read_merged(spark, f"{out}/pages")
+    landed = state.read_merged(spark, f"{out}/pages", PAGE_SCHEMA)
     return P.page_records(landed).drop("fetched_at")
 
 
@@ -113,7 +116,8 @@ def stream_query_usage(spark: SparkSession, root: str, out: str | None = None, s
         state.merge_latest(usage, usage_path, ["query_id"], ["batch_id"], BUCKETS)
 
     land_page_stream(table_stream(spark, root, "api_pages", source, max_files), landed_path, f"{out}/checkpoint", refresh)
-    return state.read_merged(spark, usage_path).select("query_id", "pages", "rows", "total_charge")
+    usage_schema = "query_id bigint, pages bigint, rows bigint, total_charge decimal(18,6), last_balance decimal(18,6), batch_id bigint"
+    return state.read_merged(spark, usage_path, usage_schema).select("query_id", "pages", "rows", "total_charge")
 
 
 # --- ledger totals ---------------------------------------------------------------------------
@@ -147,7 +151,8 @@ def stream_transfer_summary(spark: SparkSession, root: str, out: str | None = No
     ledger = table_stream(spark, root, "transfer_attempts", source, max_files).dropDuplicates()
     totals = ledger.groupBy("filingDate").agg(F.count(F.lit(1)).alias("n_rows"), *_outcome_aggs())
     run(totals, f"{out}/checkpoint", _merge_totals(f"{out}/totals", ["filingDate"]), output_mode="update")
-    return state.read_merged(spark, f"{out}/totals").select("filingDate", "n_rows", "n_succeeded", "n_failed", "bytes_succeeded")
+    schema = "filingDate date, n_rows bigint, n_succeeded bigint, n_failed bigint, bytes_succeeded bigint, batch_id bigint"
+    return state.read_merged(spark, f"{out}/totals", schema).select("filingDate", "n_rows", "n_succeeded", "n_failed", "bytes_succeeded")
 
 
 def transfer_throughput_windows(spark: SparkSession, root: str, out: str | None = None, source: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -159,7 +164,8 @@ def transfer_throughput_windows(spark: SparkSession, root: str, out: str | None
     hourly = F.window("transferred_at", "1 hour")
     totals = ledger.groupBy(hourly.alias("w")).agg(*_outcome_aggs()).select(F.col("w.start").alias("window_start"), "n_succeeded", "n_failed", "bytes_succeeded")
     run(totals, f"{out}/checkpoint", _merge_totals(f"{out}/windows", ["window_start"]), output_mode="update")
-    return state.read_merged(spark, f"{out}/windows").select("window_start", "n_succeeded", "n_failed", "bytes_succeeded")
+    schema = "window_start timestamp, n_succeeded bigint, n_failed bigint, bytes_succeeded bigint, batch_id bigint"
+    return state.read_merged(spark, f"{out}/windows", schema).select("window_start", "n_succeeded", "n_failed", "bytes_succeeded")
 
 
 # --- incremental mirror ------------------------------------------------------------------------
@@ -171,7 +177,8 @@ def mirror_stream(stream: DataFrame, source, done: DataFrame, dest_uri: str, led
     successfully (``done``, plus this job's own ledger), is copied, and its ledger rows are
     written to ``<ledger_path>/batch=<id>``; the filing dates of keys skipped as done go to
     ``<ledger_path>_seen/batch=<id>``, so a key's earliest date counts rows that arrive late.
-    A replayed batch overwrites its own folders, so a restart neither loses nor repeats items.
+    A replayed batch appends its rows again; results fold the rows of each key (any success,
+    its size, the earliest date), so a restart neither loses nor repeats items.
     """
     def mirror(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -183,10 +190,10 @@ def mirror_stream(stream: DataFrame, source, done: DataFrame, dest_uri: str, led
         finished = finished.distinct()
         todo = manifest.join(finished, "dest_key", "left_anti")
         seen = manifest.join(finished, "dest_key", "left_semi").select("dest_key", "filingDate")
-        seen.write.mode("overwrite").parquet(f"{ledger_path}_seen/batch={batch_id}")
+        seen.write.mode("append").parquet(f"{ledger_path}_seen/batch={batch_id}")
         ledger = copy_rows(source.attach(todo), Copier(dest_uri, f"stream-{batch_id}", retries, **copier_args))
         with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "256"}):
-            ledger.write.mode("overwrite").parquet(f"{ledger_path}/batch={batch_id}")
+            ledger.write.mode("append").parquet(f"{ledger_path}/batch={batch_id}")
 
     return run(stream, checkpoint, mirror)
 

@@ -8,6 +8,7 @@ per task, streamed in fixed-size chunks so memory stays bounded whatever the fil
 from __future__ import annotations
 
 import time
+import uuid
 import urllib.request
 
 from pyspark.sql import DataFrame
@@ -117,7 +118,7 @@ class DatasetCopier:
 
         import pyarrow.fs as pafs
 
-        from filinglake.sources.objects import check_key
+        from filinglake.sources.objects import check_key, discard_partial
 
         url, key = row["download_url"], row["dest_key"]
         check_key(key)
@@ -130,15 +131,20 @@ class DatasetCopier:
                 url = self.refresh(row) or url
             try:
                 fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
-                target = f"{final}.part" if local else final
+                target = f"{final}.part-{uuid.uuid4().hex}" if local else final
                 written = 0
                 meta = None if local else {"Content-Type": "application/octet-stream", "source-url": url.split("?", 1)[0], "transfer-date": stamp}
-                with self._open(url) as src, fs.open_output_stream(target, compression=None, metadata=meta) as out:
-                    while chunk := src.read(self.chunk_bytes):
-                        out.write(chunk)
-                        written += len(chunk)
-                if local:
-                    fs.move(target, final)
+                try:
+                    with self._open(url) as src, fs.open_output_stream(target, compression=None, metadata=meta) as out:
+                        while chunk := src.read(self.chunk_bytes):
+                            out.write(chunk)
+                            written += len(chunk)
+                    if local:
+                        fs.move(target, final)
+                except Exception:
+                    if local:
+                        discard_partial(fs, target)
+                    raise
                 return dict(success=True, attempts=attempt, size_bytes=written, error=None)
             except Exception as e:
                 last_error = f"{type(e).__name__}: {e}"

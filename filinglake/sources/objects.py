@@ -140,14 +140,31 @@ def put_object(fs, base: str, key: str, data: bytes, content_type: str, metadata
     fs.create_dir(parent, recursive=True)
     meta = {"Content-Type": content_type, **metadata}
     target = f"{final}.tmp-{uuid.uuid4().hex}" if local else final
-    with fs.open_output_stream(target, compression=None, metadata=None if local else meta) as out:
-        out.write(data)
+    try:
+        with fs.open_output_stream(target, compression=None, metadata=None if local else meta) as out:
+            out.write(data)
+        if local:
+            fs.move(target, final)
+    except Exception:
+        if local:
+            discard_partial(fs, target)
+        raise
     if local:
-        fs.move(target, final)
         _set_local_metadata(final, meta)
     return len(data)
 
 
+def discard_partial(fs, path: str) -> None:
+    """Remove a temporary file this task just wrote and could not finish."""
+    import pyarrow.fs as pafs
+
+    try:
+        if fs.get_file_info(path).type == pafs.FileType.File:
+            fs.delete_file(path)
+    except OSError:
+        pass
+
+
 def _set_local_metadata(path: str, meta: dict[str, str]) -> None:
     """Keep object metadata on a local file as ``user.*`` extended attributes when the file
     system supports them."""

@@ -174,3 +174,24 @@ def test_rerun_gives_same_rows_and_objects(spark, odd, tmp_path):
     second = sorted(tuple(r) for r in mirror.mirror_filings(spark, odd, dest=dest).collect())
     again = {p.relative_to(dest): p.read_bytes() for p in (tmp_path / "dest").rglob("*") if p.is_file()}
     assert first == second and files == again and files
+
+
+def test_failed_local_write_leaves_no_partial_file(tmp_path):
+    import pyarrow.fs as pafs
+
+    class Broken:
+        """Stands for a body whose bytes cannot be written."""
+
+    with pytest.raises(Exception):
+        put_object(pafs.LocalFileSystem(), str(tmp_path), "k/obj.sgml", Broken(), "text/plain", {})
+    assert [p for p in tmp_path.rglob("*") if p.is_file()] == []
+
+
+def test_keys_leaving_the_destination_are_refused(tmp_path):
+    import pyarrow.fs as pafs
+
+    from filinglake.sources.objects import UnsafeKey
+
+    with pytest.raises(UnsafeKey):
+        put_object(pafs.LocalFileSystem(), str(tmp_path / "d"), "a/../../x", b"1", "text/plain", {})
+    assert not (tmp_path / "x").exists()

@@ -28,7 +28,10 @@ def replace_table_entry(spark: SparkSession, table_name: str) -> None:
     """Forget a table name so it can point at a new location. Only the catalog entry goes: the
     tables here are external, so their files stay where they are."""
     if spark.catalog.tableExists(table_name):
-        spark.sql(f"DROP TABLE {table_name}")
+        kind = spark.catalog.getTable(table_name).tableType
+        if kind not in ("EXTERNAL", "TEMPORARY", "VIEW"):
+            raise ValueError(f"{table_name!r} names a {kind.lower()} table; choose another name")
+        spark.sql(f"DROP TABLE {table_name}" if kind == "EXTERNAL" else f"DROP VIEW {table_name}")
 
 
 def publish_index(index: DataFrame, path: str, table_name: str) -> DataFrame:

@@ -56,3 +56,10 @@ def test_approx_filers_within_five_percent(spark, sf001):
     assert set(got) == set(exact)
     for y, n in exact.items():
         assert abs(got[y] - n) <= 0.05 * n
+
+
+def test_publish_refuses_to_replace_a_managed_table(spark, odd):
+    spark.range(3).write.mode("errorifexists").saveAsTable("managed_elsewhere")
+    with pytest.raises(ValueError):
+        index.publish_filing_index(spark, odd, table_name="managed_elsewhere")
+    assert spark.table("managed_elsewhere").count() == 3

@@ -40,20 +40,30 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make ``filinglake`` importable on Python workers, whatever folder Spark started from.
 
-    The package is zipped once per process and added with ``addPyFile``; Spark copies it to
-    every executor.
+    The package is zipped in memory once per application, written to a new folder under the
+    shared checkpoint folder and added with ``addPyFile``; Spark copies it to every executor.
     """
-    import shutil
+    import io
+    import zipfile
 
     import filinglake
+    from filinglake.sources.objects import open_store
 
     pkg_dir = os.path.dirname(os.path.abspath(filinglake.__file__))
     key = f"{spark.sparkContext.applicationId}:{pkg_dir}"
     if key in _SHIPPED:
         return
-    zip_base = os.path.join(tempfile.mkdtemp(prefix="filinglake-zip-"), "filinglake")
-    archive = shutil.make_archive(
-        zip_base, "zip", root_dir=os.path.dirname(pkg_dir), base_dir="filinglake"
-    )
-    spark.sparkContext.addPyFile(archive)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = f"{work_dir(spark, 'pyfiles')}/filinglake.zip"
+    fs, path = open_store(target.replace("s3a://", "s3://", 1))
+    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(path, compression=None) as out:
+        out.write(buf.getvalue())
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(key)

@@ -37,30 +37,54 @@ def latest_fetches(pages: DataFrame, with_count: bool = False) -> DataFrame:
         fetches = pages.dropDuplicates(["query_id", "page", "fetched_at"])
         return fetches.groupBy("query_id", "page").agg(
             F.max("fetched_at").alias("fetched_at"),
-            F.max_by("body", "fetched_at").alias("body"),
+            F.max_by("body", _fetch_order()).alias("body"),
             F.count(F.lit(1)).alias("fetch_count"),
         )
     return pages.groupBy("query_id", "page").agg(
-        F.max("fetched_at").alias("fetched_at"), F.max_by("body", "fetched_at").alias("body")
+        F.max("fetched_at").alias("fetched_at"), F.max_by("body", _fetch_order()).alias("body")
     )
 
 
-def decode_page_status(pages: DataFrame) -> DataFrame:
-    """Add the reply status of each page: ``ok`` (parsed, success true), ``has_more``,
-    ``n_records``, ``charge`` (0 when missing or failed), ``balance`` and ``error``."""
-    v = "__reply"
-    parsed = pages.withColumn(v, R.parse_reply("body"))
+def _fetch_order():
+    """Which fetch of a page is the latest: the newest ``fetched_at``, ties broken by a hash
+    of the body, so :func:`latest_fetches` and :func:`latest_status` pick the same row."""
+    return F.struct(F.col("fetched_at"), F.xxhash64("body"))
+
+
+def _status_fields(v: str) -> list:
     ok = R.reply_ok(v)
-    return parsed.select(
-        *[c for c in pages.columns],
+    return [
         ok.alias("ok"),
         R.has_more(v).alias("has_more"),
         F.when(ok, R.record_count(v)).otherwise(F.lit(0)).alias("n_records"),
         F.when(ok, R.total_charge(v)).otherwise(F.lit(0).cast("decimal(18,6)")).alias("charge"),
         R.remaining_balance(v).alias("balance"),
         F.when(~ok, R.reply_error(v)).alias("error"),
-        F.col(v),
+    ]
+
+
+def latest_status(pages: DataFrame) -> DataFrame:
+    """One row per ``(query_id, page)``: ``fetched_at`` and the reply status
+    (:data:`STATUS_COLUMNS`) of its latest fetch, without the body.
+
+    Each fetch is decoded where it is read and only its few status values are shuffled, so
+    jobs that need chains, usage or charges never move reply bodies across the network."""
+    v = "__reply"
+    decoded = pages.withColumn(v, R.parse_reply("body")).select(
+        "query_id", "page", "fetched_at", _fetch_order().alias("__order"), F.struct(*_status_fields(v)).alias("__status")
+    )
+    latest = decoded.groupBy("query_id", "page").agg(
+        F.max("fetched_at").alias("fetched_at"), F.max_by("__status", "__order").alias("__status")
     )
+    return latest.select("query_id", "page", "fetched_at", *[F.col(f"__status.{c}").alias(c) for c in STATUS_COLUMNS])
+
+
+def decode_page_status(pages: DataFrame) -> DataFrame:
+    """Add the reply status of each page: ``ok`` (parsed, success true), ``has_more``,
+    ``n_records``, ``charge`` (0 when missing or failed), ``balance`` and ``error``."""
+    v = "__reply"
+    parsed = pages.withColumn(v, R.parse_reply("body"))
+    return parsed.select(*[c for c in pages.columns], *_status_fields(v), F.col(v))
 
 
 def chain_summary(status: DataFrame) -> DataFrame:
@@ -128,16 +152,26 @@ def running_charges(kept: DataFrame) -> DataFrame:
     return running_sum(kept.select("query_id", "page", "charge"), ["query_id"], ["page"], "charge", "running_charge")
 
 
-def chain_records(kept: DataFrame, field_columns: bool = True) -> DataFrame:
+def chain_records(kept: DataFrame, field_columns: bool = True, bodies: DataFrame | None = None) -> DataFrame:
     """The records of the successful chain pages, one row each, numbered 1, 2, ... per
     query in ``(page, position)`` order, duplicates kept.
 
     Page offsets are a running sum of per-page record counts, so numbering needs no sort of
     the records themselves; records are then exploded in place.
+
+    ``kept`` either carries the parsed reply (from :func:`decode_page_status`) or only the
+    status (from :func:`latest_status`); then ``bodies`` gives the latest body of each page
+    (:func:`latest_fetches`). That table is already partitioned on ``(query_id, page)``, so
+    joining the chain pages to it moves no body a second time.
     """
-    per_page = kept.where(F.col("ok")).select("query_id", "page", F.col("n_records").cast("bigint").alias("n_records"), "__reply")
-    offsets = running_sum(per_page.select("query_id", "page", "n_records"), ["query_id"], ["page"], "n_records", "__upto")
-    paged = per_page.join(offsets.select("query_id", "page", (F.col("__upto") - F.col("n_records")).alias("__before")), ["query_id", "page"])
+    per_page = kept.where(F.col("ok")).select("query_id", "page", F.col("n_records").cast("bigint").alias("n_records"))
+    offsets = running_sum(per_page, ["query_id"], ["page"], "n_records", "__upto")
+    starts = offsets.select("query_id", "page", (F.col("__upto") - F.col("n_records")).alias("__before"))
+    if bodies is None:
+        replies = kept.where(F.col("ok")).select("query_id", "page", "__reply")
+    else:
+        replies = bodies.select("query_id", "page", R.parse_reply("body").alias("__reply"))
+    paged = replies.join(starts, ["query_id", "page"])
     exploded = paged.select("query_id", "page", "__before", F.posexplode(R.reply_records("__reply")).alias("pos", "rec"))
     out = [F.col("query_id"), (F.col("__before") + F.col("pos") + 1).alias("ordinal")]
     fields = R.lookup_record_fields("rec")

@@ -17,7 +17,7 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _status(spark: SparkSession, root: str) -> DataFrame:
-    return P.decode_page_status(P.latest_fetches(_pages(spark, root)))
+    return P.latest_status(_pages(spark, root))
 
 
 def land_pages(pages: DataFrame, landing: str) -> None:
@@ -92,13 +92,14 @@ def running_query_charges(spark: SparkSession, root: str) -> DataFrame:
 
 def concat_pages(spark: SparkSession, root: str) -> DataFrame:
     """The records of each query's chain appended in order, duplicates kept."""
-    return P.chain_records(P.chain_pages(_status(spark, root)), field_columns=False)
+    bodies = P.latest_fetches(_pages(spark, root))
+    return P.chain_records(P.chain_pages(_status(spark, root)), field_columns=False, bodies=bodies)
 
 
 def _logged_status(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     log = read_table(spark, root, "query_log")
     pages = _pages(spark, root).join(log.select("query_id"), "query_id", "left_semi")
-    return log, P.decode_page_status(P.latest_fetches(pages))
+    return log, P.latest_status(pages)
 
 
 def query_status(spark: SparkSession, root: str) -> DataFrame:
@@ -135,10 +136,11 @@ def query_results(spark: SparkSession, root: str, out: str | None = None) -> Dat
     out = out or work_dir(spark, "query_results")
     log = read_table(spark, root, "query_log")
     land_pages(_pages(spark, root).join(log.select("query_id"), "query_id", "left_semi"), f"{out}/landing")
-    status = P.decode_page_status(P.latest_fetches(spark.read.parquet(f"{out}/landing")))
+    landed = spark.read.parquet(f"{out}/landing")
+    status = P.latest_status(landed)
     summary = P.chain_summary(status)
     kept = P.chain_pages(status, summary)
-    records = P.chain_records(kept.where(F.col("query_state") == "complete"))
+    records = P.chain_records(kept.where(F.col("query_state") == "complete"), bodies=P.latest_fetches(landed))
     records.write.parquet(f"{out}/results")
     report = log.select("query_id").join(summary, "query_id", "left").select(
         "query_id", F.coalesce("query_state", F.lit("unfinished")).alias("status"),

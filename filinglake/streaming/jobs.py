@@ -112,7 +112,7 @@ def stream_query_usage(spark: SparkSession, root: str, out: str | None = None, s
         spark_ = rows.sparkSession
         touched = rows.select("query_id").distinct()
         pages = state.read_buckets(spark_, landed_path, touched, ["query_id"], BUCKETS).join(touched, "query_id", "left_semi")
-        usage = P.query_usage(P.decode_page_status(P.latest_fetches(pages))).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        usage = P.query_usage(P.latest_status(pages)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         state.merge_latest(usage, usage_path, ["query_id"], ["batch_id"], BUCKETS)
 
     land_page_stream(table_stream(spark, root, "api_pages", source, max_files), landed_path, f"{out}/checkpoint", refresh)

@@ -75,3 +75,30 @@ def test_usage_and_records(built):
     assert [r.accessionNumber for r in recs] == [0, 1, 0, 0]
     five = P.chain_records(P.chain_pages(built), field_columns=False).where("query_id = 5").collect()
     assert [r.accessionNumber for r in five] == [100000002]
+
+
+def test_status_without_bodies_matches_decoded_latest_fetch(spark):
+    # Made-up refetches: a later fetch replaces an earlier one, and two fetches at the same
+    # time with different bodies must resolve to the same row on both paths.
+    t1 = T0 + dt.timedelta(hours=1)
+    rows = [
+        (1, 1, T0, '{"success":false,"error":"busy"}'), (1, 1, t1, ok(2)),
+        (1, 2, t1, ok(1, more=False)), (1, 2, t1, ok(3, more=False, charge="0.25")),
+        (2, 1, t1, ok(1)), (2, 1, T0, ok(4, more=False)),
+        (3, 1, T0, ok(1)), (3, 1, T0, ok(1)), (3, 2, T0, '{"success":tr'),
+    ]
+    df = spark.createDataFrame(rows, "query_id bigint, page bigint, fetched_at timestamp, body string")
+    cols = ["query_id", "page", "fetched_at", *P.STATUS_COLUMNS]
+    decoded = P.decode_page_status(P.latest_fetches(df))
+    assert sorted(P.latest_status(df).select(cols).collect()) == sorted(decoded.select(cols).collect())
+    via_bodies = P.chain_records(P.chain_pages(P.latest_status(df)), bodies=P.latest_fetches(df))
+    via_replies = P.chain_records(P.chain_pages(decoded))
+    assert sorted(via_bodies.collect()) == sorted(via_replies.collect())
+    per_query = dict(via_bodies.groupBy("query_id").count().collect())
+    assert per_query[1] in (3, 5) and per_query[2] == 1 and per_query[3] == 1
+
+
+def test_status_jobs_shuffle_no_bodies(spark, sf001):
+    plan = pages.query_usage(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert exchanges and not any("body" in line for line in exchanges)

@@ -98,7 +98,31 @@ def test_status_without_bodies_matches_decoded_latest_fetch(spark):
     assert per_query[1] in (3, 5) and per_query[2] == 1 and per_query[3] == 1
 
 
+def _shuffled_types(df):
+    """Column types entering each shuffle of the executed (final adaptive) plan."""
+    df.collect()
+    found = []
+
+    def walk(node):
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return walk(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return walk(node.plan())
+        if name == "ShuffleExchangeExec":
+            attrs = node.child().output()
+            found.append([attrs.apply(i).dataType().simpleString() for i in range(attrs.size())])
+        kids = node.children()
+        for i in range(kids.size()):
+            walk(kids.apply(i))
+
+    walk(df._jdf.queryExecution().executedPlan())
+    return found
+
+
 def test_status_jobs_shuffle_no_bodies(spark, sf001):
-    plan = pages.query_usage(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
-    assert exchanges and not any("body" in line for line in exchanges)
+    # Bodies are the only top-level strings these jobs could shuffle.
+    usage = _shuffled_types(pages.query_usage(spark, sf001))
+    assert usage and not any("string" in t for t in usage)
+    records = _shuffled_types(pages.concat_pages(spark, sf001))
+    assert sum("string" in t for t in records) == 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filinglake.functions import replies as R
 from filinglake.functions.urls import redact_query_string
 from filinglake.operators import pages as P
-from filinglake.session import work_dir
+from filinglake.session import checkpoint_root, work_dir
 from filinglake.sources.tables import read_table
 
 
@@ -16,8 +16,18 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "api_pages")
 
 
+def _fixed_status(pages: DataFrame) -> DataFrame:
+    """The latest status of each page, written once to the shared checkpoint folder.
+
+    Chain, usage and charge jobs read the status in several branches (chain ends, stopping
+    pages, the pages kept); without this each branch would scan and parse the reply bodies
+    again. The written table holds a few small columns per page, no bodies."""
+    checkpoint_root(pages.sparkSession)
+    return P.latest_status(pages).checkpoint(eager=True)
+
+
 def _status(spark: SparkSession, root: str) -> DataFrame:
-    return P.latest_status(_pages(spark, root))
+    return _fixed_status(_pages(spark, root))
 
 
 def land_pages(pages: DataFrame, landing: str) -> None:
@@ -99,7 +109,7 @@ def concat_pages(spark: SparkSession, root: str) -> DataFrame:
 def _logged_status(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     log = read_table(spark, root, "query_log")
     pages = _pages(spark, root).join(log.select("query_id"), "query_id", "left_semi")
-    return log, P.latest_status(pages)
+    return log, _fixed_status(pages)
 
 
 def query_status(spark: SparkSession, root: str) -> DataFrame:
@@ -137,7 +147,7 @@ def query_results(spark: SparkSession, root: str, out: str | None = None) -> Dat
     log = read_table(spark, root, "query_log")
     land_pages(_pages(spark, root).join(log.select("query_id"), "query_id", "left_semi"), f"{out}/landing")
     landed = spark.read.parquet(f"{out}/landing")
-    status = P.latest_status(landed)
+    status = _fixed_status(landed)
     summary = P.chain_summary(status)
     kept = P.chain_pages(status, summary)
     records = P.chain_records(kept.where(F.col("query_state") == "complete"), bodies=P.latest_fetches(landed))

@@ -61,7 +61,7 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     archive.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     target = f"{work_dir(spark, 'pyfiles')}/filinglake.zip"
-    fs, path = open_store(target.replace("s3a://", "s3://", 1))
+    fs, path = open_store(target)
     fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
     with fs.open_output_stream(path, compression=None) as out:
         out.write(buf.getvalue())

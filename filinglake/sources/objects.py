@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,9 +108,16 @@ class FileSystemObjectSource:
 
 
 def open_store(uri: str):
-    """``(filesystem, base path)`` for a folder or bucket URI; a plain path is local."""
+    """``(filesystem, base path)`` for a folder or bucket URI; a plain path is local.
+
+    Spark's spellings ``s3a://`` and ``file:/`` are accepted too.
+    """
     import pyarrow.fs as pafs
 
+    if uri.startswith(("s3a://", "s3n://")):
+        uri = "s3" + uri[3:]
+    elif uri.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + unquote(uri[5:]).strip("/")
     if "://" not in uri:
         return pafs.LocalFileSystem(), os.path.abspath(uri)
     fs, path = pafs.FileSystem.from_uri(uri)

@@ -9,10 +9,11 @@ band of registers are compared: first by the likelihood of their registers, then
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.llm.common import drop_ids, flag_hits, hash_words, key_bits, mix, saved, text_blocks
@@ -179,11 +180,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         "nodes",
     )
     places = nodes.select(F.col("set_id").alias("node"), F.explode("bands").alias("bucket"))
-    shared = places.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("low"), F.max("node").alias("high"))
+    shared = places.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("low"), *(_any_hub(n).alias(f"any_{n}") for n in range(2)))
     shared = saved(places.join(shared.where("members > 1"), "bucket"), "buckets")
     links, labels = None, None
-    for hub in ("low", "high", None):
-        pairs = _to_hub(shared, labels, hub) if hub else _across(shared, labels, nodes, percent)
+    # Members of large groups are linked through a few hubs; pairs are formed of the rest only.
+    for pairing in (_to_first, partial(_to_hub, "any_0"), partial(_to_hub, "any_1"), partial(_across, nodes, percent)):
+        pairs = pairing(shared, labels)
         found = _link(texts, nodes, saved(pairs, "pairs"), percent)
         links = found if links is None else links.union(found)
         labels = connected_components(links)
@@ -198,29 +200,33 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
 
 
-def _labelled(members: DataFrame, labels: DataFrame | None) -> DataFrame:
-    if labels is None:
-        return members.withColumn("component", F.col("node"))
-    return members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def _any_hub(salt: int) -> Column:
+    """A member of each bucket by chance, so that a document meets another one in each of its buckets."""
+    return F.min(F.struct(F.xxhash64("node", "bucket", F.lit(salt)), "node"))["node"]
 
 
-def _to_hub(shared: DataFrame, labels: DataFrame | None, hub: str) -> DataFrame:
-    """Pairs of each member with one hub of its bucket, unless both are in one component already."""
-    pairs = shared.select(F.col("node").alias("a"), F.col(hub).alias("b")).where("a != b").distinct()
-    if labels is None:
-        return pairs
+def _to_first(shared: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Each member with the smallest node of all its buckets."""
+    return shared.groupBy(F.col("node").alias("a")).agg(F.min("low").alias("b")).where("a != b")
+
+
+def _to_hub(hub: str, shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each member with a hub of each of its buckets, unless both are in one component already."""
     named = lambda side: labels.toDF(side, f"{side}_component")
+    pairs = shared.select(F.col("node").alias("a"), F.col(hub).alias("b")).where("a != b").distinct()
     pairs = pairs.join(named("a"), "a", "left").join(named("b"), "b", "left")
     return pairs.where("coalesce(a_component, a) != coalesce(b_component, b)").select("a", "b")
 
 
-def _across(shared: DataFrame, labels: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _across(nodes: DataFrame, percent: int, shared: DataFrame, labels: DataFrame) -> DataFrame:
     """All pairs that share a bucket and are in different components still."""
-    members = _labelled(shared.select("bucket", "node", "members"), labels)
+    members = shared.select("bucket", "node", "members").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = members.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
     members = members.join(mixed.select("bucket"), "bucket")
     crowded = members.where(F.col("members") > CROWD).join(nodes.select(F.col("set_id").alias("node"), "bands"), "node")
-    crowded = crowded.select("node", "component", "bucket", F.explode("bands").alias("second")).where("second > bucket")
+    crowded = crowded.select("node", "component", "bucket", F.explode("bands").alias("second"))
+    # Of any three bands, two have hashes of equal parity: half of the combinations find nearly all.
+    crowded = crowded.where("second > bucket AND (second & 1) = (bucket & 1)")
     rest = members.where(F.col("members") <= CROWD).select("node", "component", "bucket", F.lit(0).cast("long").alias("second"))
     keyed = saved(rest.union(crowded).join(nodes.select(F.col("set_id").alias("node"), "size"), "node"), "undecided")
     a, b = (keyed.select("bucket", "second", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "component", "size"))) for side in "ab")

@@ -6,7 +6,7 @@ JSON); fields are then read with ``try_variant_get``, so every step is a built-i
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from filinglake.functions.accessions import accession_to_int
@@ -20,8 +20,18 @@ def _col(c) -> Column:
 
 
 def parse_reply(body) -> Column:
-    """The body as a VARIANT; null when it is not valid JSON."""
-    return F.try_parse_json(_col(body))
+    """The body as a VARIANT; null when it is not valid JSON.
+
+    The parser stops at the end of the first value. So the body is read as the first of two
+    elements of a list: text after the value breaks the list or adds an element. Of repeated
+    field names the last counts, which Spark allows by a session setting.
+    """
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit(",0]")))
+    alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 2
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def get(v, path: str, dtype: str) -> Column:

@@ -127,9 +127,9 @@ class DatasetCopier:
         stamp = dt.datetime.now(dt.timezone.utc).isoformat()
         last_error, attempt = None, 0
         for attempt in range(1, self.retries + 2):
-            if attempt > 1 and self.refresh is not None:
-                url = self.refresh(row) or url
             try:
+                if attempt > 1 and self.refresh is not None:
+                    url = self.refresh(row) or url
                 fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
                 target = f"{final}.part-{uuid.uuid4().hex}" if local else final
                 written = 0
@@ -139,6 +139,9 @@ class DatasetCopier:
                         while chunk := src.read(self.chunk_bytes):
                             out.write(chunk)
                             written += len(chunk)
+                        promised = getattr(src, "headers", None) and src.headers.get("Content-Length")
+                        if promised and int(promised) != written:
+                            raise OSError(f"the download stopped after {written} of {promised} bytes")
                     if local:
                         fs.move(target, final)
                 except Exception:

@@ -15,16 +15,20 @@ the predicate into the Parquet scan (``PushedFilters``) and prunes date partitio
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, IntegralType
 
 
 def _lit(value, dtype: DataType | None) -> Column:
+    """``value`` in the column's type, so that the filter reaches the scan. A fractional number
+    equals no integer and bounds it where it lies, so it keeps its own type."""
     c = F.lit(value)
-    return c.cast(dtype) if dtype is not None else c
+    fractional = isinstance(value, (float, Decimal)) and value != int(value)
+    return c if dtype is None or (fractional and isinstance(dtype, IntegralType)) else c.cast(dtype)
 
 
 def filter_equals(column: str, value, dtype: DataType | None = None) -> Column:

@@ -7,10 +7,9 @@ next run.
 
 * **Versioned tables** (:func:`write_next`, :func:`read_latest`): each version is a whole
   table in ``v_000001``, ``v_000002``, ...; for small state tables.
-* **Bucketed merge tables** (:func:`merge_latest`, :func:`read_merged`): rows are hashed on
-  their key into a fixed number of buckets; a merge reads and writes only the buckets its
-  batch touches, into a new ``m_000001``, ``m_000002``, ... folder partitioned by bucket.
-  The newest complete merge holding a bucket is that bucket's current content.
+* **Merge tables** (:func:`merge_latest`, :func:`read_merged`, :func:`compact`): each merge
+  writes its batch as a delta, ``m_000001``, ``m_000002``, ...; readers keep the latest row of
+  each key. Compaction writes the rows up to delta 7, say, as the whole table ``w_000007``.
 """
 
 from __future__ import annotations
@@ -20,7 +19,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_BUCKET = "__bucket"
+#: Columns that name the key and the order of a merge table's rows.
+_KEYS, _ORDER = "__keys", "__order"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -35,6 +35,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, such as a table of several part files."""
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def _numbered(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str, bool]]:
     """``(number, folder, complete)`` for each ``<prefix>NNNNNN`` folder under ``path``."""
     fs, p, jvm = _fs(spark, path)
@@ -84,12 +90,7 @@ def write_next(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return target
 
 
-# --- bucketed merge tables --------------------------------------------------------------------
-
-def bucket_of(key_cols: list[str], buckets: int):
-    """Bucket number of a key, from a 64-bit hash of its columns."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets)).cast("int")
-
+# --- merge tables ------------------------------------------------------------------------------
 
 def latest_per_key(rows: DataFrame, key_cols: list[str], order_cols: list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order_cols`` (ties broken by the other
@@ -100,70 +101,45 @@ def latest_per_key(rows: DataFrame, key_cols: list[str], order_cols: list[str])
     return agg.select(*key_cols, *[F.col(f"__best.{c}").alias(c) for c in order_cols + others]).select(*rows.columns)
 
 
-def touched_buckets(rows: DataFrame) -> list[int]:
-    """The bucket numbers present in ``rows``: at most the table's bucket count, so the list is
-    small whatever the batch size."""
-    return sorted(r[0] for r in rows.select(_BUCKET).distinct().collect())
-
-
-def current_buckets(spark: SparkSession, path: str) -> dict[int, str]:
-    """Bucket number to the folder holding its current rows: the newest complete merge that
-    wrote it. Listed on the driver from folder names; no data is read."""
-    fs, _, jvm = _fs(spark, path)
-    latest: dict[int, str] = {}
-    for _, folder, done in _numbered(spark, path, "m_"):
-        if not done:
-            continue
-        for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder)):
-            m = re.fullmatch(_BUCKET + r"=(\d+)", st.getPath().getName())
-            if st.isDirectory() and m:
-                latest[int(m.group(1))] = st.getPath().toString()
-    return latest
-
-
-def _read_folders(spark: SparkSession, folders: list[str], schema) -> DataFrame | None:
-    if folders:
-        return spark.read.parquet(*folders)
-    if schema is not None:
-        return spark.createDataFrame([], schema)
-    return None
-
-
-def merge_latest(batch: DataFrame, path: str, key_cols: list[str], order_cols: list[str], buckets: int = 64, bucket_cols: list[str] | None = None) -> str:
-    """Upsert ``batch`` into the bucketed merge table at ``path`` so that each key holds its
-    latest row; returns the new merge folder. Only the buckets the batch touches are read
-    (their current folders, found by listing) and written (into the new folder); merging the
-    same batch twice leaves the rows unchanged. Buckets hash ``bucket_cols`` (by default the
-    key), which must be part of the key.
-
-    The merged rows are range partitioned on (bucket, key) into one slice per core (at most
-    one per bucket), so a bucket holding a large share of the rows is split over several
-    writers while each writer still covers few buckets.
-    """
-    spark = batch.sparkSession
-    bucket_cols = bucket_cols or key_cols
-    keyed = batch.withColumn(_BUCKET, bucket_of(bucket_cols, buckets))
-    current = current_buckets(spark, path)
-    folders = [current[b] for b in touched_buckets(keyed) if b in current]
-    if folders:
-        old = spark.read.parquet(*folders).withColumn(_BUCKET, bucket_of(bucket_cols, buckets))
-        keyed = old.select(*keyed.columns).unionByName(keyed)
-    slices = max(1, min(buckets, spark.sparkContext.defaultParallelism))
-    merged = latest_per_key(keyed, key_cols + [_BUCKET], order_cols).repartitionByRange(slices, _BUCKET, *key_cols)
-    target = _next_folder(spark, path, "m_")
-    merged.write.partitionBy(_BUCKET).parquet(target)
+def merge_latest(batch: DataFrame, path: str, key_cols: list[str], order_cols: list[str]) -> str:
+    """Upsert ``batch`` into the merge table at ``path`` so that each key holds its latest row;
+    returns the new folder. Only the batch itself is written, as a delta that names its keys."""
+    target = _next_folder(batch.sparkSession, path, "m_")
+    keys = F.lit(",".join(key_cols)), F.lit(",".join(order_cols))
+    latest_per_key(batch, key_cols, order_cols).withColumn(_KEYS, keys[0]).withColumn(_ORDER, keys[1]).write.parquet(target)
     return target
 
 
-def read_buckets(spark: SparkSession, path: str, key_rows: DataFrame, bucket_cols: list[str], buckets: int, schema=None) -> DataFrame | None:
-    """The current rows of the buckets that ``key_rows`` fall in; other buckets are never
-    opened."""
-    current = current_buckets(spark, path)
-    touched = touched_buckets(key_rows.withColumn(_BUCKET, bucket_of(bucket_cols, buckets)))
-    return _read_folders(spark, [current[b] for b in touched if b in current], schema)
+def read_merged(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The latest row of each key over the newest whole table and the deltas since (None, or an
+    empty frame of ``schema``, when nothing has been merged yet)."""
+    folders = _current_folders(spark, path)
+    rows = spark.read.parquet(*folders) if folders else None
+    named = rows.select(_KEYS, _ORDER).first() if rows is not None else None
+    if named is None:
+        return rows.drop(_KEYS, _ORDER) if rows is not None else spark.createDataFrame([], schema) if schema is not None else None
+    return latest_per_key(rows.drop(_KEYS, _ORDER), named[0].split(","), named[1].split(","))
+
+
+def compact(spark: SparkSession, path: str) -> str | None:
+    """Write the current rows of a merge table as one whole table, so that readers open no older
+    delta. Run it now and then; merges that were written meanwhile stay in force."""
+    folders = _current_folders(spark, path)
+    if len(folders) < 2:
+        return None
+    named = spark.read.parquet(*folders).select(_KEYS, _ORDER).first()
+    if named is None:
+        return None
+    last = int(folders[-1].rsplit("_", 1)[1])
+    target = f"{path.rstrip('/')}/w_{last:06d}"
+    rows = spark.read.parquet(*folders).drop(_KEYS, _ORDER)
+    rows = latest_per_key(rows, named[0].split(","), named[1].split(","))
+    rows.withColumn(_KEYS, F.lit(named[0])).withColumn(_ORDER, F.lit(named[1])).write.parquet(target)
+    return target
 
 
-def read_merged(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The current rows of a bucketed merge table (None, or an empty frame of ``schema``,
-    when nothing has been merged yet)."""
-    return _read_folders(spark, sorted(current_buckets(spark, path).values()), schema)
+def _current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The newest complete whole table, if any, and the complete deltas after it."""
+    whole = [(n, folder) for n, folder, done in _numbered(spark, path, "w_") if done][-1:]
+    since = whole[0][0] if whole else 0
+    return [folder for _, folder in whole] + [folder for n, folder, done in _numbered(spark, path, "m_") if done and n > since]

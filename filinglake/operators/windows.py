@@ -5,7 +5,7 @@ a group holding a third of the rows is summed by one task. Here the rows are fir
 partitioned on ``(g, k)``, which splits a hot group over several partitions in key order.
 Each partition sums its own slice of each group; the slice totals (at most groups x
 partitions rows) give every slice the sum of the slices before it; adding the two gives the
-running total. The range exchange is shared by both branches, so partition ids agree.
+running total. The slices are checkpointed, so both branches read the same ones.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from filinglake.session import checkpoint_root
+
 
 def running_sum(
     df: DataFrame,
@@ -28,6 +30,8 @@ def running_sum(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pid = "__slice"
     ranged = df.repartitionByRange(n, *[F.col(c) for c in group_cols + order_cols]).withColumn(pid, F.spark_partition_id())
+    checkpoint_root(spark)
+    ranged = ranged.checkpoint()
     local_w = Window.partitionBy(pid, *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("__local", F.sum(value_col).over(local_w))
     totals = local.groupBy(*group_cols, pid).agg(F.sum(value_col).alias("__slice_total"))

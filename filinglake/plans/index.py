@@ -39,15 +39,18 @@ def publish_index(index: DataFrame, path: str, table_name: str) -> DataFrame:
     partitioned by filing year, and register it under ``table_name``. Rows are range partitioned by (year, accession) before the write,
     so each task holds a contiguous slice of one or a few years and writes few files."""
     rows = index.select(*INDEX_COLUMNS).distinct().withColumn(YEAR_COLUMN, F.year("filingDate"))
-    replace_table_entry(index.sparkSession, table_name)
+    spark = index.sparkSession
     (
-        rows.repartitionByRange(index.sparkSession.sparkContext.defaultParallelism, YEAR_COLUMN, "accessionNumber")
+        rows.repartitionByRange(spark.sparkContext.defaultParallelism, YEAR_COLUMN, "accessionNumber")
         .sortWithinPartitions(YEAR_COLUMN, "filingDate")
         .write.partitionBy(YEAR_COLUMN)
-        .option("path", path)
-        .saveAsTable(table_name)
+        .parquet(path)
     )
-    return index.sparkSession.table(table_name)
+    # The old entry goes only once the new files are there.
+    replace_table_entry(spark, table_name)
+    spark.catalog.createTable(table_name, path, "parquet")
+    spark.catalog.recoverPartitions(table_name)
+    return spark.table(table_name)
 
 
 def lookup_published(table: DataFrame, filters) -> DataFrame:

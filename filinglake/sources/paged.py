@@ -61,9 +61,9 @@ class PagedLookupReader(DataSourceReader):
             col = f.attribute[0] if len(f.attribute) == 1 else None
             if col not in _COLUMNS:
                 yield f
-            elif isinstance(f, EqualTo) and col not in self.params:
+            elif isinstance(f, EqualTo) and col not in self.params and _text(f.value) and "," not in _text(f.value):
                 self.params[col] = _text(f.value)
-            elif isinstance(f, In) and col not in self.params and all("," not in _text(v) for v in f.value):
+            elif isinstance(f, In) and col not in self.params and all(_text(v) and "," not in _text(v) for v in f.value):
                 self.params[col] = ",".join(_text(v) for v in f.value)
             elif isinstance(f, GreaterThanOrEqual) and col not in lows:
                 lows[col] = f

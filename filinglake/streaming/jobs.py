@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from filinglake.operators import pages as P
 from filinglake.operators import state
+from filinglake.operators.ledger import LEDGER_SCHEMA
 from filinglake.operators.manifest import build_manifest
 from filinglake.operators.transfer import Copier, copy_rows, session_conf
 from filinglake.plans.lookups import INDEX_COLUMNS, SOURCE_BASE_URL
@@ -16,8 +17,6 @@ from filinglake.session import work_dir
 from filinglake.sources.objects import TableObjectSource
 from filinglake.sources.tables import read_table, table_path
 
-#: Number of hash buckets of the merged tables.
-BUCKETS = 64
 #: Columns of a landed reply page.
 PAGE_SCHEMA = "query_id bigint, page bigint, fetched_at timestamp, body string"
 
@@ -35,9 +34,10 @@ def read_stream(spark: SparkSession, folder: str, glob: str | None, schema, max_
 def table_stream(spark: SparkSession, root: str, name: str, source: str | None = None, max_files: int | None = None) -> DataFrame:
     """A stream of table ``name``: its files under ``root``, or the files of folder
     ``source`` when the table arrives there as a stream of files."""
-    schema = spark.read.parquet(table_path(root, name)).schema
-    if source:
-        return read_stream(spark, source, None, schema, max_files)
+    path = table_path(root, name)
+    schema = spark.read.parquet(path).schema
+    if source or state.is_folder(spark, path):
+        return read_stream(spark, source or path, None, schema, max_files)
     return read_stream(spark, root.rstrip("/"), f"{name}.parquet", schema, max_files)
 
 
@@ -64,7 +64,7 @@ def ingest_index(stream: DataFrame, table: str, checkpoint: str):
     """Merge each batch of index rows into the deduplicated filings table at ``table``: one
     row per (accession, filer), the latest indexed. Late rows are kept (no watermark)."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        state.merge_latest(batch.select(*INDEX_COLUMNS), table, ["accessionNumber", "cik"], ["indexed_at"], BUCKETS)
+        state.merge_latest(batch.select(*INDEX_COLUMNS), table, ["accessionNumber", "cik"], ["indexed_at"])
 
     return run(stream, checkpoint, merge)
 
@@ -81,12 +81,11 @@ def stream_index_ingest(spark: SparkSession, root: str, out: str | None = None,
 # --- reply pages ----------------------------------------------------------------------------
 
 def land_page_stream(stream: DataFrame, landed: str, checkpoint: str, on_batch=None):
-    """Keep the latest fetch of each (query, page) in the table at ``landed`` (bucketed by
-    query, so one query's pages share a bucket); ``on_batch(batch, batch_id)`` runs after
+    """Keep the latest fetch of each (query, page) in the table at ``landed``; ``on_batch(batch, batch_id)`` runs after
     each merge."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("query_id", "page", "fetched_at", "body")
-        state.merge_latest(rows, landed, ["query_id", "page"], ["fetched_at"], BUCKETS, bucket_cols=["query_id"])
+        state.merge_latest(rows, landed, ["query_id", "page"], ["fetched_at"])
         if on_batch is not None:
             on_batch(rows, batch_id)
 
@@ -111,9 +110,9 @@ def stream_query_usage(spark: SparkSession, root: str, out: str | None = None, s
     def refresh(rows: DataFrame, batch_id: int) -> None:
         spark_ = rows.sparkSession
         touched = rows.select("query_id").distinct()
-        pages = state.read_buckets(spark_, landed_path, touched, ["query_id"], BUCKETS).join(touched, "query_id", "left_semi")
+        pages = state.read_merged(spark_, landed_path, PAGE_SCHEMA).join(touched, "query_id", "left_semi")
         usage = P.query_usage(P.latest_status(pages)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        state.merge_latest(usage, usage_path, ["query_id"], ["batch_id"], BUCKETS)
+        state.merge_latest(usage, usage_path, ["query_id"], ["batch_id"])
 
     land_page_stream(table_stream(spark, root, "api_pages", source, max_files), landed_path, f"{out}/checkpoint", refresh)
     usage_schema = "query_id bigint, pages bigint, rows bigint, total_charge decimal(18,6), last_balance decimal(18,6), batch_id bigint"
@@ -124,7 +123,7 @@ def stream_query_usage(spark: SparkSession, root: str, out: str | None = None, s
 
 def _merge_totals(path: str, key_cols: list[str]):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        state.merge_latest(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, key_cols, ["batch_id"], BUCKETS)
+        state.merge_latest(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, key_cols, ["batch_id"])
 
     return merge
 
@@ -185,7 +184,7 @@ def mirror_stream(stream: DataFrame, source, done: DataFrame, dest_uri: str, led
         manifest = build_manifest(batch, SOURCE_BASE_URL, prefix)
         finished = done.where(F.col("success")).select("dest_key")
         if state.exists(spark, ledger_path):
-            own = spark.read.parquet(ledger_path).where(F.col("success") & (F.col("batch") != batch_id)).select("dest_key")
+            own = _read_ledger(spark, ledger_path).where(F.col("success") & (F.col("batch") != batch_id)).select("dest_key")
             finished = finished.unionByName(own)
         finished = finished.distinct()
         todo = manifest.join(finished, "dest_key", "left_anti")
@@ -198,13 +197,16 @@ def mirror_stream(stream: DataFrame, source, done: DataFrame, dest_uri: str, led
     return run(stream, checkpoint, mirror)
 
 
+def _read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger of all batches; a batch that stopped before its first file adds no rows."""
+    return spark.read.schema(f"{LEDGER_SCHEMA}, batch int").parquet(path)
+
+
 def mirror_results(spark: SparkSession, ledger_path: str) -> DataFrame:
     """One row per key of a streaming mirror's ledger: whether it was copied, the bytes
     copied, and its earliest filing date, also among index rows that arrived after the key
     was done (recorded beside the ledger)."""
-    from filinglake.operators.ledger import LEDGER_SCHEMA
-
-    rows = spark.read.parquet(ledger_path) if state.exists(spark, ledger_path) else spark.createDataFrame([], LEDGER_SCHEMA)
+    rows = _read_ledger(spark, ledger_path) if state.exists(spark, ledger_path) else spark.createDataFrame([], LEDGER_SCHEMA)
     outcome = rows.groupBy("dest_key").agg(
         F.min("filingDate").alias("filingDate"),
         F.bool_or("success").alias("success"),
@@ -213,7 +215,7 @@ def mirror_results(spark: SparkSession, ledger_path: str) -> DataFrame:
     seen_path = f"{ledger_path}_seen"
     if not state.exists(spark, seen_path):
         return outcome
-    seen = spark.read.parquet(seen_path).groupBy("dest_key").agg(F.min("filingDate").alias("__seen"))
+    seen = spark.read.schema("dest_key string, filingDate date, batch int").parquet(seen_path).groupBy("dest_key").agg(F.min("filingDate").alias("__seen"))
     return outcome.join(seen, "dest_key", "left").select(
         "dest_key", F.least("filingDate", F.coalesce("__seen", F.col("filingDate"))).alias("filingDate"), "success", "size_bytes"
     )

@@ -35,9 +35,9 @@ def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
 def test_merge_twice_changes_nothing(spark, odd):
     path = os.path.join(tempfile.mkdtemp(), "t")
     rows = read_table(spark, odd, "filing_index").select(*INDEX_COLUMNS)
-    state.merge_latest(rows, path, ["accessionNumber", "cik"], ["indexed_at"], buckets=8)
+    state.merge_latest(rows, path, ["accessionNumber", "cik"], ["indexed_at"])
     first = sorted(rows_of_spark(state.read_merged(spark, path).select(*INDEX_COLUMNS)), key=repr)
-    state.merge_latest(rows.where("filingDate >= '2020-01-01'"), path, ["accessionNumber", "cik"], ["indexed_at"], buckets=8)
+    state.merge_latest(rows.where("filingDate >= '2020-01-01'"), path, ["accessionNumber", "cik"], ["indexed_at"])
     assert sorted(rows_of_spark(state.read_merged(spark, path).select(*INDEX_COLUMNS)), key=repr) == first
 
 

@@ -19,12 +19,16 @@ SAMPLE_ROWS = 10_000
 FEATURE_BITS = 20
 #: A feature must occur in so many sampled documents, and so many standard deviations more often in
 #: rejected ones than by chance.
-LEAST_DOCUMENTS, LEAST_DEVIATION = 5, 6.0
+LEAST_DOCUMENTS, LEAST_DEVIATION = 4, 3.0
+#: How strongly weights are held down, as in ridge regression.
+RIDGE = 0.1
 #: Beginnings of words that are features beside the whole word.
 PREFIXES = (4, 5)
 #: Insults that hardly occur in clean prose.
 INSULTS = "idiot idiots moron morons stupid loser losers scum trash pathetic worthless disgusting clown imbecile bastard jerk".split()
-#: The labellers of form and of tone. Reviewers saw some documents only; the others judge all texts.
+#: The share of bad documents that is assumed where nobody votes.
+PRIOR = 0.1
+#: The labellers of form and of tone. Reviewers saw some documents only; the others read all texts and vote when they find a fault.
 FORM = ("shouting", "symbols", "repetition", "reviewed_form")
 TONE = ("insults", "reviewed_tone")
 
@@ -58,24 +62,25 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in text_blocks(batches):
         words = hash_words(data, offsets, _BREAKS)
         votes = [*(shares(data, offsets, words) > [0.5, 0.1, 0.3]).T, _sums(np.isin(words.hashes, _INSULTS), words.bounds) > 0]
-        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *(pa.array(v.astype(np.int32)) for v in votes)], ["doc_id", *FORM[:3], TONE[0]])
+        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *(pa.array(np.where(v, 1, -1).astype(np.int32)) for v in votes)], ["doc_id", *FORM[:3], TONE[0]])
 
 
-def agree(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
+def agree(patterns: np.ndarray, counts: np.ndarray, rounds: int = 1000) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation over combinations of votes (1 reject, 0 keep, -1 none).
 
-    Returns the chance that each combination means "reject", and how often each labeller says so
-    on documents to keep (first row) and to reject (second row).
+    Returns the chance that each combination means "reject", and the accuracy of each labeller:
+    the share of its votes that are right. Labellers that overlap judge each other; one that
+    doesn't vote says nothing.
     """
-    voted, says = patterns >= 0, patterns == 1
-    chance = np.where(says.any(1), 0.95, 0.05)
+    voted, signs = patterns >= 0, np.where(patterns == 1, 1, -1)
+    chance = np.where((patterns == 1).any(1), 0.9, 0.1)
+    accuracy = np.zeros(patterns.shape[1])
     for _ in range(rounds):
-        weight = np.stack([(1 - chance) * counts, chance * counts])
-        rates = np.clip((weight @ says + 0.01) / (weight @ voted + 0.02), 1e-4, 1 - 1e-4)
-        prior = (weight.sum(1) + 1) / (counts.sum() + 2)
-        keep, reject = (np.log(p) + (np.where(says, np.log(r), np.log(1 - r)) * voted).sum(1) for p, r in zip(prior, rates))
-        chance = 1 / (1 + np.exp(np.clip(keep - reject, -50, 50)))
-    return chance, rates
+        right = np.where(patterns == 1, chance[:, None], 1 - chance[:, None]) * voted
+        accuracy = np.maximum((counts @ right + 1) / (counts @ voted + 2), 0.5)  # no worse than a coin
+        odds = (voted * signs) @ np.log(accuracy / (1 - accuracy))
+        chance = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
+    return np.where(voted.any(1), chance, PRIOR), accuracy
 
 
 class Scorer(NamedTuple):
@@ -118,7 +123,7 @@ def fit(chance: np.ndarray, row: np.ndarray, slots: np.ndarray, steps: int = 300
     for _ in range(steps):
         score = np.bincount(row, weights[column], len(chance)) + bias
         error = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - chance
-        slope = np.bincount(column, error[row], len(used)) + weights
+        slope = np.bincount(column, error[row], len(used)) + RIDGE * weights
         squares += slope**2
         weights -= 0.3 * slope / np.sqrt(squares)
         bias -= 0.5 * error.mean() if len(chance) else 0

@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 BODY, SOURCE_TYPE, SOURCE_URI, FOUND = "__body", "__source_type", "__source_uri", "__found"
 
 
+#: Objects are written in parts of so many bytes.
+PART_BYTES = 8 << 20
+
 #: Largest manifest (in rows, about 150 bytes each) broadcast to the object scan.
 BROADCAST_MANIFEST_ROWS = 500_000
 
@@ -150,7 +153,8 @@ def put_object(fs, base: str, key: str, data: bytes, content_type: str, metadata
     target = f"{final}.tmp-{uuid.uuid4().hex}" if local else final
     try:
         with fs.open_output_stream(target, compression=None, metadata=None if local else meta) as out:
-            out.write(data)
+            for start in range(0, len(data), PART_BYTES):
+                out.write(memoryview(data)[start : start + PART_BYTES])
         if local:
             fs.move(target, final)
     except Exception:

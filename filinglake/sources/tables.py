@@ -17,6 +17,8 @@ TABLES = {
     "dataset_catalog": "the bulk dataset catalog: short name and title",
     "dataset_requests": "requests to copy bulk datasets, in batches",
     "dataset_links": "raw replies of the link service, one per attempt of a request",
+    "dataset_downloads": "what the bulk host returned for each opened link",
+    "lookup_replies": "recorded replies of the paged lookup endpoint, by date slice",
     "filing_objects": "filing bodies at the source store, one per key",
     "transfer_attempts": "ledger of past copy runs, one row per item and run",
 }

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
 import tempfile
 
+import pyarrow.fs as pafs
 import pytest
 
 from filinglake.functions.urls import dataset_file_name, destination_key, join_prefix
+from filinglake.operators.datasets import DatasetCopier
 from filinglake.plans import datasets
 from tests.oracle import assert_same_rows
 
@@ -145,3 +148,31 @@ def test_file_names_and_unsafe_keys_match_python(spark, folder):
     got_unsafe = {(r.link_id, r.request_id, r.dest_key) for r in datasets.unsafe_dest_keys(spark, root).collect()}
     assert got_names == want_names
     assert got_unsafe == want_unsafe
+
+
+class MadeUpReply(io.BytesIO):
+    """A reply of a bulk host that announces ``promised`` bytes."""
+
+    def __init__(self, body: bytes, promised: int) -> None:
+        super().__init__(body)
+        self.headers = {"Content-Length": str(promised)}
+
+
+@pytest.mark.parametrize("arrived, success, attempts", [([4, 10], True, 2), ([10], True, 1), ([4, 4, 4], False, 3)])
+def test_a_cut_off_download_is_tried_again_with_a_fresh_link(tmp_path, arrived, success, attempts):
+    opened, replies = [], iter(arrived)
+    open_link = lambda url: opened.append(url) or MadeUpReply(b"x" * next(replies), 10)
+    copier = DatasetCopier(str(tmp_path), "run", retries=2, sleep=lambda s: None, open_link=open_link, refresh=lambda row: f"https://h/{len(opened)}")
+    result = copier.copy_one(pafs.LocalFileSystem(), str(tmp_path), {"download_url": "https://h/0", "dest_key": "a/b"})
+    assert (result["success"], result["attempts"]) == (success, attempts)
+    assert opened == [f"https://h/{n}" for n in range(attempts)]
+    assert [p.name for p in (tmp_path / "a").iterdir()] == (["b"] if success else [])
+
+
+def test_a_failed_refresh_is_one_failed_row(tmp_path):
+    def no_link(row):
+        raise OSError("no link")
+
+    copier = DatasetCopier(str(tmp_path), "run", retries=1, sleep=lambda s: None, open_link=lambda url: MadeUpReply(b"", 10), refresh=no_link)
+    result = copier.copy_one(pafs.LocalFileSystem(), str(tmp_path), {"download_url": "https://h/0", "dest_key": "a"})
+    assert not result["success"] and "no link" in result["error"]

@@ -10,7 +10,7 @@ from tests.paged_fixture import ROWS, LocalPagedSource
 
 def load(spark):
     return (spark.read.format("filinglake_paged_local").option("endpoint", "http://lookup.invalid").option("page_size", "3")
-            .option("slices", "4").load())
+            .option("slices", "4").option("api_key", "key-made-up-for-this-test").load())
 
 
 def test_pages_filters_and_slices(spark):
@@ -22,4 +22,4 @@ def test_pages_filters_and_slices(spark):
     assert sel.rdd.getNumPartitions() == 4
     assert load(spark).count() == len(ROWS)
     plan = sel._jdf.queryExecution().executedPlan().toString()
-    assert "api_key" not in plan
+    assert "key-made-up-for-this-test" not in plan

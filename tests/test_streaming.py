@@ -8,6 +8,7 @@ import tempfile
 import duckdb
 import pytest
 
+from filinglake.operators import state
 from filinglake.streaming import jobs
 from tests.oracle import assert_same_rows, rows_of_spark
 
@@ -94,3 +95,28 @@ def test_incremental_mirror_keeps_earliest_date_of_late_rows(spark, odd, tmp_pat
     assert exists(spark, str(out / "ledger"))
     assert [(r.dest_key, r.filingDate, r.success, r.size_bytes) for r in rows] == [
         ("mirror/000000000000000001.sgml", dt.date(2020, 4, 1), True, 1)]
+
+
+@pytest.mark.parametrize("job", [c[0] for c in CASES], ids=lambda job: job.__name__)
+def test_a_table_of_part_files_gives_the_same_rows(spark, sf0001, tmp_path, job):
+    for name in ("filing_index", "api_pages", "transfer_attempts", "filing_objects"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    whole, parts = job(spark, sf0001), job(spark, str(tmp_path))
+    assert whole.count() == parts.count() > 0
+    assert whole.exceptAll(parts).isEmpty()
+
+
+def test_mirror_restarts_after_a_batch_that_wrote_nothing(spark, sf0001, tmp_path):
+    whole = jobs.incremental_mirror(spark, sf0001)
+    (tmp_path / "ledger" / "batch=0").mkdir(parents=True)
+    again = jobs.incremental_mirror(spark, sf0001, out=str(tmp_path))
+    assert whole.exceptAll(again).isEmpty() and again.exceptAll(whole).isEmpty()
+
+
+def test_compaction_keeps_the_rows(spark, tmp_path):
+    path, rows = str(tmp_path), lambda *r: spark.createDataFrame(r, "k int, t int, v string")
+    state.merge_latest(rows((1, 1, "a"), (2, 1, "b")), path, ["k"], ["t"])
+    state.merge_latest(rows((1, 2, "c")), path, ["k"], ["t"])
+    state.compact(spark, path)
+    state.merge_latest(rows((3, 1, "d"), (2, 0, "old")), path, ["k"], ["t"])
+    assert sorted(map(tuple, state.read_merged(spark, path).collect())) == [(1, 2, "c"), (2, 1, "b"), (3, 1, "d")]

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from filinglake.operators.windows import running_sum
 
 
@@ -23,3 +25,13 @@ def test_running_sum_matches_cumsum_with_hot_group(spark):
     assert got == want
     ranged = df.repartitionByRange(8, "g", "k").selectExpr("g", "spark_partition_id() AS slice")
     assert ranged.where("g = 'hot'").select("slice").distinct().count() > 1
+
+
+def test_running_sum_without_exchange_reuse(spark):
+    rows = spark.range(4000).select(F.lit(1).alias("g"), F.col("id").alias("k"), F.lit(1).cast("bigint").alias("v"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        total = running_sum(rows, ["g"], ["k"], "v", "total", num_partitions=8)
+        assert total.where("total != k + 1").isEmpty() and total.count() == 4000
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -87,6 +87,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
             last = max(row + 1, int(np.searchsorted(ends, ends[row] + BLOCK_BYTES, "right")) - 1)
             yield batch.slice(row, last - row), data[ends[row] : ends[last]], ends[row : last + 1] - ends[row]
             row = last
+    pa.default_memory_pool().release_unused()  # workers live on between stages
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ END_ID = 2
 #: Pieces of one length are ranked in so many parts, as one length may be that of most pieces.
 SALTS = 512
 #: Words whose ids a Python worker remembers.
-CACHE_WORDS = 300_000
+CACHE_WORDS = 150_000
 
 #: A run of these after a word is a token of its own; an apostrophe may start a contraction.
 _SIGNS = "".join(set(string.punctuation) - {"'"})

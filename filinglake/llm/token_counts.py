@@ -56,7 +56,9 @@ class PrefixCounter(dict):
             left, right = merge if isinstance(merge, list) else merge.split(" ")
             pair = self.names[left], self.names[right]
             self.names[left + right], self.halves[step], self.merges[pair] = step, pair, step
-        self.longest = max(map(len, self.names))
+        #: The ends of all tokens: the token's name for a whole one, else None.
+        self.tails: dict[str, int | None] = {token[at:]: None for token in self.names for at in range(1, len(token))}
+        self.tails |= self.names
         self.words = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
         special = [re.escape(t["content"]) for t in data["added_tokens"]]
         self.special = re.compile("|".join(special) or "(?!)")
@@ -100,24 +102,26 @@ class PrefixCounter(dict):
         if at == len(letters):
             return last, counts
         last, counts = last[: at + 1], counts[: at + 1]
-        names, apart, longest = self.names, self.apart, self.longest
+        tails, apart = self.tails, self.apart
         for end in range(at + 1, len(letters) + 1):
-            for start in range(max(0, end - longest), end):
-                name = names.get(letters[start:end])
-                if name is None:
-                    continue
-                if start:
+            # A single letter is always a token, and some token that ends here always fits.
+            start = end - 1
+            while True:
+                name = tails[letters[start:end]]
+                if name is not None:
+                    if not start:
+                        break
                     pair = last[start], name
                     fits = apart.get(pair)
                     if fits is None:
                         if len(apart) >= CACHE_PAIRS:
                             apart.clear()
                         fits = apart[pair] = self._stay_apart(*pair)
-                    if not fits:
-                        continue
-                last.append(name)
-                counts.append(counts[start] + 1)
-                break
+                    if fits:
+                        break
+                start -= 1
+            last.append(name)
+            counts.append(counts[start] + 1)
         if len(known) >= CACHE_WORDS:
             known.clear()
             known[""] = ([0], [0])

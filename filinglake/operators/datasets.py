@@ -121,7 +121,10 @@ class DatasetCopier:
         from filinglake.sources.objects import check_key, discard_partial
 
         url, key = row["download_url"], row["dest_key"]
-        check_key(key)
+        try:
+            check_key(key)
+        except ValueError as e:
+            return dict(success=False, attempts=0, size_bytes=None, error=str(e))
         final = f"{base}/{key.lstrip('/')}"
         local = isinstance(fs, pafs.LocalFileSystem)
         stamp = dt.datetime.now(dt.timezone.utc).isoformat()

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from filinglake.functions import replies as R
 from filinglake.functions.accessions import accession_to_int, padded_accession
-from filinglake.operators.ledger import write_failure_report
+from filinglake.functions.urls import dataset_file_name, join_prefix, leaves_folder, strip_query
+from filinglake.operators import datasets as D
+from filinglake.operators.ledger import failed_rows, transfer_summary, write_failure_report
 from filinglake.operators.store import store_bodies
 from filinglake.plans.accessions import ACCESSION_TO_INT_SQL
 from filinglake.session import work_dir
@@ -61,37 +63,87 @@ FROM k LEFT JOIN filing_objects o ON o.object_key = k.name
 """
 
 
-def copy_large_objects(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
-    """Copy the bulk file of each link request, with a fresh link for each try.
+def tried_links(links: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Per request the ``attempts`` made, the ``link_id`` that gave the whole file (else null) and the ``charge``.
 
-    ``dataset_downloads`` holds what each link returned. A try counts only if the link's reply is
-    successful, the host answered 200 and all announced bytes arrived; nothing is stored from other
-    tries. The charge covers the links of all tries made.
+    Each try takes the request's next link. It counts only if the link's reply is successful, the
+    host answered 200 and all announced bytes arrived. The charge covers the links of all tries made.
     """
-    out = work_dir(spark, "large_objects")
     order = Window.partitionBy("request_id").orderBy("attempt", "fetched_at", "link_id")
-    links = read_table(spark, root, "dataset_links").withColumn("try", F.row_number().over(order)).where(F.col("try") <= MOST_TRIES)
+    links = links.withColumn("try", F.row_number().over(order)).where(F.col("try") <= MOST_TRIES)
     links = links.withColumn("reply", R.parse_reply("body")).select("request_id", "link_id", "try", R.reply_ok("reply").alias("linked"), R.total_charge("reply").alias("cost"))
-    downloads = read_table(spark, root, "dataset_downloads")
     whole = F.col("content_length").isNull() | (F.col("content_length") == F.octet_length("body"))
     arrived = downloads.select("link_id", ((F.col("status") == 200) & whole).alias("arrived"))
     tries = links.join(arrived, "link_id", "left").withColumn("good", F.col("linked") & F.coalesce("arrived", F.lit(False)))
     first = tries.groupBy("request_id").agg(F.min(F.when(F.col("good"), F.col("try"))).alias("hit"), F.max("try").alias("most"))
     made = tries.join(first, "request_id").where(F.col("try") <= F.coalesce("hit", "most"))
-    result = made.groupBy("request_id").agg(
+    return made.groupBy("request_id").agg(
         F.max("try").alias("attempts"), F.max(F.when(F.col("good"), F.col("link_id"))).alias("link_id"),
         F.sum(F.when(F.col("linked"), F.col("cost")).otherwise(0)).cast("decimal(18,6)").alias("charge"),
     )
-    result.write.parquet(f"{out}/tries")
+
+
+def _store_downloads(files: DataFrame, downloads: DataFrame, dest: str) -> DataFrame:
+    """Store what the link ``link_id`` of each file returned at its ``dest_key``."""
+    bodies = files.select("dest_key", "link_id").join(downloads.select("link_id", "content_type", "body"), "link_id")
+    return store_bodies(bodies.withColumn("source_url", F.concat(F.lit("link:"), F.col("link_id").cast("string"))), dest)
+
+
+def copy_large_objects(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Copy the bulk file of each link request, with a fresh link for each try.
+
+    ``dataset_downloads`` holds what each link returned; :func:`tried_links` says which tries
+    count. Nothing is stored from the others.
+    """
+    out = work_dir(spark, "large_objects")
+    downloads = read_table(spark, root, "dataset_downloads")
+    tried_links(read_table(spark, root, "dataset_links"), downloads).write.parquet(f"{out}/tries")
     result = spark.read.parquet(f"{out}/tries").withColumn("dest_key", F.concat(F.lit("datasets/"), F.col("request_id").cast("string")))
-    source = F.concat(F.lit("link:"), F.col("link_id").cast("string"))
-    bodies = result.where("link_id IS NOT NULL").join(downloads.select("link_id", "content_type", "body"), "link_id")
-    stored = store_bodies(bodies.withColumn("source_url", source), dest or f"{out}/objects")
+    stored = _store_downloads(result.where("link_id IS NOT NULL"), downloads, dest or f"{out}/objects")
     return result.join(stored, "dest_key", "left").select(
         "request_id", F.col("link_id").isNotNull().alias("success"), "attempts", "link_id", "content_type", "size_bytes", "md5", "charge"
     )
 
 
+def mirror_requested_datasets(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Copy the bulk dataset of each request to the mirror, with a fresh link for each try; one row per request.
+
+    Unknown names fail without a lookup, and keys that would leave the destination are refused. The
+    freshest successful link names the file. Requests that share a key share one object, that of the
+    latest request. The ledger, the failure report and the totals per batch are written beside the objects.
+    """
+    out = work_dir(spark, "requested_datasets")
+    links, downloads = read_table(spark, root, "dataset_links"), read_table(spark, root, "dataset_downloads")
+    decoded = D.decode_links(links)
+    named = D.current_links(decoded).select("request_id", "download_url", F.lit(True).alias("linked"))
+    charges = decoded.groupBy("request_id").agg(F.sum("total_charge").alias("paid"))
+    rows = D.resolve_catalog(read_table(spark, root, "dataset_requests"), read_table(spark, root, "dataset_catalog"))
+    for part in (named, charges, tried_links(links, downloads).drop("charge")):
+        rows = rows.join(part, "request_id", "left")
+    key = F.when(F.col("known") & F.col("linked"), join_prefix(F.col("prefix"), dataset_file_name("download_url", "dataset")))
+    error = (
+        F.when(~F.col("known"), F.col("error"))
+        .when(F.col("dest_key").isNull(), "No successful link reply")
+        .when(leaves_folder("dest_key"), F.concat(F.lit("refused key outside the destination: "), "dest_key"))
+        .when(F.col("link_id").isNull(), "No link gave the whole file")
+    )
+    rows = rows.withColumn("dest_key", key).withColumn("error", error).select(
+        "request_id", "batch_id", "dataset", "known", "dest_key", F.col("error").isNull().alias("success"),
+        F.when(F.col("known"), F.coalesce("paid", F.lit(0))).otherwise(0).cast("decimal(18,6)").alias("charge"),
+        "error", F.coalesce("attempts", F.lit(0)).alias("attempts"), "link_id", strip_query("download_url").alias("source_url"),
+    )
+    rows.write.parquet(f"{out}/requests")
+    rows = spark.read.parquet(f"{out}/requests")
+    latest = rows.where("success").groupBy("dest_key").agg(F.max(F.struct("request_id", "link_id")).alias("last")).select("dest_key", "last.link_id")
+    stored = _store_downloads(latest, downloads, dest or f"{out}/objects")
+    own = {c: F.col(c) for c in ("dataset", "attempts", "charge")}
+    _ledger(rows.join(stored, "dest_key", "left"), out.rsplit("/", 1)[1], **own).write.parquet(f"{out}/ledger")
+    ledger = spark.read.parquet(f"{out}/ledger")
+    write_failure_report(failed_rows(ledger), f"{out}/failures")
+    transfer_summary(ledger, by=("batch_id",)).write.parquet(f"{out}/batches")
+    return ledger.select("request_id", "batch_id", "dataset", "known", "dest_key", "success", "charge", "error")
+
+
 COPY_LARGE_OBJECTS_SQL = """
 WITH t AS (
   SELECT l.request_id, l.link_id, row_number() OVER (PARTITION BY l.request_id ORDER BY l.attempt, l.fetched_at, l.link_id) AS k,

@@ -176,3 +176,11 @@ def test_a_failed_refresh_is_one_failed_row(tmp_path):
     copier = DatasetCopier(str(tmp_path), "run", retries=1, sleep=lambda s: None, open_link=lambda url: MadeUpReply(b"", 10), refresh=no_link)
     result = copier.copy_one(pafs.LocalFileSystem(), str(tmp_path), {"download_url": "https://h/0", "dest_key": "a"})
     assert not result["success"] and "no link" in result["error"]
+
+
+def test_an_unsafe_key_is_a_failed_row(tmp_path):
+    from pyarrow.fs import LocalFileSystem
+
+    copier = DatasetCopier(str(tmp_path), "run", open_link=lambda url: pytest.fail("opened"))
+    result = copier.copy_one(LocalFileSystem(), str(tmp_path), {"download_url": "https://h/x", "dest_key": "a/../.."})
+    assert not result["success"] and "refused key" in result["error"]

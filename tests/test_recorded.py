@@ -36,3 +36,34 @@ def test_a_missing_page_fails_the_scan(spark, pages):
     replies = spark.createDataFrame(rows, "slice_id bigint, page bigint, body string").withColumn("filingDate_START", F.lit("2025-01-01").cast("date"))
     with pytest.raises(Exception, match="needed page"):
         service.scan_slices(replies, F.lit(True)).collect()
+
+
+def test_requested_datasets_take_fresh_links_and_refuse_bad_requests(spark, tmp_path):
+    # Made up for the test: link replies and downloads of a bulk host.
+    link = '{{"success":true,"data":{{"download_url":"https://h/x{}","size_gb":1}},"metadata":{{"billing":{{"total_charge":0.5}}}}}}'
+    tables = {
+        "dataset_catalog": ([("a", "A")], "dataset string, title string"),
+        "dataset_requests": ([(i, i % 2, name, prefix) for i, name, prefix in [(1, "a", "p/"), (2, "b", None), (3, "a", None), (4, "a", ""), (5, "a", None), (6, "a", None), (7, None, None)]],
+                             "request_id bigint, batch_id bigint, dataset string, prefix string"),
+        "dataset_links": ([(11, 1, 1, link.format("?path=d%2Fone.zip")), (12, 1, 2, link.format("?path=d%2Ftwo.zip")), (31, 3, 1, link.format("?path=..")),
+                           (41, 4, 1, '{"success":true,"data":{}}'), (51, 5, 1, link.format("?path=cut.zip")), (61, 6, 1, '{"success":false}')],
+                          "link_id bigint, request_id bigint, attempt int, body string"),
+        "dataset_downloads": ([(11, 200, 9, b"cut"), (12, 200, 5, b"whole"), (31, 200, None, b"x"), (41, 200, None, b"y"), (51, 200, 9, b"cut")],
+                              "link_id bigint, status int, content_length bigint, body binary"),
+    }
+    for name, (rows, schema) in tables.items():
+        table = spark.createDataFrame(rows, schema)
+        if name == "dataset_links":
+            table = table.withColumn("fetched_at", F.lit("2025-01-01").cast("timestamp"))
+        if name == "dataset_downloads":
+            table = table.withColumn("content_type", F.lit(None).cast("string"))
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    result = recorded.mirror_requested_datasets(spark, str(tmp_path), str(tmp_path / "copies")).collect()
+    found = {r.request_id: (r.known, r.dest_key, r.success, float(r.charge)) for r in result}
+    assert found == {
+        1: (True, "p/two.zip", True, 1.0), 2: (False, None, False, 0.0), 3: (True, "..", False, 0.5), 4: (True, "a.download", True, 0.0),
+        5: (True, "cut.zip", False, 0.5), 6: (True, None, False, 0.0), 7: (False, None, False, 0.0),
+    }
+    assert {r.request_id: r.error for r in result}[7] == "Unknown dataset: None"
+    copies = {str(p.relative_to(tmp_path / "copies")): p.read_bytes() for p in (tmp_path / "copies").rglob("*") if p.is_file() and not p.name.endswith(".crc")}
+    assert copies == {"p/two.zip": b"whole", "a.download": b"y"}

@@ -114,6 +114,8 @@ class Words(NamedTuple):
     hashes: np.ndarray
     bounds: np.ndarray
     prefixes: tuple[np.ndarray, ...]
+    starts: np.ndarray  # first byte of each word
+    ends: np.ndarray  # the byte after each word
 
 
 def hash_words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACES, prefixes: tuple[int, ...] = ()) -> Words:
@@ -123,7 +125,8 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACE
     bytes of each word as well (of the whole word, if it is shorter).
     """
     if not len(data):
-        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), tuple(np.zeros(0, np.uint64) for _ in prefixes))
+        none = np.zeros(0, np.int64)
+        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), tuple(np.zeros(0, np.uint64) for _ in prefixes), none, none)
     solid = ~breaks[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
@@ -135,4 +138,11 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACE
     np.cumsum((LOWER[data].astype(np.uint64) + np.uint64(1)) * _power("up", len(data)), out=total[1:])
     shift = _power("down", len(data))[starts]
     part = lambda stop: mix((total[stop] - total[starts]) * shift + (stop - starts).astype(np.uint64))
-    return Words(part(ends), np.searchsorted(starts, offsets), tuple(part(np.minimum(ends, starts + n)) for n in prefixes))
+    return Words(part(ends), np.searchsorted(starts, offsets), tuple(part(np.minimum(ends, starts + n)) for n in prefixes), starts, ends)
+
+
+def hash_runs(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, salt: int = 0) -> np.ndarray:
+    """64-bit hashes of the runs ``hashes[start:stop]``; each salt gives independent ones."""
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(mix(hashes + np.uint64(salt)) * _power("up", len(hashes)), out=total[1:])
+    return mix((total[stops] - total[starts]) * _power("down", len(hashes) + 1)[starts] + (stops - starts).astype(np.uint64))

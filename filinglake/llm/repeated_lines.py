@@ -1,71 +1,156 @@
-"""Passages that repeat across documents, found by the digests of their normalised lines."""
+"""Passages that repeat across documents: whole lines, and long runs of words wherever they lie."""
 
 from __future__ import annotations
 
-import hashlib
-import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.llm.common import WORD, flag_hits, key_bits, saved
+from filinglake.llm.common import Words, flag_hits, hash_runs, hash_words, key_bits, saved, text_blocks
 from filinglake.session import ship_package
 
 #: Shorter lines (headings, licence names, greetings) may repeat.
 MIN_WORDS = 15
-_WORD = re.compile(WORD)
-
-
-def lines(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, bytes]]:
-    """Start, end and digest of each line of at least ``min_words`` words.
+#: Runs of so many words are found inside lines and across them.
+RUN_WORDS = 50
+#: A run is looked up by the least hash of its parts of so many words, which neighbouring runs share.
+PART_WORDS = 15
+_PARTS = RUN_WORDS - PART_WORDS + 1
+
+_KEY = ["doc_id", "text_key"]
+_FOUND = "doc_id long, text_key long, start long, end long, high long, low long"
+
+
+def _line_spans(data: np.ndarray, offsets: np.ndarray, words: Words, min_words: int) -> tuple[np.ndarray, ...]:
+    """Lines of at least ``min_words`` words: first word, word after the last, first byte, byte after the last."""
+    breaks = np.flatnonzero(data == 10)
+    heads, tails = np.unique(np.concatenate([offsets[:-1], breaks + 1])), np.unique(np.concatenate([offsets[1:], breaks]))
+    line = np.searchsorted(heads, words.starts, "right")
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    stop = np.append(first[1:], len(line))
+    start, end = heads[line[first] - 1], tails[np.searchsorted(tails, words.starts[first], "right")]
+    long = stop - first >= min_words
+    return first[long], stop[long], start[long], end[long]
+
+
+def _least_parts(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The runs within one text, by their first words, and the least hash among the parts of each."""
+    n = len(words.hashes)
+    if n < RUN_WORDS:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    at, width = np.arange(n - PART_WORDS + 1), 1
+    least = hash_runs(words.hashes, at, at + PART_WORDS)
+    while 2 * width <= _PARTS:
+        least, width = np.minimum(least[:-width], least[width:]), 2 * width
+    least = np.minimum(least[: n - RUN_WORDS + 1], least[_PARTS - width :])
+    runs = np.arange(len(least))
+    runs = runs[runs + RUN_WORDS <= np.repeat(words.bounds[1:], np.diff(words.bounds))[runs]]
+    return runs, least[runs]
+
+
+def _rows(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, words: Words, first, stop, start, end) -> pa.RecordBatch:
+    """The places and 128-bit digests of runs of words; places are code points of their text."""
+    text = np.searchsorted(words.bounds, first, "right") - 1
+    chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    base = chars[offsets[text]]
+    digests = [hash_runs(words.hashes, first, stop, salt).view(np.int64) for salt in (1, 2)]
+    return pa.RecordBatch.from_arrays(
+        [*(rows.column(c).take(pa.array(text)) for c in _KEY), *map(pa.array, (chars[start] - base, chars[end] - base, *digests))],
+        [*_KEY, "start", "end", "high", "low"],
+    )
 
-    Case of A-Z and the white space between words don't count; offsets are code points.
-    """
-    found, start = [], 0
-    for line in text.split("\n"):
-        # A line of n words has at least 2n - 1 characters.
-        if len(line) >= 2 * min_words - 1 and len(words := _WORD.findall(line)) >= min_words:
-            found.append((start, start + len(line), hashlib.blake2b(" ".join(words).encode().lower(), digest_size=16).digest()))
-        start += len(line) + 1
-    return found
 
+def _lines_and_parts(min_words: int):
+    """All lines, and the least parts of all runs as rows with nothing but ``high``."""
 
-def _lines(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(i, *line) for i, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text"))) for line in lines(text or "", min_words)]
-            columns = zip(*rows) if rows else ([], [], [], [])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["doc_id", "start", "end", "digest"]
-            )
+        for rows, data, offsets in text_blocks(batches):
+            words = hash_words(data, offsets)
+            if not len(words.hashes):
+                continue
+            lines = _rows(rows, data, offsets, words, *_line_spans(data, offsets, words, min_words))
+            yield lines
+            runs, least = _least_parts(words)
+            text = np.searchsorted(words.bounds, runs, "right") - 1
+            # A part is in at most _PARTS runs: where more have it in a row, it comes again.
+            new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | np.concatenate([[True], least[1:] != least[:-1]])[: len(least)])
+            since = np.arange(len(runs)) - np.repeat(new, np.diff(np.append(new, len(runs))))
+            chosen = since % _PARTS == 0
+            none = pa.nulls(int(chosen.sum()), pa.int64())
+            keys = [rows.column(c).take(pa.array(text[chosen])) for c in _KEY]
+            yield pa.RecordBatch.from_arrays([*keys, none, none, pa.array(least[chosen].view(np.int64)), none], lines.schema.names)
 
     return run
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All runs whose least part is among the ``parts`` of their row."""
+    for rows, data, offsets in text_blocks(batches):
+        words = hash_words(data, offsets)
+        runs, least = _least_parts(words)
+        edges = np.searchsorted(runs, words.bounds)
+        parts = rows.column("parts")
+        wanted = [np.isin(least[a:b], parts[i].values.to_numpy().view(np.uint64)) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:]))]
+        first = runs[np.concatenate(wanted)]
+        yield _rows(rows, data, offsets, words, first, first + RUN_WORDS, words.starts[first], words.ends[first + RUN_WORDS - 1])
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Texts with the key of their rows: different texts may share a ``doc_id``."""
+    return docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+
+
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """One row per line that an earlier one repeats: ``doc_id``, ``start``, ``end``, ``first_doc_id``, ``first_start``.
+    """One row per passage that an earlier one repeats: ``doc_id``, ``text_key``, ``start``, ``end``, ``first_doc_id``, ``first_start``.
 
-    Occurrences are ranked by ``doc_id`` and then by their place in the text; the first one stays.
-    Null and empty texts have no lines, and rows without ``doc_id`` take no part, as no rank is
-    theirs. Repeated rows have their lines at the same rank, so none of them is removed.
+    Passages are lines of at least ``min_words`` words, and all runs of ``RUN_WORDS`` words, which
+    overlap where a longer passage repeats. Case of A-Z and the white space between words don't
+    count; offsets are code points.
+
+    Occurrences are ranked by ``doc_id`` and then by their place in the text; the first one stays,
+    and so do those that overlap it. Null and empty texts have no passages, and rows without
+    ``doc_id`` take no part, as no rank is theirs. Repeated rows have their passages at the same
+    rank, so none of them is removed.
     """
     ship_package(docs.sparkSession)
-    found = docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(_lines(min_words), "doc_id long, start long, end long, digest binary")
-    found = saved(found, "lines")
-    first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("places")).where("places > 1")
-    later = found.join(first, "digest").where(F.struct("doc_id", "start") > F.col("first"))
-    return later.select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
+    texts = _keyed(docs)
+    found = saved(texts.mapInArrow(_lines_and_parts(min_words), _FOUND), "lines")
+    # Equal runs have equal least parts, so only runs whose least part repeats are compared.
+    parts = found.where("start IS NULL").select(*_KEY, F.col("high").alias("part"))
+    again = parts.groupBy("part").count().where("count > 1").select("part")
+    parts = saved(parts.join(again, "part").groupBy(*_KEY).agg(F.collect_set("part").alias("parts")), "parts")
+    keys = [F.col(c) for c in _KEY]
+    texts = flag_hits(texts, key_bits(parts, *keys), *keys).where("__hit").drop("__hit")
+    runs = saved(texts.join(parts, _KEY).mapInArrow(_runs, _FOUND), "runs")
+    found = found.where("start IS NOT NULL").union(runs)
+    first = found.groupBy("high", "low").agg(F.min(F.struct(*_KEY, "start", "end")).alias("first"), F.count("*").alias("places")).where("places > 1")
+    later = found.join(first, ["high", "low"]).where(F.struct(*_KEY, "start") >= F.struct("first.doc_id", "first.text_key", "first.end"))
+    return later.select(*_KEY, "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
+
+
+def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, with overlapping ones as one."""
+    found: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if found and start < found[-1][1]:
+            found[-1] = found[-1][0], max(end, found[-1][1])
+        else:
+            found.append((start, end))
+    return found
 
 
 def _cut(text: str, removed: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
     """``text`` without the removed spans, and the spans that stay."""
     kept, at = [], 0
-    for start, end in sorted(removed):
+    for start, end in removed:
         if start > at:
             kept.append((at, start))
-        at = min(end + 1, len(text))  # the line break goes with its line
+        # The white space after a span goes with it, but a line that is kept in part keeps its break.
+        inside = start > 0 and text[start - 1] != "\n"
+        at = end if inside and text[end : end + 1] == "\n" else min(end + 1, len(text))
     if at < len(text):
         kept.append((at, len(text)))
     return "".join(text[a:b] for a, b in kept), kept
@@ -73,28 +158,27 @@ def _cut(text: str, removed: list[tuple[int, int]]) -> tuple[str, list[tuple[int
 
 def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    as_rows = lambda found: pa.array([[{"start": a, "end": b} for a, b in f] for f in found], spans)
     for batch in batches:
         ids, texts, removed = (batch.column(c).to_pylist() for c in ("doc_id", "text", "removed"))
-        cut = [_cut(t or "", [(s["start"], s["end"]) for s in r]) for t, r in zip(texts, removed)]
-        kept = [[{"start": a, "end": b} for a, b in k] for _, k in cut]
+        removed = [_joined([(s["start"], s["end"]) for s in r]) for r in removed]
+        cut = [_cut(t or "", r) for t, r in zip(texts, removed)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array([t for t, _ in cut], pa.string()), pa.array(kept, spans), pa.array(removed, spans), batch.column("first_doc_ids")],
+            [pa.array(ids, pa.int64()), pa.array([t for t, _ in cut], pa.string()), as_rows(k for _, k in cut), as_rows(removed), batch.column("first_doc_ids")],
             ["doc_id", "text", "kept", "removed", "first_doc_ids"],
         )
 
 
 def cut_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The documents that lose lines, as they are without them.
+    """The documents that lose passages, as they are without them.
 
     Columns: ``doc_id``, ``text``, ``kept`` and ``removed`` (spans of the original text) and
-    ``first_doc_ids`` (where the removed lines occur first). All other documents stay as they are
-    and are not returned. The rules are those of :func:`repeated_lines`.
+    ``first_doc_ids`` (where the removed passages occur first). All other documents stay as they
+    are and are not returned. The rules are those of :func:`repeated_lines`.
     """
     removed = saved(repeated_lines(docs, min_words), "repeated_lines")
-    per_document = removed.groupBy("doc_id").agg(
-        F.array_distinct(F.sort_array(F.collect_list(F.struct("start", "end")))).alias("removed"), F.collect_set("first_doc_id").alias("first_doc_ids")
-    )
-    ids = F.col("doc_id")
-    hit = flag_hits(docs.select("doc_id", "text"), key_bits(removed, ids), ids).where("__hit").drop("__hit")
+    per_document = removed.groupBy(*_KEY).agg(F.collect_set(F.struct("start", "end")).alias("removed"), F.collect_set("first_doc_id").alias("first_doc_ids"))
+    keys = [F.col(c) for c in _KEY]
+    hit = flag_hits(_keyed(docs), key_bits(removed, *keys), *keys).where("__hit").drop("__hit")
     schema = "doc_id long, text string, kept array<struct<start:long,end:long>>, removed array<struct<start:long,end:long>>, first_doc_ids array<long>"
-    return hit.join(per_document, "doc_id").mapInArrow(_cut_rows, schema)
+    return hit.join(per_document, _KEY).mapInArrow(_cut_rows, schema)

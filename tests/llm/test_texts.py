@@ -106,6 +106,20 @@ def test_later_lines_are_cut(spark):
         assert all(low(originals[i][s.start : s.end]) == line for s in r.removed)
 
 
+def test_long_runs_are_cut_inside_and_across_lines(spark):
+    rng = random.Random(7)
+    prose = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    run, short = prose(50), prose(49)
+    wrapped = "\n".join(" ".join(run[i : i + 7]) for i in range(0, 50, 7))
+    own = ["é" + " ".join(prose(n)) for n in (300, 8, 9, 30, 5, 6, 4, 3)]
+    rows = [(1, f"{own[0]} {' '.join(run)} {' '.join(short)} {own[1]}"), (2, f"{own[2]} {' '.join(run).upper()} {own[3]}"), (3, f"{own[4]} {wrapped}\n{own[5]}")]
+    rows += [(4, f"{own[6]} {' '.join(short)} {own[7]}"), (5, "x " * 400)]
+    found = {r.doc_id: r for r in repeated_lines.cut_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: r.text for i, r in found.items() if i < 5} == {2: f"{own[2]} {own[3]}", 3: f"{own[4]} \n{own[5]}"}
+    # Of a text that repeats itself, the first run stays whole.
+    assert 50 <= len(found[5].text.split()) < 100
+
+
 def test_secrets_follow_their_patterns():
     # Made-up credentials.
     text = 'é password: "abc123" token=x AKIA' + "Z9" * 8 + " " + "0a" * 12 + " pwd is Xk9#vQ2!mZ7p and secret: changeme! passphrase = 'correct horse 77 battery!'"

@@ -1,4 +1,4 @@
-"""Passages that repeat across documents: whole lines, and long runs of words wherever they lie."""
+"""Passages that repeat across documents: adjacent whole lines, and long runs of words wherever they lie."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from filinglake.llm.common import Words, flag_hits, hash_runs, hash_words, key_bits, saved, text_blocks
 from filinglake.session import ship_package
 
-#: Shorter lines (headings, licence names, greetings) may repeat.
+#: Adjacent lines with fewer words together (headings, licence names, greetings) may repeat.
 MIN_WORDS = 15
 #: Runs of so many words are found inside lines and across them.
 RUN_WORDS = 50
@@ -25,15 +25,26 @@ _FOUND = "doc_id long, text_key long, start long, end long, high long, low long"
 
 
 def _line_spans(data: np.ndarray, offsets: np.ndarray, words: Words, min_words: int) -> tuple[np.ndarray, ...]:
-    """Lines of at least ``min_words`` words: first word, word after the last, first byte, byte after the last."""
+    """Least runs of adjacent lines with ``min_words`` words together, from each line down and up.
+
+    They cover every longer run. Returned are the first word, the word after the last, the first
+    byte and the byte after the last of each; lines without words are passed over.
+    """
     breaks = np.flatnonzero(data == 10)
     heads, tails = np.unique(np.concatenate([offsets[:-1], breaks + 1])), np.unique(np.concatenate([offsets[1:], breaks]))
     line = np.searchsorted(heads, words.starts, "right")
     first = np.flatnonzero(np.diff(line, prepend=-1))
     stop = np.append(first[1:], len(line))
     start, end = heads[line[first] - 1], tails[np.searchsorted(tails, words.starts[first], "right")]
-    long = stop - first >= min_words
-    return first[long], stop[long], start[long], end[long]
+    lines = np.arange(len(first))
+    down = np.searchsorted(stop, first + min_words)
+    up = np.searchsorted(first, stop - min_words, "right") - 1
+    tops, ends = np.concatenate([lines, up]), np.concatenate([down, lines])
+    tops, ends = np.unique(np.stack([tops, ends])[:, (tops >= 0) & (ends < len(lines))], axis=1)
+    text = np.searchsorted(words.bounds, first, "right")
+    within = text[tops] == text[ends]
+    tops, ends = tops[within], ends[within]
+    return first[tops], stop[ends], start[tops], end[ends]
 
 
 def _least_parts(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -63,8 +74,21 @@ def _rows(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, words: Wo
     )
 
 
-def _lines_and_parts(min_words: int):
-    """All lines, and the least parts of all runs as rows with nothing but ``high``."""
+def _stretches(words: Words) -> tuple[np.ndarray, ...]:
+    """Neighbouring runs with the same least part as one: first word, word after the last, and that part."""
+    runs, least = _least_parts(words)
+    if not len(runs):
+        return runs, runs, least
+    text = np.searchsorted(words.bounds, runs, "right")
+    new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(least, prepend=np.uint64(0)) != 0))
+    # A part is in at most _PARTS runs: where more have it in a row, it comes again.
+    since = np.arange(len(runs)) - np.repeat(new, np.diff(np.append(new, len(runs))))
+    at = np.flatnonzero(since % _PARTS == 0)
+    return runs[at], runs[np.append(at[1:], len(runs)) - 1] + RUN_WORDS, least[at]
+
+
+def _lines_and_stretches(min_words: int):
+    """All runs of lines, and all stretches with their ``part``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
@@ -72,16 +96,10 @@ def _lines_and_parts(min_words: int):
             if not len(words.hashes):
                 continue
             lines = _rows(rows, data, offsets, words, *_line_spans(data, offsets, words, min_words))
-            yield lines
-            runs, least = _least_parts(words)
-            text = np.searchsorted(words.bounds, runs, "right") - 1
-            # A part is in at most _PARTS runs: where more have it in a row, it comes again.
-            new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | np.concatenate([[True], least[1:] != least[:-1]])[: len(least)])
-            since = np.arange(len(runs)) - np.repeat(new, np.diff(np.append(new, len(runs))))
-            chosen = since % _PARTS == 0
-            none = pa.nulls(int(chosen.sum()), pa.int64())
-            keys = [rows.column(c).take(pa.array(text[chosen])) for c in _KEY]
-            yield pa.RecordBatch.from_arrays([*keys, none, none, pa.array(least[chosen].view(np.int64)), none], lines.schema.names)
+            yield lines.append_column("part", pa.nulls(lines.num_rows, pa.int64()))
+            first, stop, part = _stretches(words)
+            if len(first):
+                yield _rows(rows, data, offsets, words, first, stop, words.starts[first], words.ends[stop - 1]).append_column("part", pa.array(part.view(np.int64)))
 
     return run
 
@@ -103,11 +121,20 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
 
 
+def _judged(found: DataFrame, *others: str) -> DataFrame:
+    """The places in ``found`` with the ``first`` one of equal digest, or null if none lies before them."""
+    first = found.groupBy("high", "low").agg(F.min(F.struct(*_KEY, "start", "end")).alias("first"), F.count("*").alias("places")).where("places > 1")
+    # Written on its own, so that a join on a very common passage can be split.
+    joined = found.join(saved(first.drop("places"), "first"), ["high", "low"], "left")
+    before = F.struct(*_KEY, "start") >= F.struct("first.doc_id", "first.text_key", "first.end")
+    return saved(joined.select(*_KEY, "start", "end", *others, F.when(before, F.col("first")).alias("first")), "judged")
+
+
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per passage that an earlier one repeats: ``doc_id``, ``text_key``, ``start``, ``end``, ``first_doc_id``, ``first_start``.
 
-    Passages are lines of at least ``min_words`` words, and all runs of ``RUN_WORDS`` words, which
-    overlap where a longer passage repeats. Case of A-Z and the white space between words don't
+    Passages are adjacent lines with at least ``min_words`` words together, and all runs of
+    ``RUN_WORDS`` words; they overlap where a longer passage repeats. Case of A-Z and the white space between words don't
     count; offsets are code points.
 
     Occurrences are ranked by ``doc_id`` and then by their place in the text; the first one stays,
@@ -117,17 +144,16 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     texts = _keyed(docs)
-    found = saved(texts.mapInArrow(_lines_and_parts(min_words), _FOUND), "lines")
-    # Equal runs have equal least parts, so only runs whose least part repeats are compared.
-    parts = found.where("start IS NULL").select(*_KEY, F.col("high").alias("part"))
-    again = parts.groupBy("part").count().where("count > 1").select("part")
+    found = _judged(saved(texts.mapInArrow(_lines_and_stretches(min_words), f"{_FOUND}, part long"), "lines"), "part")
+    # Equal runs have equal least parts, and a repeated stretch needs no closer look: single runs
+    # are compared only where other stretches with the same part are left.
+    parts = found.where("first IS NULL AND part IS NOT NULL").select(*_KEY, "part")
+    again = saved(parts.groupBy("part").count().where("count > 1").select("part"), "parts")
     parts = saved(parts.join(again, "part").groupBy(*_KEY).agg(F.collect_set("part").alias("parts")), "parts")
     keys = [F.col(c) for c in _KEY]
     texts = flag_hits(texts, key_bits(parts, *keys), *keys).where("__hit").drop("__hit")
-    runs = saved(texts.join(parts, _KEY).mapInArrow(_runs, _FOUND), "runs")
-    found = found.where("start IS NOT NULL").union(runs)
-    first = found.groupBy("high", "low").agg(F.min(F.struct(*_KEY, "start", "end")).alias("first"), F.count("*").alias("places")).where("places > 1")
-    later = found.join(first, ["high", "low"]).where(F.struct(*_KEY, "start") >= F.struct("first.doc_id", "first.text_key", "first.end"))
+    runs = _judged(saved(texts.join(parts, _KEY).mapInArrow(_runs, _FOUND), "runs"))
+    later = found.drop("part").union(runs).where("first IS NOT NULL")
     return later.select(*_KEY, "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
 
 

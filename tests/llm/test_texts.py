@@ -106,6 +106,13 @@ def test_later_lines_are_cut(spark):
         assert all(low(originals[i][s.start : s.end]) == line for s in r.removed)
 
 
+def test_short_lines_are_cut_where_they_repeat_together(spark):
+    a, b, c, d = "one two three four five six seven eight", "nine ten eleven twelve", "\nred green blue", "yellow pink"
+    rows = [(1, "\n".join([a, b, c, d, "end"])), (2, "\n".join(["own", a, b, c, d, "mine"])), (3, "\n".join([a, b, "other", c, d]))]
+    found = repeated_lines.cut_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.text, len(r.removed)) for r in found] == [(2, "own\nmine", 1)]
+
+
 def test_long_runs_are_cut_inside_and_across_lines(spark):
     rng = random.Random(7)
     prose = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]

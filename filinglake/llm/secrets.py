@@ -83,7 +83,7 @@ def find_secrets(text: str, costly: float = COSTLY) -> list[tuple[int, str, int]
     """All spans as (start, kind, end) in order; offsets are code points.
 
     The kinds ``assign``, ``access`` and ``hex`` follow fixed patterns. ``guess`` adds values in a
-    credential context that no such span covers and that are costly to guess.
+    credential context that are costly to guess and that no ``assign`` span covers whole.
     """
     found = []
     low = text.lower()
@@ -92,7 +92,7 @@ def find_secrets(text: str, costly: float = COSTLY) -> list[tuple[int, str, int]
         covered = [(a, b) for a, _, b in found]
         for m in _CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
-            if not any(a < end and start < b for a, b in covered) and guess_cost(m[m.lastindex]) >= costly:
+            if not any(a <= start and end <= b for a, b in covered) and guess_cost(m[m.lastindex]) >= costly:
                 found.append((start, 3, end))
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]

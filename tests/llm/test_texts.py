@@ -136,6 +136,13 @@ def test_secrets_follow_their_patterns():
     ]
 
 
+def test_costly_values_are_found_beyond_their_pattern():
+    # Made-up credentials.
+    text = "password=Summer#9fK!x2vQ and password=Summer#1 and token=9fKx2vQ7mZpL4t"
+    found = [(kind, text[a:b]) for a, kind, b in secrets.find_secrets(text)]
+    assert found == [("assign", "password=Summer"), ("guess", "Summer#9fK!x2vQ"), ("assign", "password=Summer"), ("assign", "token=9fKx2vQ7mZpL4t")]
+
+
 def test_a_failing_assignment_uses_up_its_text():
     assert secrets.find_secrets("secret=token:abcdefgh") == []
 

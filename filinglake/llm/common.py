@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,12 +65,35 @@ def flag_hits(df: DataFrame, wanted_bits: DataFrame, *keys: Column, bits: int =
     )
 
 
-def drop_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``dropped``; only texts in doubt are shuffled."""
-    dropped = saved(dropped.select("doc_id"), "dropped")
-    marked = flag_hits(docs, key_bits(dropped, F.col("doc_id")), F.col("doc_id"))
-    doubtful = marked.where("__hit").join(dropped, "doc_id", "left_anti")
-    return marked.where("NOT __hit").unionByName(doubtful).select(*docs.columns)
+#: The type of the key that :func:`with_rows` adds.
+ROW = "__row struct<file:string,at:long>"
+
+
+def with_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__row``, a key that names each row: its file and its place in that file.
+
+    Tables that aren't plain Parquet files are written once, as only then each pass sees the same rows.
+    """
+    row = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    if docs._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation":
+        try:
+            return docs.withColumn("__row", row)
+        except AnalysisException:  # files of another format have no row numbers
+            pass
+    return saved(docs, "rows").withColumn("__row", row)
+
+
+def drop_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` of :func:`with_rows` without the rows in ``dropped`` and without the key; only texts in doubt are shuffled."""
+    dropped, row = saved(dropped.select("__row"), "dropped"), F.col("__row")
+    marked = flag_hits(docs, key_bits(dropped, row), row)
+    doubtful = marked.where("__hit").join(dropped, "__row", "left_anti")
+    return marked.where("NOT __hit").unionByName(doubtful).select(*(c for c in docs.columns if c != "__row"))
+
+
+def row_columns(docs: DataFrame) -> list[str]:
+    """The key of :func:`with_rows`, if ``docs`` has it."""
+    return ["__row"] if "__row" in docs.columns else []
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.llm.common import drop_ids, flag_hits, key_bits, saved
+from filinglake.llm.common import drop_rows, flag_hits, key_bits, row_columns, saved, with_rows
 from filinglake.session import ship_package
 
 #: Characters compared before a whole text is read.
@@ -37,7 +37,8 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
     stays are kept too. Other columns are not read; an empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    key = row_columns(docs)
+    rows = docs.select("doc_id", *key, F.coalesce("text", F.lit("")).alias("text"))
     size = F.octet_length("text")
     prefix = F.translate(F.substring("text", 1, PREFIX), _UPPER, _LOWER)
     same_size = _repeated(rows.select(size.alias("size")), "size")
@@ -45,7 +46,7 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
     heads = rows.where("same_size").select(size.alias("size"), F.xxhash64(prefix).alias("head"))
     rows = flag_hits(rows, _repeated(heads, "size", "head"), size, F.xxhash64(prefix))
     full = F.lit(True) if digest_all else F.col("same_size") & F.col("__hit")
-    found = rows.select("doc_id", text_digest(F.when(full, F.col("text"))).alias("text_sha256"))
+    found = rows.select("doc_id", *key, text_digest(F.when(full, F.col("text"))).alias("text_sha256"))
     found = saved(found, "digests")
     groups = found.where("text_sha256 IS NOT NULL").groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     return found.join(groups.where("group_size > 1"), "text_sha256", "left").select(
@@ -54,6 +55,7 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         F.coalesce(F.col("doc_id") == F.col("keep_id"), F.col("keep_id").isNull()).alias("kept"),
         "text_sha256",
+        *key,
     )
 
 
@@ -63,5 +65,8 @@ def _repeated(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts: that with the largest ``doc_id``."""
-    return drop_ids(docs, exact_duplicates(docs).where("NOT kept"))
+    """``docs`` with one row of each group of equal texts: one with the largest ``doc_id``."""
+    docs = with_rows(docs)
+    copies = saved(exact_duplicates(docs).where("group_size > 1").select("text_sha256", "doc_id", "__row"), "copies")
+    best = copies.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "__row"))["__row"].alias("__row"))
+    return drop_rows(docs, copies.join(best, "__row", "left_anti"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.llm.common import drop_ids, flag_hits, hash_words, key_bits, mix, saved, text_blocks
+from filinglake.llm.common import ROW, drop_rows, flag_hits, hash_words, key_bits, mix, row_columns, saved, text_blocks, with_rows
 from filinglake.session import ship_package
 
 SHINGLE_WORDS = 5
@@ -76,7 +76,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, packed = iter(banded.astype(np.int64).tolist()), iter(registers)
         yield pa.RecordBatch.from_pydict(
             {
-                "doc_id": rows.column("doc_id"),
+                **{c: rows.column(c) for c in rows.schema.names if c != "text"},
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_id": pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
                 "bands": pa.array([next(keys) if len(s) else None for s in sets], pa.list_(pa.int64())),
@@ -167,11 +167,23 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     component, and all rows with its smallest ``doc_id`` are kept. Only ``doc_id`` and ``text``
     are read; an empty table gives an empty result.
     """
+    grouped = _grouped(docs, percent)
+    first = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return grouped.join(first, "component", "left").select(
+        "doc_id",
+        "n_shingles",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"),
+    )
+
+
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_shingles``, ``component`` (null without shingles) and the key of its row, if any."""
     ship_package(docs.sparkSession)
+    key = row_columns(docs)
     texts = docs.select("doc_id", "text")
-    sketches = saved(
-        texts.mapInArrow(_sketches, "doc_id long, n_shingles long, set_id long, bands array<long>, registers binary"), "sketches"
-    )
+    schema = ", ".join(["doc_id long", *([ROW] if key else []), "n_shingles long, set_id long, bands array<long>, registers binary"])
+    sketches = saved(docs.select("doc_id", *key, "text").mapInArrow(_sketches, schema), "sketches")
     # Equal sets are one node, so that groups of copies cost no comparisons.
     nodes = saved(
         sketches.where("set_id IS NOT NULL").groupBy("set_id").agg(
@@ -190,14 +202,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         links = found if links is None else links.union(found)
         labels = connected_components(links)
     grouped = sketches.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    grouped = saved(grouped.select("doc_id", "n_shingles", "component"), "grouped")
-    first = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(first, "component", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"),
-    )
+    return saved(grouped.select("doc_id", *key, "n_shingles", "component"), "grouped")
 
 
 def _any_hub(salt: int) -> Column:
@@ -250,5 +255,8 @@ def _link(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int) ->
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates: that with the smallest ``doc_id``."""
-    return drop_ids(docs, near_duplicates(docs, percent).where("NOT kept"))
+    """``docs`` with one row of each group of near-duplicates: one with the smallest ``doc_id``."""
+    docs = with_rows(docs)
+    members = _grouped(docs, percent).where("component IS NOT NULL")
+    best = members.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row"))["__row"].alias("__row"))
+    return drop_rows(docs, members.join(best, "__row", "left_anti"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.llm.common import drop_ids, hash_words, saved, text_blocks
+from filinglake.llm.common import ROW, drop_rows, hash_words, row_columns, saved, text_blocks, with_rows
 from filinglake.session import ship_package
 
 #: Documents that the scorer is trained on, at most.
@@ -173,7 +173,8 @@ def _scored(scorer: Scorer):
             matter = weights[slots] != 0
             found = np.unique(text[matter] << FEATURE_BITS | slots[matter])
             score = np.bincount(found >> FEATURE_BITS, weights[found & ((1 << FEATURE_BITS) - 1)], len(rows)) + scorer.bias
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(score), pa.array(score <= 0)], ["doc_id", "reject_score", "kept"])
+            keys = [c for c in rows.schema.names if c != "text"]
+            yield pa.RecordBatch.from_arrays([*map(rows.column, keys), pa.array(score), pa.array(score <= 0)], [*keys, "reject_score", "kept"])
 
     return run
 
@@ -185,9 +186,12 @@ def score_quality(docs: DataFrame, scorer: Scorer) -> DataFrame:
     rows are scored each.
     """
     ship_package(docs.sparkSession)
-    return docs.select("doc_id", "text").mapInArrow(_scored(scorer), "doc_id long, reject_score double, kept boolean")
+    key = row_columns(docs)
+    schema = ", ".join(["doc_id long", *([ROW] if key else []), "reject_score double, kept boolean"])
+    return docs.select("doc_id", *key, "text").mapInArrow(_scored(scorer), schema)
 
 
 def without_rejected(docs: DataFrame, reviews: DataFrame | None = None) -> DataFrame:
     """``docs`` without the documents that the classifier rejects."""
-    return drop_ids(docs, score_quality(docs, train(docs, reviews)).where("NOT kept"))
+    docs = with_rows(docs)
+    return drop_rows(docs, score_quality(docs, train(docs, reviews)).where("NOT kept"))

@@ -94,6 +94,18 @@ def test_exact_duplicates_match_grouping(docs):
         assert r.text_sha256 is not None or r.group_size == 1
 
 
+def test_one_row_of_each_group_stays(spark, tmp_path):
+    words = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, "same"), (1, "same"), (None, "same"), (1, "other"), (None, "lone"), (None, "Lone"), (2, words), (2, words + " end"), (None, words)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/docs")
+    for table in (docs, spark.read.parquet(f"{tmp_path}/docs")):
+        exact = [(r.doc_id, r.text.lower()) for r in exact_duplicates.without_exact_duplicates(table).collect()]
+        assert Counter(exact) == Counter([(1, "same"), (1, "other"), (None, "lone"), (2, words), (2, words + " end")])
+        near = [(r.doc_id, r.text.lower().split()[0]) for r in near_duplicates.without_near_duplicates(table).collect()]
+        assert Counter(near) == Counter([(1, "same"), (1, "other"), (None, "lone"), (2, "w0")])
+
+
 def test_later_lines_are_cut(spark):
     line, other = (" ".join(f"{w}{i}" for i in range(20)) for w in "ab")
     rows = [(1, f"head\n{line}\ntail"), (2, f"{line.upper()}\nown text"), (3, f"{other}\n{line}\n{line}"), (4, "clean"), (5, None), (None, line)]

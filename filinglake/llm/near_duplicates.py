@@ -26,8 +26,6 @@ REGISTERS = BANDS * ROWS
 STEP, RATE, TOP = 1.001, 20.0, (1 << 16) - 2
 #: A similarity is ruled out when it is this much less likely (in natural logarithms) than the best.
 DOUBT = 10.0
-#: In buckets with more members, a pair must agree in a second band before it is compared.
-CROWD = 100
 
 _SEEDS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -225,17 +223,12 @@ def _to_hub(hub: str, shared: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _across(nodes: DataFrame, percent: int, shared: DataFrame, labels: DataFrame) -> DataFrame:
     """All pairs that share a bucket and are in different components still."""
-    members = shared.select("bucket", "node", "members").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = shared.select("bucket", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = members.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
     members = members.join(mixed.select("bucket"), "bucket")
-    crowded = members.where(F.col("members") > CROWD).join(nodes.select(F.col("set_id").alias("node"), "bands"), "node")
-    crowded = crowded.select("node", "component", "bucket", F.explode("bands").alias("second"))
-    # Of any three bands, two have hashes of equal parity: half of the combinations find nearly all.
-    crowded = crowded.where("second > bucket AND (second & 1) = (bucket & 1)")
-    rest = members.where(F.col("members") <= CROWD).select("node", "component", "bucket", F.lit(0).cast("long").alias("second"))
-    keyed = saved(rest.union(crowded).join(nodes.select(F.col("set_id").alias("node"), "size"), "node"), "undecided")
-    a, b = (keyed.select("bucket", "second", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "component", "size"))) for side in "ab")
-    pairs = a.join(b, ["bucket", "second"]).where(
+    keyed = saved(members.join(nodes.select(F.col("set_id").alias("node"), "size"), "node"), "undecided")
+    a, b = (keyed.select("bucket", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "component", "size"))) for side in "ab")
+    pairs = a.join(b, "bucket").where(
         f"a_node < b_node AND a_component != b_component AND least(a_size, b_size) * 100 >= greatest(a_size, b_size) * {percent}"
     )
     return pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()

@@ -76,6 +76,13 @@ def test_near_duplicates_match_all_pairs(docs):
     assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == sorted(set(group.values()))
 
 
+def test_one_common_band_is_enough_in_a_large_bucket(spark):
+    nodes = spark.range(150).selectExpr("id AS set_id", "100L AS size", "array(7L, 1000 + id) AS bands")
+    shared = nodes.selectExpr("7L AS bucket", "set_id AS node", "150L AS members")
+    labels = spark.createDataFrame([(1, 0), (0, 0)], "node long, component long")
+    assert near_duplicates._across(nodes, 75, shared, labels).count() == 150 * 149 // 2 - 1
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.component for r in near_duplicates.connected_components(links).collect()} == {0}

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filinglake.llm import mixing, ngram_model, packing, quality, repeated_lines, secrets, token_counts
+from filinglake.llm import centroids, licenses, mixing, ngram_model, packing, quality, repeated_lines, secrets, token_counts
 from filinglake.llm.common import documents
 from filinglake.llm.exact_duplicates import exact_duplicates
 from filinglake.llm.near_duplicates import near_duplicates
@@ -79,3 +79,26 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from each document."""
     return mixing.mix_sources(documents(spark, folder)).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings of 64 components in 16 clusters, on a grid of 1/64, with the distances within them."""
+    vector = F.col("embedding").cast("array<double>")
+    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    vectors = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet").where(finite)
+    return centroids.cluster(vectors.select("vec_id", F.transform(vector, lambda x: F.floor(x * 64)).alias("point")), size=64)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses in each document: where phrases mention them, and all that are mentioned or granted.
+
+    The score is 1 for a notice or a full wording, a half for a mere mention, else 0.
+    """
+    found = licenses.scan_licenses(documents(spark, folder)).withColumn("mentions", F.filter("matches", lambda m: m["phrase"]))
+    labels = lambda matches: F.array_join(F.sort_array(F.array_distinct(F.col(f"{matches}.label"))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.start").alias("first_word"), F.array_max("mentions.start").alias("last_word"),
+        labels("mentions").alias("base_labels"), labels("matches").alias("labels"),
+        F.when(F.exists("matches", lambda m: ~m["phrase"]), 1.0).when(F.size("matches") > 0, 0.5).otherwise(0.0).alias("score"),
+    )

@@ -7,8 +7,8 @@ per task, streamed in fixed-size chunks so memory stays bounded whatever the fil
 
 from __future__ import annotations
 
+import datetime as dt
 import time
-import uuid
 import urllib.request
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from filinglake.functions import replies as R
 from filinglake.functions.urls import dataset_file_name, join_prefix, leaves_folder
+from filinglake.sources.objects import ObjectWriter, UnsafeKey, check_key, open_store
 
 #: Threshold above which a file is copied in chunks (in MiB), and the chunk size.
 CHUNKED_THRESHOLD_MIB = 100
@@ -114,44 +115,23 @@ class DatasetCopier:
         return urllib.request.urlopen(url, timeout=self.timeout)
 
     def copy_one(self, fs, base: str, row: dict) -> dict:
-        import datetime as dt
-
-        import pyarrow.fs as pafs
-
-        from filinglake.sources.objects import check_key, discard_partial
-
         url, key = row["download_url"], row["dest_key"]
-        try:
-            check_key(key)
-        except ValueError as e:
-            return dict(success=False, attempts=0, size_bytes=None, error=str(e))
-        final = f"{base}/{key.lstrip('/')}"
-        local = isinstance(fs, pafs.LocalFileSystem)
-        stamp = dt.datetime.now(dt.timezone.utc).isoformat()
         last_error, attempt = None, 0
         for attempt in range(1, self.retries + 2):
             try:
+                check_key(key)
                 if attempt > 1 and self.refresh is not None:
                     url = self.refresh(row) or url
-                fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
-                target = f"{final}.part-{uuid.uuid4().hex}" if local else final
-                written = 0
-                meta = None if local else {"Content-Type": "application/octet-stream", "source-url": url.split("?", 1)[0], "transfer-date": stamp}
-                try:
-                    with self._open(url) as src, fs.open_output_stream(target, compression=None, metadata=meta) as out:
-                        while chunk := src.read(self.chunk_bytes):
-                            out.write(chunk)
-                            written += len(chunk)
-                        promised = getattr(src, "headers", None) and src.headers.get("Content-Length")
-                        if promised and int(promised) != written:
-                            raise OSError(f"the download stopped after {written} of {promised} bytes")
-                    if local:
-                        fs.move(target, final)
-                except Exception:
-                    if local:
-                        discard_partial(fs, target)
-                    raise
-                return dict(success=True, attempts=attempt, size_bytes=written, error=None)
+                about = {"source-url": url.split("?", 1)[0], "transfer-date": dt.datetime.now(dt.timezone.utc).isoformat()}
+                with self._open(url) as src, ObjectWriter(fs, base, key, "application/octet-stream", about) as out:
+                    while chunk := src.read(self.chunk_bytes):
+                        out.write(chunk)
+                    promised = getattr(src, "headers", None) and src.headers.get("Content-Length")
+                    if promised and int(promised) != out.size:
+                        raise OSError(f"the download stopped after {out.size} of {promised} bytes")
+                return dict(success=True, attempts=attempt, size_bytes=out.size, error=None)
+            except UnsafeKey as e:
+                return dict(success=False, attempts=0, size_bytes=None, error=str(e))
             except Exception as e:
                 last_error = f"{type(e).__name__}: {e}"
                 if attempt <= self.retries:
@@ -159,12 +139,9 @@ class DatasetCopier:
         return dict(success=False, attempts=attempt, size_bytes=None, error=last_error)
 
     def __call__(self, batches):
-        import datetime as dt
-
         import pyarrow as pa
 
         from filinglake.operators.transfer import ledger_arrow_schema
-        from filinglake.sources.objects import open_store
 
         schema = ledger_arrow_schema().append(pa.field("request_id", pa.int64()))
         fs, base = open_store(self.dest_uri)

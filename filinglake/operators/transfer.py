@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from filinglake.operators.ledger import LEDGER_SCHEMA
 from filinglake.session import ship_package
-from filinglake.sources.objects import BODY, FOUND, SOURCE_TYPE, SOURCE_URI, UnsafeKey, open_store, put_object
+from filinglake.sources.objects import BODY, FOUND, SOURCE_TYPE, SOURCE_URI, UnsafeKey, object_path, open_store, put_object
 
 #: Error text of a missing source object.
 NOT_FOUND = "404, message='Not Found'"
@@ -227,7 +227,7 @@ class _Reader:
         for batch in batches:
             out = []
             for row in batch.to_pylist():
-                path = f"{base}/{row['dest_key'].lstrip('/')}"
+                path = object_path(base, row["dest_key"])
                 digest, size = hashlib.md5(), 0
                 with fs.open_input_stream(path, compression=None) as f:
                     while chunk := f.read(1 << 20):

@@ -43,13 +43,15 @@ def mirror_requested_filings(spark: SparkSession, root: str, dest: str | None =
     )
     replies = read_table(spark, root, "filing_objects").select("object_key", "content_type", "body")
     stored = store_bodies(wanted.join(replies, "object_key"), dest or f"{out}/objects")
+    missing = F.when(F.col("md5").isNull(), F.concat(F.lit("HTTP 404: "), "source_url"))
     result = wanted.join(stored, "dest_key", "left").select(
-        "dest_key", "source_url", F.col("md5").isNotNull().alias("success"), "size_bytes", "md5", "content_type", F.when(F.col("md5").isNull(), F.concat(F.lit("HTTP 404: "), "source_url")).alias("error")
+        "dest_key", "source_url", F.col("md5").isNotNull().alias("success"), "size_bytes", "md5", "content_type",
+        F.coalesce("error", missing).alias("error"), F.coalesce("attempts", F.lit(1)).alias("attempts"),
     )
-    _ledger(result, out.rsplit("/", 1)[1]).write.parquet(f"{out}/ledger")
+    _ledger(result, out.rsplit("/", 1)[1], attempts=F.col("attempts")).write.parquet(f"{out}/ledger")
     ledger = spark.read.parquet(f"{out}/ledger")
     write_failure_report(ledger.where("NOT success"), f"{out}/failures")
-    return ledger.select(*result.columns)
+    return ledger.select(*(c for c in result.columns if c != "attempts"))
 
 
 MIRROR_REQUESTED_FILINGS_SQL = f"""
@@ -64,44 +66,48 @@ FROM k LEFT JOIN filing_objects o ON o.object_key = k.name
 
 
 def tried_links(links: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Per request the ``attempts`` made, the ``link_id`` that gave the whole file (else null) and the ``charge``.
+    """Per request the ``attempts`` made, the ``charge``, and the link that gave the whole file (else null): ``link_id`` and ``source_url``.
 
     Each try takes the request's next link. It counts only if the link's reply is successful, the
     host answered 200 and all announced bytes arrived. The charge covers the links of all tries made.
     """
     order = Window.partitionBy("request_id").orderBy("attempt", "fetched_at", "link_id")
     links = links.withColumn("try", F.row_number().over(order)).where(F.col("try") <= MOST_TRIES)
-    links = links.withColumn("reply", R.parse_reply("body")).select("request_id", "link_id", "try", R.reply_ok("reply").alias("linked"), R.total_charge("reply").alias("cost"))
+    links = links.withColumn("reply", R.parse_reply("body")).select(
+        "request_id", "link_id", "try", R.reply_ok("reply").alias("linked"), R.total_charge("reply").alias("cost"), strip_query(R.get("reply", "$.data.download_url", "string")).alias("address"),
+    )
     whole = F.col("content_length").isNull() | (F.col("content_length") == F.octet_length("body"))
     arrived = downloads.select("link_id", ((F.col("status") == 200) & whole).alias("arrived"))
     tries = links.join(arrived, "link_id", "left").withColumn("good", F.col("linked") & F.coalesce("arrived", F.lit(False)))
     first = tries.groupBy("request_id").agg(F.min(F.when(F.col("good"), F.col("try"))).alias("hit"), F.max("try").alias("most"))
     made = tries.join(first, "request_id").where(F.col("try") <= F.coalesce("hit", "most"))
     return made.groupBy("request_id").agg(
-        F.max("try").alias("attempts"), F.max(F.when(F.col("good"), F.col("link_id"))).alias("link_id"),
+        F.max("try").alias("attempts"), F.max(F.when(F.col("good"), F.struct("link_id", F.col("address").alias("source_url")))).alias("hit"),
         F.sum(F.when(F.col("linked"), F.col("cost")).otherwise(0)).cast("decimal(18,6)").alias("charge"),
-    )
+    ).select("request_id", "attempts", "charge", "hit.link_id", "hit.source_url")
 
 
 def _store_downloads(files: DataFrame, downloads: DataFrame, dest: str) -> DataFrame:
-    """Store what the link ``link_id`` of each file returned at its ``dest_key``."""
-    bodies = files.select("dest_key", "link_id").join(downloads.select("link_id", "content_type", "body"), "link_id")
-    return store_bodies(bodies.withColumn("source_url", F.concat(F.lit("link:"), F.col("link_id").cast("string"))), dest)
+    """Store what the link ``link_id`` of each file returned at its ``dest_key``, with the address of the link."""
+    bodies = files.select("dest_key", "link_id", "source_url").join(downloads.select("link_id", "content_type", "body"), "link_id")
+    return store_bodies(bodies, dest)
 
 
 def copy_large_objects(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Copy the bulk file of each link request, with a fresh link for each try.
 
     ``dataset_downloads`` holds what each link returned; :func:`tried_links` says which tries
-    count. Nothing is stored from the others.
+    count. Nothing is stored from the others. A file that can't be stored fails alone.
     """
     out = work_dir(spark, "large_objects")
     downloads = read_table(spark, root, "dataset_downloads")
     tried_links(read_table(spark, root, "dataset_links"), downloads).write.parquet(f"{out}/tries")
     result = spark.read.parquet(f"{out}/tries").withColumn("dest_key", F.concat(F.lit("datasets/"), F.col("request_id").cast("string")))
     stored = _store_downloads(result.where("link_id IS NOT NULL"), downloads, dest or f"{out}/objects")
-    return result.join(stored, "dest_key", "left").select(
-        "request_id", F.col("link_id").isNotNull().alias("success"), "attempts", "link_id", "content_type", "size_bytes", "md5", "charge"
+    result = result.join(stored.drop("attempts"), "dest_key", "left")
+    return result.select(
+        "request_id", F.col("md5").isNotNull().alias("success"), "attempts", F.when(F.col("md5").isNotNull(), F.col("link_id")).alias("link_id"),
+        "content_type", "size_bytes", "md5", "charge",
     )
 
 
@@ -118,7 +124,7 @@ def mirror_requested_datasets(spark: SparkSession, root: str, dest: str | None =
     named = D.current_links(decoded).select("request_id", "download_url", F.lit(True).alias("linked"))
     charges = decoded.groupBy("request_id").agg(F.sum("total_charge").alias("paid"))
     rows = D.resolve_catalog(read_table(spark, root, "dataset_requests"), read_table(spark, root, "dataset_catalog"))
-    for part in (named, charges, tried_links(links, downloads).drop("charge")):
+    for part in (named, charges, tried_links(links, downloads).drop("charge", "source_url")):
         rows = rows.join(part, "request_id", "left")
     key = F.when(F.col("known") & F.col("linked"), join_prefix(F.col("prefix"), dataset_file_name("download_url", "dataset")))
     error = (
@@ -134,10 +140,11 @@ def mirror_requested_datasets(spark: SparkSession, root: str, dest: str | None =
     )
     rows.write.parquet(f"{out}/requests")
     rows = spark.read.parquet(f"{out}/requests")
-    latest = rows.where("success").groupBy("dest_key").agg(F.max(F.struct("request_id", "link_id")).alias("last")).select("dest_key", "last.link_id")
-    stored = _store_downloads(latest, downloads, dest or f"{out}/objects")
+    latest = rows.where("success").groupBy("dest_key").agg(F.max(F.struct("request_id", "link_id", "source_url")).alias("last")).select("dest_key", "last.*")
+    stored = _store_downloads(latest, downloads, dest or f"{out}/objects").drop("attempts").withColumnRenamed("error", "unstored")
     own = {c: F.col(c) for c in ("dataset", "attempts", "charge")}
-    _ledger(rows.join(stored, "dest_key", "left"), out.rsplit("/", 1)[1], **own).write.parquet(f"{out}/ledger")
+    rows = rows.join(stored, "dest_key", "left").withColumns({"success": F.col("success") & F.col("unstored").isNull(), "error": F.coalesce("error", "unstored")})
+    _ledger(rows.drop("unstored"), out.rsplit("/", 1)[1], **own).write.parquet(f"{out}/ledger")
     ledger = spark.read.parquet(f"{out}/ledger")
     write_failure_report(failed_rows(ledger), f"{out}/failures")
     transfer_summary(ledger, by=("batch_id",)).write.parquet(f"{out}/batches")
@@ -174,15 +181,18 @@ def copies_to_repair(ledger: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def repair_mirror(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
-    """Recopy every mirrored filing whose last copy has the wrong size or is older than its source, and append the new copies to a ledger."""
+    """Recopy every mirrored filing whose last copy has the wrong size or is older than its source, and append the new copies to a ledger.
+
+    A copy that can't be written keeps its row, without size and digest; the next repair finds it again.
+    """
     out = work_dir(spark, "repaired")
     objects = read_table(spark, root, "filing_objects")
     copies_to_repair(read_table(spark, root, "transfer_attempts"), objects).write.parquet(f"{out}/wanted")
     wanted = spark.read.parquet(f"{out}/wanted")
     bodies = wanted.join(objects.select("object_key", "content_type", "body"), "object_key").withColumn("source_url", F.concat(F.lit(FILING_HOST), "object_key"))
     stored = store_bodies(bodies, dest or f"{out}/objects")
-    result = wanted.join(stored, "dest_key").withColumns({"source_url": F.concat(F.lit(FILING_HOST), "object_key"), "success": F.lit(True), "error": F.lit(None).cast("string")})
-    _ledger(result, out.rsplit("/", 1)[1]).write.mode("append").parquet(f"{out}/ledger")
+    result = wanted.join(stored, "dest_key").withColumns({"source_url": F.concat(F.lit(FILING_HOST), "object_key"), "success": F.col("error").isNull()})
+    _ledger(result, out.rsplit("/", 1)[1], attempts=F.col("attempts")).write.mode("append").parquet(f"{out}/ledger")
     return spark.read.parquet(f"{out}/ledger").select("dest_key", "reason", "size_bytes", "md5")
 
 

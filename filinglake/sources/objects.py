@@ -14,6 +14,8 @@ extension.
 
 from __future__ import annotations
 
+import contextlib
+import hashlib
 import os
 import uuid
 from urllib.parse import unquote
@@ -26,7 +28,7 @@ BODY, SOURCE_TYPE, SOURCE_URI, FOUND = "__body", "__source_type", "__source_uri"
 
 
 #: Objects are written in parts of so many bytes.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 
 #: Largest manifest (in rows, about 150 bytes each) broadcast to the object scan.
 BROADCAST_MANIFEST_ROWS = 500_000
@@ -138,32 +140,75 @@ def check_key(key: str) -> str:
     return key
 
 
-def put_object(fs, base: str, key: str, data: bytes, content_type: str, metadata: dict[str, str]) -> int:
-    """Write one object and return the bytes written. Local files are written under a
-    temporary name and renamed, so a reader never sees a partial object and a retried task
-    simply overwrites."""
-    import pyarrow.fs as pafs
+def object_path(base: str, key: str) -> str:
+    """Where an object with this key lies under ``base``.
 
-    check_key(key)
-    final = f"{base}/{key.lstrip('/')}"
-    parent = final.rsplit("/", 1)[0]
-    local = isinstance(fs, pafs.LocalFileSystem)
-    fs.create_dir(parent, recursive=True)
-    meta = {"Content-Type": content_type, **metadata}
-    target = f"{final}.tmp-{uuid.uuid4().hex}" if local else final
-    try:
-        with fs.open_output_stream(target, compression=None, metadata=None if local else meta) as out:
-            for start in range(0, len(data), PART_BYTES):
-                out.write(memoryview(data)[start : start + PART_BYTES])
-        if local:
-            fs.move(target, final)
-    except Exception:
-        if local:
-            discard_partial(fs, target)
-        raise
-    if local:
-        _set_local_metadata(final, meta)
-    return len(data)
+    Storage paths have no empty parts, so those of a key (it begins with ``/`` or holds ``//``)
+    become the folder ``%2F``: the keys ``/x`` and ``x`` are two objects.
+    """
+    return "/".join([base, *(part or "%2F" for part in check_key(key).split("/"))])
+
+
+class ObjectWriter:
+    """Writes one object part by part; it appears under its key only once it is whole.
+
+    In a ``with`` block it is finished at the end, or discarded if the block fails. A retried task
+    overwrites the object. ``size`` and ``md5`` describe the bytes written.
+    """
+
+    def __init__(self, fs, base: str, key: str, content_type: str, metadata: dict[str, str]):
+        import pyarrow.fs as pafs
+
+        self.fs, self.final = fs, object_path(base, key)
+        self.unfinished = f"{self.final}.tmp-{uuid.uuid4().hex}"
+        self.about = {"Content-Type": content_type, **metadata}
+        self.local = isinstance(fs, pafs.LocalFileSystem)
+        self.size, self._digest = 0, hashlib.md5()
+        fs.create_dir(self.final.rsplit("/", 1)[0], recursive=True)
+        self._out = fs.open_output_stream(self.unfinished, compression=None, metadata=None if self.local else self.about)
+
+    def write(self, data) -> None:
+        self._out.write(data)
+        self._digest.update(data)
+        self.size += len(data)
+
+    @property
+    def md5(self) -> str:
+        return self._digest.hexdigest()
+
+    def finish(self) -> None:
+        """Put the object under its key."""
+        try:
+            self._out.close()
+            if self.local:
+                _set_local_metadata(self.unfinished, self.about)
+            self.fs.move(self.unfinished, self.final)
+        except Exception:
+            self.discard()
+            raise
+
+    def discard(self) -> None:
+        """Remove what was written so far."""
+        with contextlib.suppress(Exception):
+            self._out.close()
+        discard_partial(self.fs, self.unfinished)
+
+    def __enter__(self) -> ObjectWriter:
+        return self
+
+    def __exit__(self, kind, error, trace) -> None:
+        if kind is None:
+            self.finish()
+        else:
+            self.discard()
+
+
+def put_object(fs, base: str, key: str, data: bytes, content_type: str, metadata: dict[str, str]) -> int:
+    """Write one object that is already in memory and return the bytes written."""
+    with ObjectWriter(fs, base, key, content_type, metadata) as out:
+        for start in range(0, len(data), PART_BYTES):
+            out.write(memoryview(data)[start : start + PART_BYTES])
+    return out.size
 
 
 def discard_partial(fs, path: str) -> None:

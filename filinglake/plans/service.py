@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from filinglake.functions import replies as R
 from filinglake.operators import state
-from filinglake.session import work_dir
+from filinglake.session import ship_package, work_dir
+from filinglake.sources.paged import register
+from filinglake.sources.recorded import RecordedLookupSource, record_replies, slice_filters
 from filinglake.sources.tables import read_table
 
 FIELDS = ["accessionNumber", "cik", "submissionType", "filingDate", "containsXBRL"]
@@ -15,13 +17,13 @@ KEY = ["accessionNumber", "cik"]
 
 
 def scan_slices(replies: DataFrame, wanted: Column) -> DataFrame:
-    """The records of the date slices for which ``wanted`` holds, with their place: ``filingDate_START``, ``slice_id``, ``page``, ``pos``.
+    """The records of the date slices whose filters meet ``wanted``, with their place: ``filingDate_START``, ``slice_id``, ``page``, ``pos``.
 
     Each slice is read from page 1 until a page has no more after it; later pages are ignored. The
     scan fails if a page that it needs is missing, malformed or unsuccessful, so no caller takes a
     partial answer for a whole one.
     """
-    pages = replies.where(wanted).select("slice_id", "page", "filingDate_START", R.parse_reply("body").alias("reply"))
+    pages = replies.join(slice_filters(replies).where(wanted).select("slice_id"), "slice_id", "left_semi").select("slice_id", "page", "filingDate_START", R.parse_reply("body").alias("reply"))
     status = pages.select("slice_id", "page", R.reply_ok("reply").alias("ok"), R.has_more("reply").alias("more"))
     last = status.groupBy("slice_id").agg(F.min(F.when(~F.col("more"), F.col("page"))).alias("last"))
     good = status.join(last, "slice_id").where("ok AND page BETWEEN 1 AND last").groupBy("slice_id").agg(F.countDistinct("page").alias("good"))
@@ -37,10 +39,18 @@ def scan_slices(replies: DataFrame, wanted: Column) -> DataFrame:
 
 
 def paged_lookup_scan(spark: SparkSession, root: str, types: str = "10-K,10-Q", xbrl: int = 1, start: str = "2009-01-01", end: str = "2026-12-31") -> DataFrame:
-    """The answer of the lookup service to one set of filters, from its recorded date slices."""
-    sent = (F.col("submissionType") == types) & (F.col("containsXBRL") == xbrl)
-    within = (F.col("filingDate_START") >= F.lit(start).cast("date")) & (F.col("filingDate_END") <= F.lit(end).cast("date"))
-    return scan_slices(read_table(spark, root, "lookup_replies"), sent & within).select(*FIELDS)
+    """The answer of the lookup service to one set of filters, read page by page from its recorded replies.
+
+    All filters go with the requests, each date slice is read by a task of its own, and no page
+    after the last one is fetched. A missing, malformed or failed page fails the scan.
+    """
+    folder = work_dir(spark, "lookup_replies")
+    record_replies(read_table(spark, root, "lookup_replies"), folder)
+    ship_package(spark)
+    register(spark, RecordedLookupSource)
+    lookup = spark.read.format(RecordedLookupSource.name()).option("endpoint", folder).load()
+    dates = F.col("filingDate").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    return lookup.where(F.col("submissionType").isin(types.split(",")) & (F.col("containsXBRL") == xbrl) & dates).select(*FIELDS)
 
 
 def index_changes(service: DataFrame, index: DataFrame, year: int) -> DataFrame:
@@ -80,8 +90,11 @@ def sync_filing_index(spark: SparkSession, root: str, year: int = 2025, path: st
 
 
 _RECORDS_SQL = """
-WITH r AS (
-  SELECT slice_id, page, filingDate_START, CAST(body AS JSON) AS j FROM lookup_replies WHERE {wanted}),
+WITH f AS (
+  SELECT slice_id, max(submissionType) AS submissionType, max(containsXBRL) AS containsXBRL, max(filingDate_START) AS filingDate_START, max(filingDate_END) AS filingDate_END
+  FROM lookup_replies GROUP BY slice_id),
+r AS (
+  SELECT slice_id, page, filingDate_START, CAST(body AS JSON) AS j FROM lookup_replies WHERE slice_id IN (SELECT slice_id FROM f WHERE {wanted})),
 e AS (
   SELECT slice_id, min(page) FILTER (WHERE coalesce(json_extract_string(j, '$.metadata.pagination.hasMore'), 'false') <> 'true') AS last FROM r GROUP BY slice_id),
 d AS (

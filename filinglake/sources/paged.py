@@ -30,6 +30,7 @@ from pyspark.sql.datasource import (
     GreaterThanOrEqual,
     In,
     InputPartition,
+    IsNotNull,
     LessThanOrEqual,
 )
 
@@ -56,11 +57,13 @@ class PagedLookupReader(DataSourceReader):
 
     def pushFilters(self, filters):
         self.params, self.date_range = {}, None
-        lows, highs = {}, {}
+        lows, highs, present = {}, {}, []
         for f in filters:
             col = f.attribute[0] if len(f.attribute) == 1 else None
             if col not in _COLUMNS:
                 yield f
+            elif isinstance(f, IsNotNull):
+                present.append(f)
             elif isinstance(f, EqualTo) and col not in self.params and _text(f.value) and "," not in _text(f.value):
                 self.params[col] = _text(f.value)
             elif isinstance(f, In) and col not in self.params and all(_text(v) and "," not in _text(v) for v in f.value):
@@ -81,6 +84,8 @@ class PagedLookupReader(DataSourceReader):
                 for f in (lows.get(col), highs.get(col)):
                     if f is not None:
                         yield f
+        # Spark adds these to each comparison; the endpoint has checked the columns it filtered by.
+        yield from (f for f in present if not {f.attribute[0], f"{f.attribute[0]}_START"} & set(self.params))
 
     def partitions(self):
         n = int(self.options.get("slices", "1"))
@@ -94,6 +99,10 @@ class PagedLookupReader(DataSourceReader):
         bounds = [lo + dt.timedelta(days=days * i // n) for i in range(n + 1)]
         return [DateSlice(i, bounds[i].isoformat(), (bounds[i + 1] - dt.timedelta(days=1)).isoformat()) for i in range(n)]
 
+    def address(self, partition: InputPartition) -> str:
+        """What the requests of a partition are sent to."""
+        return f"{self.options['endpoint'].rstrip('/')}/{self.options.get('table', 'filings-lookup')}"
+
     def fetch_page(self, url: str, params: dict) -> dict:
         """One reply as a dict; replace to read from somewhere other than HTTP."""
         query = urllib.parse.urlencode(params)
@@ -102,7 +111,7 @@ class PagedLookupReader(DataSourceReader):
             return json.loads(r.read().decode("utf-8"))
 
     def read(self, partition: DateSlice):
-        url = f"{self.options['endpoint'].rstrip('/')}/{self.options.get('table', 'filings-lookup')}"
+        url = self.address(partition)
         params = dict(self.params)
         if partition.lo is not None:
             params["filingDate_START"], params["filingDate_END"] = partition.lo, partition.hi

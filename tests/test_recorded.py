@@ -18,8 +18,41 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job, sql", JOBS, ids=lambda x: getattr(x, "__name__", ""))
-def test_job_matches_sql(spark, sf001, job, sql):
-    assert_same_rows(job(spark, sf001), sf001, sql)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_job_matches_sql(spark, request, folder, job, sql):
+    root = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, root), root, sql)
+
+
+# Made up for the tests below: recorded replies of a lookup endpoint.
+REPLY = '{{"success":{},"data":[{{"cik":{},"submissionType":null}}],"metadata":{{"pagination":{{"hasMore":{}}}}}}}'
+
+
+def recorded_scan(spark, tmp_path, rows) -> list[int]:
+    """What a scan for the types A and B with the flag 1 in 2025 finds."""
+    schema = "slice_id bigint, page bigint, submissionType string, containsXBRL int, filingDate_START string, filingDate_END string, body string"
+    replies = spark.createDataFrame(rows, schema)
+    replies = replies.withColumns({c: F.col(c).cast("date") for c in ("filingDate_START", "filingDate_END")})
+    replies.write.parquet(f"{tmp_path}/lookup_replies.parquet")
+    found = service.paged_lookup_scan(spark, str(tmp_path), "A,B", 1, "2025-01-01", "2025-12-31")
+    assert found.rdd.getNumPartitions() == len({r[0] for r in rows if r[2:4] == ("A,B", 1) and r[4] >= "2025"})
+    return sorted(r.cik for r in found.collect())
+
+
+def test_a_scan_sends_its_filters_and_stops_at_the_last_page(spark, tmp_path):
+    own, year = ("A,B", 1), ("2025-01-01", "2025-06-30")
+    rows = [(1, 1, *own, *year, REPLY.format("true", 11, "true")), (1, 2, None, 1, *year, REPLY.format("true", 12, "false")), (1, 3, *own, *year, "never read")]
+    rows += [(2, 1, *own, "2025-07-01", "2025-12-31", REPLY.format("true", 21, "false"))]
+    rows += [(n, 1, *sent, *dates, "never read") for n, sent, dates in [(3, ("A", 1), year), (4, ("A,B", 0), year), (5, ("A,B", None), year), (6, own, ("2024-12-31", "2025-06-30"))]]
+    assert recorded_scan(spark, tmp_path, rows) == [11, 12, 21]
+
+
+@pytest.mark.parametrize("second", [None, "{", REPLY.format("false", 1, "false")])
+def test_a_scan_fails_without_a_needed_page(spark, tmp_path, second):
+    about = ("A,B", 1, "2025-01-01", "2025-06-30")
+    rows = [(1, 1, *about, REPLY.format("true", 1, "true"))] + ([(1, 2, *about, second)] if second else [])
+    with pytest.raises(Exception, match="needed page|JSON|lookup request failed"):
+        recorded_scan(spark, tmp_path, rows)
 
 
 def test_a_second_sync_finds_nothing(spark, sf001, tmp_path):
@@ -33,7 +66,10 @@ def test_a_second_sync_finds_nothing(spark, sf001, tmp_path):
 def test_a_missing_page_fails_the_scan(spark, pages):
     body = '{{"success":true,"data":[],"metadata":{{"pagination":{{"hasMore":{}}}}}}}'
     rows = [(7, page, body.format(str(more).lower())) for page, more in pages]
-    replies = spark.createDataFrame(rows, "slice_id bigint, page bigint, body string").withColumn("filingDate_START", F.lit("2025-01-01").cast("date"))
+    day = F.lit("2025-01-01").cast("date")
+    replies = spark.createDataFrame(rows, "slice_id bigint, page bigint, body string").withColumns(
+        {"filingDate_START": day, "filingDate_END": day, "submissionType": F.lit("A"), "containsXBRL": F.lit(1)}
+    )
     with pytest.raises(Exception, match="needed page"):
         service.scan_slices(replies, F.lit(True)).collect()
 

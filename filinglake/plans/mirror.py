@@ -20,6 +20,7 @@ from filinglake.operators.ledger import failed_rows, transfer_summary, write_fai
 from filinglake.operators.lookup import day_range, select_for_transfer
 from filinglake.operators.manifest import build_manifest, object_provenance as attach_provenance
 from filinglake.operators.transfer import copy_objects as copy_rows_to, read_back
+from filinglake.plans.filings import read_catalog
 from filinglake.plans.lookups import SOURCE_BASE_URL
 from filinglake.session import work_dir
 from filinglake.sources.objects import BODY, FOUND, SOURCE_TYPE, TableObjectSource
@@ -59,8 +60,9 @@ def mirror_selection(
     return ledger
 
 
-def _filing_source(spark: SparkSession, root: str) -> TableObjectSource:
-    return TableObjectSource(read_table(spark, root, "filing_objects"))
+def _filing_source(spark: SparkSession, root: str, landed: str | None = None) -> TableObjectSource:
+    """The source store, with the catalog that :func:`filinglake.plans.filings.load_filings` wrote to ``landed``."""
+    return TableObjectSource(read_table(spark, root, "filing_objects"), catalog=read_catalog(spark, landed) if landed else None)
 
 
 def mirror_filings(spark: SparkSession, root: str, cik: int = 7000001, submission_type: str = "N-PORT", prefix: str = "mirror/", dest: str | None = None, **kwargs) -> DataFrame:
@@ -150,17 +152,13 @@ FROM filing_objects
 """
 
 
-def fetch_objects(spark: SparkSession, root: str, cik: int = 7000001) -> DataFrame:
+def fetch_objects(spark: SparkSession, root: str, cik: int = 7000001, landed: str | None = None) -> DataFrame:
     """Body size, content type and MD5 behind each filing URL of one filer; null when missing.
 
-    The source table is a key-addressed store, so reading an object is a join on its key."""
+    With the folder of landed filings these come from their catalog, and no body is read."""
     selection = read_table(spark, root, "filing_index").where(F.col("cik") == cik)
     manifest = build_manifest(selection, SOURCE_BASE_URL).select("object_key", "source_url")
-    digests = _filing_source(spark, root).digests()
-    fetched = manifest.join(digests.withColumn("__found", F.lit(True)), "object_key", "left")
-    return fetched.select(
-        "source_url", F.coalesce("__found", F.lit(False)).alias("found"), "size_bytes", "content_type", "md5",
-    )
+    return _filing_source(spark, root, landed).describe(manifest).select("source_url", "found", "size_bytes", "content_type", "md5")
 
 
 FETCH_OBJECTS_SQL = """
@@ -240,11 +238,12 @@ GROUP BY cik HAVING count(*) FILTER (WHERE o.object_key IS NULL) > 0
 """
 
 
-def mirror_size_estimate(spark: SparkSession, root: str, cik: int = 7000001) -> DataFrame:
-    """Before copying: objects and bytes a filer's mirror would transfer, per form type."""
+def mirror_size_estimate(spark: SparkSession, root: str, cik: int = 7000001, landed: str | None = None) -> DataFrame:
+    """Before copying: objects and bytes a filer's mirror would transfer, per form type.
+
+    With the folder of landed filings the sizes come from their catalog, and no body is read."""
     items = read_table(spark, root, "filing_index").where(F.col("cik") == cik).select("submissionType", "accessionNumber").distinct()
-    sizes = _filing_source(spark, root).sizes()
-    joined = items.withColumn("object_key", object_name("accessionNumber")).join(sizes, "object_key", "left")
+    joined = _filing_source(spark, root, landed).describe(items.withColumn("object_key", object_name("accessionNumber")))
     return joined.groupBy("submissionType").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.count("size_bytes").alias("n_found"),

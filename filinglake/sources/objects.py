@@ -23,6 +23,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filinglake.operators.ranges import near_keys
+
 #: Column names the copy workers read.
 BODY, SOURCE_TYPE, SOURCE_URI, FOUND = "__body", "__source_type", "__source_uri", "__found"
 
@@ -35,11 +37,15 @@ BROADCAST_MANIFEST_ROWS = 500_000
 
 
 class TableObjectSource:
-    """Objects held in a table of ``(key, body, content_type)`` rows, one row per key."""
+    """Objects held in a table of ``(key, body, content_type)`` rows, one row per key.
+
+    ``catalog`` may hold ``object_key``, ``size_bytes``, ``content_type`` and ``md5`` of the same objects,
+    noted when they landed; then no body is read to describe them.
+    """
 
     def __init__(self, objects: DataFrame, key_col: str = "object_key", body_col: str = "body", type_col: str = "content_type",
-                 broadcast_rows: int = BROADCAST_MANIFEST_ROWS):
-        self.objects = objects
+                 broadcast_rows: int = BROADCAST_MANIFEST_ROWS, catalog: DataFrame | None = None):
+        self.objects, self.catalog = objects, catalog
         self.key_col, self.body_col, self.type_col = key_col, body_col, type_col
         self.broadcast_rows = broadcast_rows
 
@@ -47,25 +53,28 @@ class TableObjectSource:
         """The manifest with each row's body, stored type and whether the object exists.
 
         The manifest is first checkpointed to the shared checkpoint folder, so it is computed
-        once, counted cheaply, and fixed before any copy starts. When the manifest has at most ``broadcast_rows`` rows (counted first), it is broadcast
-        to the object scan: bodies are read where they lie and only matching ones go on, with
-        no shuffle of bodies at all; missing keys come from a key-only anti join. Larger
-        manifests use a sort-merge join on the key. If the objects come from a table bucketed
+        once, counted cheaply, and fixed before any copy starts. When it has at most
+        ``broadcast_rows`` rows (counted first), it is broadcast to the object scan: of a table
+        sorted by key, only the ranges of its keys are read, and only matching bodies go on, with no
+        shuffle of bodies at all; missing keys come from a key-only anti join. Larger manifests use a
+        sort-merge join on the key. If the objects come from a table bucketed
         by key (see :func:`publish_object_store`), that join shuffles only the manifest.
         """
         from filinglake.session import checkpoint_root
 
         checkpoint_root(manifest.sparkSession)
         manifest = manifest.checkpoint(eager=True)
-        src = self.objects.select(
+        small = manifest.limit(self.broadcast_rows + 1).count() <= self.broadcast_rows
+        objects = near_keys(self.objects, self.key_col, manifest.select(key_col)) if small else self.objects
+        src = objects.select(
             F.col(self.key_col).alias("__source_key"),
             F.col(self.body_col).alias(BODY),
             F.col(self.type_col).alias(SOURCE_TYPE),
         )
-        if manifest.limit(self.broadcast_rows + 1).count() <= self.broadcast_rows:
+        if small:
             wanted = F.broadcast(manifest)
             found = src.join(wanted, src["__source_key"] == wanted[key_col], "inner").drop("__source_key").withColumn(FOUND, F.lit(True))
-            keys = self.objects.select(F.col(self.key_col).alias(key_col)).join(F.broadcast(manifest.select(key_col)), key_col, "left_semi")
+            keys = objects.select(F.col(self.key_col).alias(key_col)).join(F.broadcast(manifest.select(key_col)), key_col, "left_semi")
             missing = manifest.join(keys, key_col, "left_anti").select(
                 *manifest.columns, F.lit(None).cast("binary").alias(BODY), F.lit(None).cast("string").alias(SOURCE_TYPE), F.lit(False).alias(FOUND)
             )
@@ -73,18 +82,15 @@ class TableObjectSource:
         joined = manifest.join(src, manifest[key_col] == src["__source_key"], "left")
         return joined.withColumn(FOUND, F.col("__source_key").isNotNull()).drop("__source_key")
 
-    def digests(self) -> DataFrame:
-        """Key, body length, stored type and MD5 of every object, computed where it is read."""
-        return self.objects.select(
-            F.col(self.key_col).alias("object_key"),
-            F.octet_length(self.body_col).cast("bigint").alias("size_bytes"),
-            F.col(self.type_col).alias("content_type"),
-            F.md5(self.body_col).alias("md5"),
-        )
-
-    def sizes(self) -> DataFrame:
-        """Object key and body length of every object."""
-        return self.objects.select(F.col(self.key_col).alias("object_key"), F.octet_length(self.body_col).cast("bigint").alias("size_bytes"))
+    def describe(self, manifest: DataFrame, key_col: str = "object_key") -> DataFrame:
+        """The manifest with ``found``, ``size_bytes``, ``content_type`` and ``md5`` of each row's object, null when missing."""
+        if self.catalog is None:
+            found = self.attach(manifest, key_col).withColumns({
+                "found": F.col(FOUND), "size_bytes": F.octet_length(BODY).cast("bigint"), "content_type": F.col(SOURCE_TYPE), "md5": F.md5(BODY),
+            })
+            return found.drop(BODY, SOURCE_TYPE, FOUND)
+        known = self.catalog.select(F.col("object_key").alias(key_col), F.lit(True).alias("found"), "size_bytes", "content_type", "md5")
+        return manifest.join(known, key_col, "left").withColumn("found", F.coalesce("found", F.lit(False)))
 
 
 def publish_object_store(objects: DataFrame, table_name: str, path: str, buckets: int, key_col: str = "object_key") -> DataFrame:

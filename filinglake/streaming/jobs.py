@@ -11,6 +11,7 @@ from filinglake.operators import pages as P
 from filinglake.operators import state
 from filinglake.operators.ledger import LEDGER_SCHEMA
 from filinglake.operators.manifest import build_manifest
+from filinglake.operators.ranges import near_keys
 from filinglake.operators.transfer import Copier, copy_rows, session_conf
 from filinglake.plans.lookups import INDEX_COLUMNS, SOURCE_BASE_URL
 from filinglake.session import work_dir
@@ -169,32 +170,46 @@ def transfer_throughput_windows(spark: SparkSession, root: str, out: str | None
 
 # --- incremental mirror ------------------------------------------------------------------------
 
+def finished_earlier(done: DataFrame, prefix: str, path: str) -> DataFrame:
+    """The keys under ``prefix`` that the ledger ``done`` holds as copied, written sorted to ``path``, so that each batch reads only those near its own."""
+    keys = done.where(F.col("success") & F.col("dest_key").startswith(prefix)).select("dest_key").distinct()
+    keys.repartitionByRange("dest_key").sortWithinPartitions("dest_key").write.parquet(path)
+    return done.sparkSession.read.parquet(path)
+
+
 def mirror_stream(stream: DataFrame, source, done: DataFrame, dest_uri: str, ledger_path: str, checkpoint: str, prefix: str = "mirror/", retries: int = 3, **copier_args):
     """Mirror each newly indexed filing as its index rows arrive.
 
-    Each batch becomes a manifest (one row per accession), loses the keys already copied
-    successfully (``done``, plus this job's own ledger), is copied, and its ledger rows are
-    written to ``<ledger_path>/batch=<id>``; the filing dates of keys skipped as done go to
-    ``<ledger_path>_seen/batch=<id>``, so a key's earliest date counts rows that arrive late.
-    A replayed batch appends its rows again; results fold the rows of each key (any success,
-    its size, the earliest date), so a restart neither loses nor repeats items.
+    The stream's state holds each accession with its earliest filing date and the times of the first
+    and the latest batch that had it, so a batch knows which accessions are new without reading what
+    was copied before. New ones become a manifest, lose the keys that earlier runs copied (``done``, as it
+    is when the stream starts), and are copied; the ledger rows go to ``<ledger_path>/batch=<id>``. Dates
+    of accessions that come again go to ``<ledger_path>_seen/batch=<id>``, as late rows may have an earlier one.
+
+    A replayed batch copies and appends its rows again; results fold the rows of each key (any success,
+    its size, the earliest date), so a restart neither loses nor repeats items. A filing whose copy failed
+    after all tries is in the ledger and isn't tried again by the stream.
     """
+    _with_rocksdb(stream.sparkSession)
+    earlier = finished_earlier(done, prefix, work_dir(stream.sparkSession, "finished"))
+    known = stream.select("accessionNumber", "filingDate", F.current_timestamp().alias("now")).groupBy("accessionNumber").agg(
+        F.min("filingDate").alias("filingDate"), F.min("now").alias("first"), F.max("now").alias("latest")
+    )
+
     def mirror(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        manifest = build_manifest(batch, SOURCE_BASE_URL, prefix)
-        finished = done.where(F.col("success")).select("dest_key")
-        if state.exists(spark, ledger_path):
-            own = _read_ledger(spark, ledger_path).where(F.col("success") & (F.col("batch") != batch_id)).select("dest_key")
-            finished = finished.unionByName(own)
-        finished = finished.distinct()
-        todo = manifest.join(finished, "dest_key", "left_anti")
-        seen = manifest.join(finished, "dest_key", "left_semi").select("dest_key", "filingDate")
-        seen.write.mode("append").parquet(f"{ledger_path}_seen/batch={batch_id}")
+        path = f"{work_dir(spark, 'batches')}"
+        new = F.col("first") == F.col("latest")
+        batch.withColumn("new", new).write.partitionBy("new").parquet(path)
+        rows = spark.read.schema("accessionNumber bigint, filingDate date, new boolean").parquet(path)
+        build_manifest(rows.where("NOT new"), SOURCE_BASE_URL, prefix).select("dest_key", "filingDate").write.mode("append").parquet(f"{ledger_path}_seen/batch={batch_id}")
+        manifest = build_manifest(rows.where("new"), SOURCE_BASE_URL, prefix)
+        todo = manifest.join(near_keys(earlier, "dest_key", manifest.select("dest_key"), len(prefix) + 10), "dest_key", "left_anti")
         ledger = copy_rows(source.attach(todo), Copier(dest_uri, f"stream-{batch_id}", retries, **copier_args))
         with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "256"}):
             ledger.write.mode("append").parquet(f"{ledger_path}/batch={batch_id}")
 
-    return run(stream, checkpoint, mirror)
+    return run(known, checkpoint, mirror, output_mode="update")
 
 
 def _read_ledger(spark: SparkSession, path: str) -> DataFrame:

@@ -97,6 +97,25 @@ def test_incremental_mirror_keeps_earliest_date_of_late_rows(spark, odd, tmp_pat
         ("mirror/000000000000000001.sgml", dt.date(2020, 4, 1), True, 1)]
 
 
+def test_later_batches_need_no_ledger(spark, odd, tmp_path):
+    import datetime as dt
+
+    from filinglake.sources.objects import TableObjectSource
+    from filinglake.sources.tables import read_table
+
+    schema = read_table(spark, odd, "filing_index").schema
+    objects = TableObjectSource(read_table(spark, odd, "filing_objects"))
+    done = spark.createDataFrame([("mirror/000000000000000004.sgml", True)], "dest_key string, success boolean")
+    for name, accessions in (("first", [1, 2]), ("second", [2, 3, 4])):
+        day = dt.datetime(2020, 5, 2)
+        spark.createDataFrame([(a, 10, "10-K", day.date(), 0, day) for a in accessions], schema).coalesce(1).write.parquet(f"{tmp_path}/arrivals/{name}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{tmp_path}/arrivals")
+        jobs.mirror_stream(stream, objects, done, f"{tmp_path}/dest", f"{tmp_path}/ledger", f"{tmp_path}/cp")
+        copied = [r.dest_key[-6:] for r in jobs.mirror_results(spark, f"{tmp_path}/ledger").orderBy("dest_key").collect()]
+        assert copied == {"first": ["1.sgml", "2.sgml"], "second": ["3.sgml"]}[name]
+        (tmp_path / "ledger").rename(tmp_path / f"ledger-{name}")
+
+
 @pytest.mark.parametrize("job", [c[0] for c in CASES], ids=lambda job: job.__name__)
 def test_a_table_of_part_files_gives_the_same_rows(spark, sf0001, tmp_path, job):
     for name in ("filing_index", "api_pages", "transfer_attempts", "filing_objects"):

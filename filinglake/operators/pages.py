@@ -20,34 +20,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.functions import replies as R
+from filinglake.operators.state import latest_large
 from filinglake.operators.windows import running_sum
 
 #: Per-page fields added by :func:`decode_page_status`.
 STATUS_COLUMNS = ["ok", "has_more", "n_records", "charge", "balance", "error"]
 
 
-def latest_fetches(pages: DataFrame, with_count: bool = False) -> DataFrame:
-    """One row per ``(query_id, page)``: the body and time of its latest fetch, combined
-    map-side so each page's body crosses one shuffle at most once.
-
-    With ``with_count``, also ``fetch_count``, the number of distinct fetches (exact repeat
-    rows count once); repeats are dropped first, so no distinct aggregate has to carry the
-    bodies through a second shuffle."""
-    if with_count:
-        fetches = pages.dropDuplicates(["query_id", "page", "fetched_at"])
-        return fetches.groupBy("query_id", "page").agg(
-            F.max("fetched_at").alias("fetched_at"),
-            F.max_by("body", _fetch_order()).alias("body"),
-            F.count(F.lit(1)).alias("fetch_count"),
-        )
-    return pages.groupBy("query_id", "page").agg(
-        F.max("fetched_at").alias("fetched_at"), F.max_by("body", _fetch_order()).alias("body")
-    )
+def latest_fetches(pages: DataFrame) -> DataFrame:
+    """One row per ``(query_id, page)``: the body and time of its latest fetch, and ``fetch_count``, the
+    number of distinct fetches (exact repeat rows count once). No body is sorted to find it."""
+    count = F.count_distinct("fetched_at").alias("fetch_count")
+    return latest_large(pages.select("query_id", "page", "fetched_at", "body"), ["query_id", "page"], ["fetched_at"], count)
 
 
 def _fetch_order():
     """Which fetch of a page is the latest: the newest ``fetched_at``, ties broken by a hash
-    of the body, so :func:`latest_fetches` and :func:`latest_status` pick the same row."""
+    of the body, so that :func:`latest_fetches` and :func:`latest_status` pick the same row."""
     return F.struct(F.col("fetched_at"), F.xxhash64("body"))
 
 
@@ -68,15 +57,17 @@ def latest_status(pages: DataFrame) -> DataFrame:
     (:data:`STATUS_COLUMNS`) of its latest fetch, without the body.
 
     Each fetch is decoded where it is read and only its few status values are shuffled, so
-    jobs that need chains, usage or charges never move reply bodies across the network."""
+    jobs that need chains, usage or charges never move reply bodies across the network. If
+    ``pages`` has ``fetch``, the place of each row, that of the latest fetch is kept."""
     v = "__reply"
+    place = [c for c in pages.columns if c == "fetch"]
     decoded = pages.withColumn(v, R.parse_reply("body")).select(
-        "query_id", "page", "fetched_at", _fetch_order().alias("__order"), F.struct(*_status_fields(v)).alias("__status")
+        "query_id", "page", "fetched_at", _fetch_order().alias("__order"), F.struct(*_status_fields(v), *place).alias("__status")
     )
     latest = decoded.groupBy("query_id", "page").agg(
         F.max("fetched_at").alias("fetched_at"), F.max_by("__status", "__order").alias("__status")
     )
-    return latest.select("query_id", "page", "fetched_at", *[F.col(f"__status.{c}").alias(c) for c in STATUS_COLUMNS])
+    return latest.select("query_id", "page", "fetched_at", *[F.col(f"__status.{c}").alias(c) for c in STATUS_COLUMNS + place])
 
 
 def decode_page_status(pages: DataFrame) -> DataFrame:
@@ -160,18 +151,16 @@ def chain_records(kept: DataFrame, field_columns: bool = True, bodies: DataFrame
     the records themselves; records are then exploded in place.
 
     ``kept`` either carries the parsed reply (from :func:`decode_page_status`) or only the
-    status (from :func:`latest_status`); then ``bodies`` gives the latest body of each page
-    (:func:`latest_fetches`). That table is already partitioned on ``(query_id, page)``, so
-    joining the chain pages to it moves no body a second time.
+    status and the place ``fetch`` (from :func:`latest_status`); then the bodies are taken from
+    those places of ``bodies``. Only those of chain pages go on, and none is sorted.
     """
-    per_page = kept.where(F.col("ok")).select("query_id", "page", F.col("n_records").cast("bigint").alias("n_records"))
+    per_page = kept.where(F.col("ok")).select("query_id", "page", F.col("n_records").cast("bigint").alias("n_records"), *(["fetch"] if bodies is not None else []))
     offsets = running_sum(per_page, ["query_id"], ["page"], "n_records", "__upto")
-    starts = offsets.select("query_id", "page", (F.col("__upto") - F.col("n_records")).alias("__before"))
+    starts = offsets.withColumn("__before", F.col("__upto") - F.col("n_records")).drop("n_records", "__upto")
     if bodies is None:
-        replies = kept.where(F.col("ok")).select("query_id", "page", "__reply")
+        paged = kept.where(F.col("ok")).select("query_id", "page", "__reply").join(starts, ["query_id", "page"])
     else:
-        replies = bodies.select("query_id", "page", R.parse_reply("body").alias("__reply"))
-    paged = replies.join(starts, ["query_id", "page"])
+        paged = bodies.select("fetch", "body").join(starts.hint("shuffle_hash"), "fetch").withColumn("__reply", R.parse_reply("body"))
     exploded = paged.select("query_id", "page", "__before", F.posexplode(R.reply_records("__reply")).alias("pos", "rec"))
     out = [F.col("query_id"), (F.col("__before") + F.col("pos") + 1).alias("ordinal")]
     fields = R.lookup_record_fields("rec")

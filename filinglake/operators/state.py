@@ -16,9 +16,12 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filinglake.session import checkpoint_root
+
 #: Columns that name the key and the order of a merge table's rows.
 _KEYS, _ORDER = "__keys", "__order"
 
@@ -101,24 +104,49 @@ def latest_per_key(rows: DataFrame, key_cols: list[str], order_cols: list[str])
     return agg.select(*key_cols, *[F.col(f"__best.{c}").alias(c) for c in order_cols + others]).select(*rows.columns)
 
 
-def merge_latest(batch: DataFrame, path: str, key_cols: list[str], order_cols: list[str]) -> str:
+def placed(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with column ``name``, which tells each row apart: its file and its place in it.
+
+    Other than Parquet tables are written once first, so that each pass sees the same places."""
+    try:
+        return rows.withColumn(name, F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
+    except AnalysisException:
+        checkpoint_root(rows.sparkSession)
+        return rows.checkpoint().withColumn(name, F.struct(F.lit("").alias("file"), F.monotonically_increasing_id().alias("row")))
+
+
+def latest_large(rows: DataFrame, key_cols: list[str], order_cols: list[str], *counts) -> DataFrame:
+    """Like :func:`latest_per_key`, for rows with large values: the latest are found from their keys,
+    order and a hash alone, and only then taken from where they lie, so no large value is sorted.
+
+    ``counts`` are further aggregates of each key."""
+    others = [c for c in rows.columns if c not in key_cols and c not in order_cols]
+    rows = placed(rows, "__place")
+    narrow = rows.select(*key_cols, *order_cols, F.struct(*order_cols, F.xxhash64(*others).alias("hash"), "__place").alias("__best"))
+    latest = narrow.groupBy(*key_cols).agg(F.max("__best")["__place"].alias("__place"), *counts).drop(*key_cols)
+    return rows.join(latest.hint("shuffle_hash"), "__place").drop("__place")
+
+
+def merge_latest(batch: DataFrame, path: str, key_cols: list[str], order_cols: list[str], large: bool = False) -> str:
     """Upsert ``batch`` into the merge table at ``path`` so that each key holds its latest row;
-    returns the new folder. Only the batch itself is written, as a delta that names its keys."""
+    returns the new folder. Only the batch itself is written, as a delta that names its keys;
+    with ``large`` values it is written as it is, and readers find the latest rows."""
     target = _next_folder(batch.sparkSession, path, "m_")
     keys = F.lit(",".join(key_cols)), F.lit(",".join(order_cols))
-    latest_per_key(batch, key_cols, order_cols).withColumn(_KEYS, keys[0]).withColumn(_ORDER, keys[1]).write.parquet(target)
+    rows = batch if large else latest_per_key(batch, key_cols, order_cols)
+    rows.withColumn(_KEYS, keys[0]).withColumn(_ORDER, keys[1]).write.parquet(target)
     return target
 
 
-def read_merged(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def read_merged(spark: SparkSession, path: str, schema=None, large: bool = False) -> DataFrame | None:
     """The latest row of each key over the newest whole table and the deltas since (None, or an
-    empty frame of ``schema``, when nothing has been merged yet)."""
+    empty frame of ``schema``, when nothing has been merged yet). Say so if rows hold ``large`` values."""
     folders = _current_folders(spark, path)
     rows = spark.read.parquet(*folders) if folders else None
     named = rows.select(_KEYS, _ORDER).first() if rows is not None else None
     if named is None:
         return rows.drop(_KEYS, _ORDER) if rows is not None else spark.createDataFrame([], schema) if schema is not None else None
-    return latest_per_key(rows.drop(_KEYS, _ORDER), named[0].split(","), named[1].split(","))
+    return (latest_large if large else latest_per_key)(rows.drop(_KEYS, _ORDER), named[0].split(","), named[1].split(","))
 
 
 def compact(spark: SparkSession, path: str) -> str | None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filinglake.functions import replies as R
 from filinglake.functions.urls import redact_query_string
 from filinglake.operators import pages as P
+from filinglake.operators.state import placed
 from filinglake.session import checkpoint_root, work_dir
 from filinglake.sources.tables import read_table
 
@@ -39,7 +40,7 @@ def land_pages(pages: DataFrame, landing: str) -> None:
 def landed_pages(spark: SparkSession, landing: str) -> DataFrame:
     """One row per ``(query_id, page)`` of a landing table: the latest fetch, unchanged, with
     the number of fetches and whether the body is valid JSON."""
-    latest = P.latest_fetches(spark.read.parquet(landing), with_count=True)
+    latest = P.latest_fetches(spark.read.parquet(landing))
     return latest.select(
         "query_id", "page", "fetched_at", "body", "fetch_count",
         R.parse_reply("body").isNotNull().alias("valid_json"),
@@ -68,11 +69,12 @@ def decode_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def refetched_pages(spark: SparkSession, root: str) -> DataFrame:
     """Reply pages fetched more than once, and whether the copies' bodies disagree."""
-    groups = _pages(spark, root).groupBy("query_id", "page").agg(
+    fetches = _pages(spark, root).select("query_id", "page", "fetched_at", F.sha2("body", 256).alias("digest"))
+    groups = fetches.groupBy("query_id", "page").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.min("fetched_at").alias("first_at"),
         F.max("fetched_at").alias("last_at"),
-        (F.min("body") == F.max("body")).alias("same_body"),
+        (F.min("digest") == F.max("digest")).alias("same_body"),
     )
     return groups.where(F.col("fetches") >= 2)
 
@@ -102,8 +104,8 @@ def running_query_charges(spark: SparkSession, root: str) -> DataFrame:
 
 def concat_pages(spark: SparkSession, root: str) -> DataFrame:
     """The records of each query's chain appended in order, duplicates kept."""
-    bodies = P.latest_fetches(_pages(spark, root))
-    return P.chain_records(P.chain_pages(_status(spark, root)), field_columns=False, bodies=bodies)
+    pages = placed(_pages(spark, root), "fetch")
+    return P.chain_records(P.chain_pages(_fixed_status(pages)), field_columns=False, bodies=pages)
 
 
 def _logged_status(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -146,11 +148,11 @@ def query_results(spark: SparkSession, root: str, out: str | None = None) -> Dat
     out = out or work_dir(spark, "query_results")
     log = read_table(spark, root, "query_log")
     land_pages(_pages(spark, root).join(log.select("query_id"), "query_id", "left_semi"), f"{out}/landing")
-    landed = spark.read.parquet(f"{out}/landing")
+    landed = placed(spark.read.parquet(f"{out}/landing"), "fetch")
     status = _fixed_status(landed)
     summary = P.chain_summary(status)
     kept = P.chain_pages(status, summary)
-    records = P.chain_records(kept.where(F.col("query_state") == "complete"), bodies=P.latest_fetches(landed))
+    records = P.chain_records(kept.where(F.col("query_state") == "complete"), bodies=landed)
     records.write.parquet(f"{out}/results")
     report = log.select("query_id").join(summary, "query_id", "left").select(
         "query_id", F.coalesce("query_state", F.lit("unfinished")).alias("status"),

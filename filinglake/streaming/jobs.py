@@ -81,14 +81,10 @@ def stream_index_ingest(spark: SparkSession, root: str, out: str | None = None,
 
 # --- reply pages ----------------------------------------------------------------------------
 
-def land_page_stream(stream: DataFrame, landed: str, checkpoint: str, on_batch=None):
-    """Keep the latest fetch of each (query, page) in the table at ``landed``; ``on_batch(batch, batch_id)`` runs after
-    each merge."""
+def land_page_stream(stream: DataFrame, landed: str, checkpoint: str):
+    """Keep the latest fetch of each (query, page) in the table at ``landed``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("query_id", "page", "fetched_at", "body")
-        state.merge_latest(rows, landed, ["query_id", "page"], ["fetched_at"])
-        if on_batch is not None:
-            on_batch(rows, batch_id)
+        state.merge_latest(batch.select("query_id", "page", "fetched_at", "body"), landed, ["query_id", "page"], ["fetched_at"], large=True)
 
     return run(stream, checkpoint, merge)
 
@@ -98,24 +94,25 @@ def stream_page_decode(spark: SparkSession, root: str, out: str | None = None, s
     earlier ones. Returns the records of the landed pages."""
     out = _dirs(spark, "stream_page_decode", out)
     land_page_stream(table_stream(spark, root, "api_pages", source, max_files), f"{out}/pages", f"{out}/checkpoint")
-    landed = state.read_merged(spark, f"{out}/pages", PAGE_SCHEMA)
+    landed = state.read_merged(spark, f"{out}/pages", PAGE_SCHEMA, large=True)
     return P.page_records(landed).drop("fetched_at")
 
 
 def stream_query_usage(spark: SparkSession, root: str, out: str | None = None, source: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Keep each query's records, pages and charges current as reply pages stream in: after
-    each batch, usage is recomputed for the queries the batch touched and merged by query."""
+    """Keep each query's records, pages and charges current as reply pages stream in: the status
+    of each page is decoded once and merged by page; then usage is recomputed for the queries the batch
+    touched and merged by query. No body is kept or read again."""
     out = _dirs(spark, "stream_query_usage", out)
-    landed_path, usage_path = f"{out}/pages", f"{out}/usage"
+    status_path, usage_path = f"{out}/status", f"{out}/usage"
 
-    def refresh(rows: DataFrame, batch_id: int) -> None:
-        spark_ = rows.sparkSession
-        touched = rows.select("query_id").distinct()
-        pages = state.read_merged(spark_, landed_path, PAGE_SCHEMA).join(touched, "query_id", "left_semi")
-        usage = P.query_usage(P.latest_status(pages)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        new = batch.sparkSession.read.parquet(state.merge_latest(P.latest_status(batch), status_path, ["query_id", "page"], ["fetched_at"]))
+        touched = new.select("query_id").distinct()
+        status = state.read_merged(batch.sparkSession, status_path).join(touched, "query_id", "left_semi")
+        usage = P.query_usage(status).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         state.merge_latest(usage, usage_path, ["query_id"], ["batch_id"])
 
-    land_page_stream(table_stream(spark, root, "api_pages", source, max_files), landed_path, f"{out}/checkpoint", refresh)
+    run(table_stream(spark, root, "api_pages", source, max_files), f"{out}/checkpoint", refresh)
     usage_schema = "query_id bigint, pages bigint, rows bigint, total_charge decimal(18,6), last_balance decimal(18,6), batch_id bigint"
     return state.read_merged(spark, usage_path, usage_schema).select("query_id", "pages", "rows", "total_charge")
 

@@ -7,7 +7,11 @@ import datetime as dt
 import pytest
 
 from filinglake.operators import pages as P
+from filinglake.operators import state
+from filinglake.operators.state import placed
+from filinglake.operators.transfer import session_conf
 from filinglake.plans import pages
+from filinglake.streaming import jobs
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -91,15 +95,16 @@ def test_status_without_bodies_matches_decoded_latest_fetch(spark):
     cols = ["query_id", "page", "fetched_at", *P.STATUS_COLUMNS]
     decoded = P.decode_page_status(P.latest_fetches(df))
     assert sorted(P.latest_status(df).select(cols).collect()) == sorted(decoded.select(cols).collect())
-    via_bodies = P.chain_records(P.chain_pages(P.latest_status(df)), bodies=P.latest_fetches(df))
+    pages = placed(df, "fetch")
+    via_bodies = P.chain_records(P.chain_pages(P.latest_status(pages)), bodies=pages)
     via_replies = P.chain_records(P.chain_pages(decoded))
     assert sorted(via_bodies.collect()) == sorted(via_replies.collect())
     per_query = dict(via_bodies.groupBy("query_id").count().collect())
     assert per_query[1] in (3, 5) and per_query[2] == 1 and per_query[3] == 1
 
 
-def _shuffled_types(df):
-    """Column types entering each shuffle of the executed (final adaptive) plan."""
+def _inputs(df, kind):
+    """The columns (name and type) entering each node of one kind in the executed (final adaptive) plan."""
     df.collect()
     found = []
 
@@ -109,9 +114,9 @@ def _shuffled_types(df):
             return walk(node.executedPlan())
         if name.endswith("QueryStageExec"):
             return walk(node.plan())
-        if name == "ShuffleExchangeExec":
-            attrs = node.child().output()
-            found.append([attrs.apply(i).dataType().simpleString() for i in range(attrs.size())])
+        if name == kind:
+            attrs = [node.child().output().apply(i) for i in range(node.child().output().size())]
+            found.append([(a.name(), a.dataType().simpleString()) for a in attrs])
         kids = node.children()
         for i in range(kids.size()):
             walk(kids.apply(i))
@@ -122,7 +127,14 @@ def _shuffled_types(df):
 
 def test_status_jobs_shuffle_no_bodies(spark, sf001):
     # Bodies are the only top-level strings these jobs could shuffle.
-    usage = _shuffled_types(pages.query_usage(spark, sf001))
-    assert usage and not any("string" in t for t in usage)
-    records = _shuffled_types(pages.concat_pages(spark, sf001))
-    assert sum("string" in t for t in records) == 1
+    usage = _inputs(pages.query_usage(spark, sf001), "ShuffleExchangeExec")
+    assert usage and not any(kind == "string" for columns in usage for _, kind in columns)
+
+
+def test_no_job_sorts_bodies(spark, sf001, tmp_path):
+    jobs.land_page_stream(jobs.table_stream(spark, sf001, "api_pages"), f"{tmp_path}/pages", f"{tmp_path}/cp")
+    landed = state.read_merged(spark, f"{tmp_path}/pages", large=True)
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+        for df in (pages.concat_pages(spark, sf001), pages.land_api_pages(spark, sf001), pages.refetched_pages(spark, sf001), landed):
+            sorted_ = _inputs(df, "SortExec")
+            assert sorted_ and not any(name == "body" for columns in sorted_ for name, _ in columns)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-import urllib.request
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from filinglake.functions import replies as R
 from filinglake.functions.urls import dataset_file_name, join_prefix, leaves_folder
 from filinglake.sources.objects import ObjectWriter, UnsafeKey, check_key, open_store
+from filinglake.sources.web import open_address
 
 #: Threshold above which a file is copied in chunks (in MiB), and the chunk size.
 CHUNKED_THRESHOLD_MIB = 100
@@ -102,41 +103,38 @@ def link_keys(decoded: DataFrame, requests: DataFrame) -> DataFrame:
 
 class DatasetCopier:
     """Copies one dataset file per row, streaming fixed-size chunks from its link to the
-    destination. ``open_link`` opens a readable stream for a URL (HTTP by default);
-    ``refresh`` gives a fresh link before a retry (the same link when None)."""
+    destination. ``open_link`` opens a readable stream for a URL (over the web by default);
+    ``refresh`` gives a fresh :class:`~filinglake.sources.web.Link` before a retry (the same link when
+    None), and its charge is added to the row's."""
 
-    def __init__(self, dest_uri: str, run_id: str, retries: int = 3, sleep=time.sleep, open_link=None, refresh=None, chunk_bytes: int = CHUNK_BYTES, timeout: float = 7200.0):
+    def __init__(self, dest_uri: str, run_id: str, retries: int = 3, sleep=time.sleep, open_link=None, refresh=None, chunk_bytes: int = CHUNK_BYTES):
         self.dest_uri, self.run_id, self.retries, self.sleep = dest_uri, run_id, retries, sleep
-        self.open_link, self.refresh, self.chunk_bytes, self.timeout = open_link, refresh, chunk_bytes, timeout
-
-    def _open(self, url: str):
-        if self.open_link is not None:
-            return self.open_link(url)
-        return urllib.request.urlopen(url, timeout=self.timeout)
+        self.open_link, self.refresh, self.chunk_bytes = open_link or open_address, refresh, chunk_bytes
 
     def copy_one(self, fs, base: str, row: dict) -> dict:
-        url, key = row["download_url"], row["dest_key"]
+        url, key, charge = row["download_url"], row["dest_key"], row.get("charge") or Decimal(0)
         last_error, attempt = None, 0
         for attempt in range(1, self.retries + 2):
             try:
                 check_key(key)
                 if attempt > 1 and self.refresh is not None:
-                    url = self.refresh(row) or url
+                    url, more = self.refresh(row)
+                    charge += more
                 about = {"source-url": url.split("?", 1)[0], "transfer-date": dt.datetime.now(dt.timezone.utc).isoformat()}
-                with self._open(url) as src, ObjectWriter(fs, base, key, "application/octet-stream", about) as out:
+                with self.open_link(url) as src, ObjectWriter(fs, base, key, "application/octet-stream", about) as out:
                     while chunk := src.read(self.chunk_bytes):
                         out.write(chunk)
                     promised = getattr(src, "headers", None) and src.headers.get("Content-Length")
                     if promised and int(promised) != out.size:
                         raise OSError(f"the download stopped after {out.size} of {promised} bytes")
-                return dict(success=True, attempts=attempt, size_bytes=out.size, error=None)
+                return dict(success=True, attempts=attempt, size_bytes=out.size, error=None, charge=charge)
             except UnsafeKey as e:
-                return dict(success=False, attempts=0, size_bytes=None, error=str(e))
+                return dict(success=False, attempts=0, size_bytes=None, error=str(e), charge=charge)
             except Exception as e:
                 last_error = f"{type(e).__name__}: {e}"
                 if attempt <= self.retries:
                     self.sleep(2 ** (attempt - 1))
-        return dict(success=False, attempts=attempt, size_bytes=None, error=last_error)
+        return dict(success=False, attempts=attempt, size_bytes=None, error=last_error, charge=charge)
 
     def __call__(self, batches):
         import pyarrow as pa
@@ -151,7 +149,7 @@ class DatasetCopier:
                 result = self.copy_one(fs, base, row)
                 out.append(dict(
                     run_id=self.run_id, filingDate=None, dataset=row["dataset"], source_url=row["download_url"].split("?", 1)[0],
-                    dest_key=row["dest_key"], content_type="application/octet-stream", charge=row["charge"],
+                    dest_key=row["dest_key"], content_type="application/octet-stream",
                     transferred_at=dt.datetime.now(dt.timezone.utc), request_id=row["request_id"], **result,
                 ))
             yield pa.RecordBatch.from_pylist(out, schema=schema)

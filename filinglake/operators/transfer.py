@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from filinglake.operators.ledger import LEDGER_SCHEMA
 from filinglake.session import ship_package
 from filinglake.sources.objects import BODY, FOUND, SOURCE_TYPE, SOURCE_URI, UnsafeKey, object_path, open_store, put_object
+from filinglake.sources.web import WebObjectSource
 
 #: Error text of a missing source object.
 NOT_FOUND = "404, message='Not Found'"
@@ -72,12 +73,14 @@ class Copier:
     def _read_uri(self, uri: str):
         import pyarrow.fs as pafs
 
+        if uri.startswith(("http://", "https://")):
+            return WebObjectSource().read(uri)
         fs, path = self._source(uri)
         try:
             with fs.open_input_stream(path, compression=None) as f:
                 return f.read(), None
-        except FileNotFoundError as e:
-            raise MissingObject(str(e)) from e
+        except FileNotFoundError:
+            raise
         except OSError as e:
             info = fs.get_file_info(path)
             if info.type == pafs.FileType.NotFound:
@@ -94,7 +97,10 @@ class Copier:
             try:
                 if SOURCE_URI in row:
                     reader = self.read or self._read_uri
-                    data, uri_type = reader(row[SOURCE_URI])
+                    try:
+                        data, uri_type = reader(row[SOURCE_URI])
+                    except FileNotFoundError as e:
+                        raise MissingObject(str(e)) from e
                     content_type = uri_type or content_type
                 else:
                     if not row.get(FOUND):

@@ -14,7 +14,7 @@ from filinglake.functions.dates import utc_date
 from filinglake.operators import datasets as D
 from filinglake.operators.ledger import failed_rows, transfer_summary, write_failure_report
 from filinglake.operators.transfer import session_conf
-from filinglake.session import ship_package, work_dir
+from filinglake.session import ship_package
 from filinglake.sources.tables import read_table
 
 
@@ -173,10 +173,13 @@ def mirror_dataset_requests(
     retries: int = 3,
     parallelism: int | None = None,
     open_link=None,
-    refresh=None,
+    links_from=None,
     sleep=time.sleep,
 ) -> DataFrame:
-    """Copy the requested datasets of every batch to ``dest_uri``, one result per request.
+    """Copy the requested datasets of every batch from the bulk host to ``dest_uri``, one result per request.
+
+    The first try takes the freshest link in ``links``; before each further one, ``links_from`` (a
+    :class:`filinglake.sources.web.LinkClient`) gets a new link, whose charge is added.
 
     Unknown names fail without any lookup; known ones take the file name of their freshest
     successful link; keys that would leave the destination are refused. Copies stream in
@@ -202,8 +205,8 @@ def mirror_dataset_requests(
     )
     copyable = F.col("known") & F.col("download_url").isNotNull() & ~F.coalesce(F.col("unsafe"), F.lit(False))
     ship_package(spark)
-    copier = D.DatasetCopier(dest_uri, run_id, retries, sleep=sleep, open_link=open_link, refresh=refresh)
-    to_copy = rows.where(copyable).select("request_id", "dataset", "download_url", "dest_key", "charge")
+    copier = D.DatasetCopier(dest_uri, run_id, retries, sleep=sleep, open_link=open_link, refresh=links_from)
+    to_copy = rows.where(copyable).select("request_id", "dataset", "title", "download_url", "dest_key", "charge")
     to_copy = to_copy.repartition(parallelism or spark.sparkContext.defaultParallelism)
     copied = to_copy.mapInArrow(copier, D.DATASET_LEDGER_SCHEMA)
     refused = rows.where(~copyable).select(
@@ -227,58 +230,6 @@ def mirror_dataset_requests(
     return result.select(*DATASET_RESULT_COLUMNS)
 
 
-def mirror_datasets(spark: SparkSession, root: str, dest: str | None = None, **kwargs) -> DataFrame:
-    """Copy the requested bulk datasets of every batch to a destination, one result per
-    request, failing unknown names without any lookup (links are fetched over HTTP unless
-    ``open_link`` says otherwise)."""
-    out = work_dir(spark, "mirror_datasets")
-    return mirror_dataset_requests(
-        read_table(spark, root, "dataset_requests"), read_table(spark, root, "dataset_catalog"),
-        read_table(spark, root, "dataset_links"), dest or f"{out}/dest", out, **kwargs,
-    )
-
-
-def snapshot_dataset(spark: SparkSession, root: str, dataset: str, dest: str, filename: str | None = None, fmt: str | None = None, out: str | None = None, **copier_args):
-    """Land one catalog dataset in lake storage and report its charge.
-
-    The dataset must be in the catalog (an unknown name raises before any work). Its freshest
-    successful recorded link is copied, streamed in chunks, to ``<dest>/<filename>``, where
-    the file name defaults to the one carried by the link. Returns ``(result, data)``: a
-    one-row result (dataset, dest_key, success, size_bytes, charge, error) and, when ``fmt``
-    is given, the landed file read with ``spark.read.format(fmt)`` (else None).
-    """
-    catalog = read_table(spark, root, "dataset_catalog")
-    if catalog.where(F.col("dataset") == dataset).isEmpty():
-        raise ValueError(f"Unknown dataset: {dataset}")
-    out = out or work_dir(spark, "snapshot_dataset")
-    requests = read_table(spark, root, "dataset_requests").where(F.col("dataset") == dataset)
-    links = read_table(spark, root, "dataset_links").join(requests.select("request_id"), "request_id", "left_semi")
-    decoded = D.decode_links(links)
-    keyed = D.link_keys(decoded, requests.select("request_id", "dataset", F.lit(None).cast("string").alias("prefix")))
-    best = keyed.agg(F.max_by(F.struct("request_id", "download_url", "file_name"), F.struct("fetched_at", "attempt", "link_id")).alias("b"))
-    charge = decoded.agg(F.coalesce(F.sum("total_charge"), F.lit(0)).cast("decimal(18,6)").alias("charge"))
-    chosen = best.select("b.*").where(F.col("request_id").isNotNull())
-    rows = chosen.select(
-        "request_id", F.lit(dataset).alias("dataset"), "download_url",
-        (F.lit(filename) if filename else F.col("file_name")).alias("dest_key"),
-        charge.select("charge").scalar().alias("charge"),
-    )
-    ship_package(spark)
-    run_id = uuid.uuid4().hex[:12]
-    copier = D.DatasetCopier(dest, run_id, **copier_args)
-    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
-        rows.mapInArrow(copier, D.DATASET_LEDGER_SCHEMA).write.mode("append").parquet(f"{out}/ledger")
-    result = spark.read.parquet(f"{out}/ledger").where(F.col("run_id") == run_id).select(
-        "dataset", "dest_key", "success", "size_bytes", "charge", "error"
-    )
-    data = None
-    if fmt:
-        first = result.where("success").select("dest_key").first()
-        if first is not None:
-            data = spark.read.format(fmt).load(f"{dest.rstrip('/')}/{first.dest_key}")
-    return result, data
-
-
 def dataset_request_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Per requested dataset name (as typed, null its own group): requests, whether the name
     is in the catalog, requests with a successful link, link attempts and their charge."""

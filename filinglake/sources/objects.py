@@ -18,6 +18,7 @@ import contextlib
 import hashlib
 import os
 import uuid
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -118,13 +119,41 @@ class FileSystemObjectSource:
         return manifest.withColumn(SOURCE_URI, F.concat(F.lit(self.base_uri + "/"), F.col(key_col)))
 
 
-def open_store(uri: str):
+class Bucket(NamedTuple):
+    """An S3 bucket or a folder in it with its storage keys; jobs take it wherever they take a destination.
+
+    Without keys, those of the machine are used. The keys are never shown.
+    """
+
+    uri: str
+    access_key: str | None = None
+    secret_key: str | None = None
+    region: str | None = None
+    endpoint: str | None = None
+
+    def __repr__(self) -> str:
+        return f"Bucket({self.uri!r}, region={self.region!r})"
+
+    __str__ = __repr__
+
+    def open(self):
+        """``(filesystem, base path)``."""
+        import pyarrow.fs as pafs
+
+        given = {"access_key": self.access_key, "secret_key": self.secret_key, "region": self.region, "endpoint_override": self.endpoint}
+        return pafs.S3FileSystem(**{k: v for k, v in given.items() if v}), self.uri.split("://", 1)[-1].rstrip("/")
+
+
+def open_store(uri: str | Bucket):
     """``(filesystem, base path)`` for a folder or bucket URI; a plain path is local.
 
-    Spark's spellings ``s3a://`` and ``file:/`` are accepted too.
+    Spark's spellings ``s3a://`` and ``file:/`` are accepted too, and a :class:`Bucket` for storage keys.
     """
     import pyarrow.fs as pafs
 
+    if isinstance(uri, Bucket):
+        return uri.open()
+
     if uri.startswith(("s3a://", "s3n://")):
         uri = "s3" + uri[3:]
     elif uri.startswith("file:"):

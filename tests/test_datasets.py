@@ -6,6 +6,7 @@ import datetime as dt
 import io
 import os
 import tempfile
+from decimal import Decimal
 
 import pyarrow.fs as pafs
 import pytest
@@ -13,6 +14,7 @@ import pytest
 from filinglake.functions.urls import dataset_file_name, destination_key, join_prefix
 from filinglake.operators.datasets import DatasetCopier
 from filinglake.plans import datasets
+from filinglake.sources.web import Link
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -90,18 +92,6 @@ def test_mirror_datasets_outcomes(spark):
     assert len(got) == 5
 
 
-def test_snapshot_dataset_lands_and_reads(spark, odd, tmp_path):
-    src = os.path.join(odd, "filing_index.parquet")
-    dest = str(tmp_path / "lake")
-    result, data = datasets.snapshot_dataset(spark, odd, "filing_accessions", dest, filename="accessions.parquet", fmt="parquet",
-                                             open_link=lambda url: open(src, "rb"), sleep=lambda s: None)
-    r = result.first()
-    assert r.success and r.dest_key == "accessions.parquet" and r.size_bytes == os.path.getsize(src)
-    assert data.count() == spark.read.parquet(src).count()
-    with pytest.raises(ValueError):
-        datasets.snapshot_dataset(spark, odd, "no_such_dataset", dest)
-
-
 def _python_file_name(url: str, dataset):
     """The file-name rule written directly with the standard library, as a brute-force check."""
     from urllib.parse import unquote, unquote_plus
@@ -162,9 +152,9 @@ class MadeUpReply(io.BytesIO):
 def test_a_cut_off_download_is_tried_again_with_a_fresh_link(tmp_path, arrived, success, attempts):
     opened, replies = [], iter(arrived)
     open_link = lambda url: opened.append(url) or MadeUpReply(b"x" * next(replies), 10)
-    copier = DatasetCopier(str(tmp_path), "run", retries=2, sleep=lambda s: None, open_link=open_link, refresh=lambda row: f"https://h/{len(opened)}")
+    copier = DatasetCopier(str(tmp_path), "run", retries=2, sleep=lambda s: None, open_link=open_link, refresh=lambda row: Link(f"https://h/{len(opened)}", Decimal("0.5")))
     result = copier.copy_one(pafs.LocalFileSystem(), str(tmp_path), {"download_url": "https://h/0", "dest_key": "a/b"})
-    assert (result["success"], result["attempts"]) == (success, attempts)
+    assert (result["success"], result["attempts"], result["charge"]) == (success, attempts, Decimal("0.5") * (attempts - 1))
     assert opened == [f"https://h/{n}" for n in range(attempts)]
     assert [p.name for p in (tmp_path / "a").iterdir()] == (["b"] if success else [])
 

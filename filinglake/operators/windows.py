@@ -1,4 +1,4 @@
-"""Running totals that stay balanced when one group holds a large share of the rows.
+"""Running totals, and latest earlier values, that stay balanced when one group holds a large share of the rows.
 
 A plain ``sum(...).over(Window.partitionBy(g).orderBy(k))`` sends each group to one task, so
 a group holding a third of the rows is summed by one task. Here the rows are first range
@@ -45,3 +45,22 @@ def running_sum(
         *[local[c] for c in df.columns],
         (F.col("__local") + F.coalesce(F.col("__offset"), zero)).alias(out_col),
     )
+
+
+def last_before(df: DataFrame, group_cols: list[str], order_cols: list[str], value_col: str, out_col: str) -> DataFrame:
+    """``df`` with ``out_col``: the latest ``value_col`` that isn't null among the earlier rows of the same group in ``order_cols`` order.
+
+    Groups are split over tasks in the same way as for :func:`running_sum`; the last value of each slice is
+    handed on to the later ones."""
+    pid, last = "__slice", "__last"
+    ranged = df.repartitionByRange(*group_cols, *order_cols).withColumn(pid, F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.checkpoint()
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("__local", F.last(value_col, ignorenulls=True).over(earlier(Window.partitionBy(pid, *group_cols).orderBy(*order_cols))))
+    place = F.when(F.col(value_col).isNotNull(), F.struct(*order_cols))
+    ends = ranged.groupBy(*group_cols, pid).agg(F.max_by(value_col, place).alias(last))
+    handed = ends.withColumn(last, F.last(last, ignorenulls=True).over(earlier(Window.partitionBy(*group_cols).orderBy(pid))))
+    handed = handed.select(*[F.col(c).alias(f"__o_{c}") for c in [*group_cols, pid]], last)
+    cond = [F.col(c).eqNullSafe(F.col(f"__o_{c}")) for c in [*group_cols, pid]]
+    return local.join(handed, cond).select(*df.columns, F.coalesce("__local", last).alias(out_col))

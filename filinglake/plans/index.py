@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filinglake.functions.dates import utc_date
 from filinglake.operators import state
 from filinglake.operators.filters import table_query
+from filinglake.operators.windows import last_before
 from filinglake.plans.lookups import INDEX_COLUMNS
 from filinglake.session import work_dir
 from filinglake.sources.tables import read_table
@@ -228,3 +229,36 @@ SELECT form_key, count(*) AS n_spellings, CAST(sum(n) AS BIGINT) AS n_rows, list
        arg_min(submissionType, (-n, submissionType)) AS canonical
 FROM k GROUP BY form_key
 """
+
+
+def link_amendments(spark: SparkSession, root: str) -> DataFrame:
+    """Each amendment with its filer's latest original of the same form, and its number among the amendments of that original.
+
+    An amendment's type ends in ``/A``; an original has the type before that and was filed on the same
+    day or earlier. Without one, ``original`` and ``version`` are null. Filings of one day go by accession.
+    """
+    rows = _index(spark, root).select("accessionNumber", "cik", "submissionType", "filingDate")
+    amended = rows.where(F.col("submissionType").endswith("/A")).dropDuplicates(INDEX_KEY)
+    amended = amended.withColumn("form", F.expr("left(submissionType, length(submissionType) - 2)")).drop("submissionType")
+    filed = rows.withColumnRenamed("submissionType", "form").join(amended.select("cik", "form").distinct(), ["cik", "form"], "left_semi")
+    both = amended.withColumn("amends", F.lit(True)).unionByName(filed.withColumn("amends", F.lit(False)))
+    both = both.withColumn("filed", F.when(~F.col("amends"), F.struct("accessionNumber", "filingDate")))
+    linked = last_before(both, ["cik", "form"], ["filingDate", "amends", "accessionNumber"], "filed", "original").where("amends")
+    version = F.row_number().over(Window.partitionBy("cik", "original").orderBy("filingDate", "accessionNumber")).cast("bigint")
+    return linked.select(
+        "accessionNumber", "cik", "form", "filingDate", F.col("original.accessionNumber").alias("original"), F.col("original.filingDate").alias("original_date"),
+        F.when(F.col("original").isNotNull(), version).alias("version"),
+    )
+
+
+LINK_AMENDMENTS_SQL = """
+WITH a AS (
+  SELECT DISTINCT accessionNumber, cik, submissionType[:-3] AS form, filingDate FROM filing_index WHERE submissionType LIKE '%/A'),
+l AS (
+  SELECT a.accessionNumber, a.cik, a.form, a.filingDate, max((o.filingDate, o.accessionNumber)) AS best
+  FROM a LEFT JOIN filing_index o ON o.cik = a.cik AND o.submissionType = a.form AND o.filingDate <= a.filingDate GROUP BY ALL),
+m AS (SELECT *, CASE WHEN best[1] IS NOT NULL THEN best[2] END AS original, best[1] AS original_date FROM l)
+SELECT accessionNumber, cik, form, filingDate, original, original_date,
+       CASE WHEN original IS NOT NULL THEN row_number() OVER (PARTITION BY cik, original ORDER BY filingDate, accessionNumber) END AS version
+FROM m
+"""

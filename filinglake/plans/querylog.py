@@ -3,13 +3,16 @@ against the local filing index."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglake.functions import params as Q
 from filinglake.functions import replies as R
 from filinglake.functions.dates import day_spine, lenient_date
 from filinglake.functions.urls import redact_query_string, strip_query
+from filinglake.operators import pages as P
+from filinglake.operators.windows import last_before
+from filinglake.session import checkpoint_root
 from filinglake.sources.tables import read_table
 
 #: Table name that logged lookups of the filing index carry.
@@ -240,3 +243,26 @@ SELECT DISTINCT query_id, day FROM (
   FROM v WHERE {_date('lo_v')} <= {_date('hi_v')})
 WHERE day IS NOT NULL
 """
+
+
+def asked_filters(params) -> Column:
+    """What a query string asks for, spelled in one way: filters by name, the values of each sorted and without repeats."""
+    lists = F.transform(Q.filter_pairs(params), lambda p: F.struct(p["name"].alias("name"), F.array_sort(F.array_distinct(F.split(p["value"], ",", -1))).alias("values")))
+    return F.to_json(F.array_sort(lists))
+
+
+def reuse_lookup_results(spark: SparkSession, root: str) -> DataFrame:
+    """Logged lookups that repeat an earlier complete one: whose result could have been reused, and what the repeat was charged.
+
+    Two lookups ask the same if table and filters are equal, whatever the order of filters and listed
+    values. The latest earlier complete one is named; the charge covers all fetched pages, refetches too.
+    """
+    pages = read_table(spark, root, "api_pages")
+    checkpoint_root(spark)
+    complete = P.chain_summary(P.latest_status(pages).checkpoint()).where("query_state = 'complete'").select("query_id", F.lit(True).alias("complete"))
+    reply = pages.select("query_id", R.parse_reply("body").alias("reply")).where(R.reply_ok("reply"))
+    charges = reply.groupBy("query_id").agg(F.sum(R.total_charge("reply")).alias("charge"))
+    log = _log(spark, root).select("query_id", "issued_at", "table_name", asked_filters("params").alias("asked")).join(complete, "query_id", "left")
+    log = log.withColumn("result", F.when(F.col("complete"), F.struct(F.col("query_id").alias("reused_id"), F.col("issued_at").alias("reused_at"))))
+    repeats = last_before(log, ["table_name", "asked"], ["issued_at", "query_id"], "result", "earlier").where("earlier IS NOT NULL")
+    return repeats.join(charges, "query_id", "left").select("query_id", "earlier.*", F.coalesce("charge", F.lit(0)).cast("decimal(18,6)").alias("charge"))

@@ -86,3 +86,18 @@ def test_ranges_lose_no_key(spark):
         keys = table.where(F.col("id") % step == 3 % step).select("k")
         assert keys.join(near_keys(table, "k", keys, width), "k", "left_anti").isEmpty()
     assert near_keys(table, "k", table.limit(0).select("k")).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_archives_hold_the_bodies_end_to_end(spark, request, tmp_path, folder):
+    root = request.getfixturevalue(folder)
+    index = filings.archive_filings(spark, root, f"{tmp_path}/a")
+    assert_same_rows(index, root, filings.ARCHIVE_FILINGS_SQL)
+    bodies = {r.object_key: bytes(r.body) for r in read_table(spark, root, "filing_objects").collect()}
+    packed: dict[str, bytes] = {}
+    for r in sorted(index.collect()):
+        packed[r.archive] = packed.get(r.archive, b"") + bodies[r.object_key]
+        with open(tmp_path / "a" / r.archive, "rb") as f:
+            f.seek(r.start)
+            assert f.read(r.size_bytes) == bodies[r.object_key]
+    assert {str(p.relative_to(tmp_path / "a")): p.read_bytes() for p in (tmp_path / "a" / "archive").rglob("*") if p.is_file()} == packed

@@ -19,6 +19,7 @@ CASES = [
     (index.validate_filing_index, index.VALIDATE_FILING_INDEX_SQL),
     (index.shared_accessions, index.SHARED_ACCESSIONS_SQL),
     (index.late_index_rows, index.LATE_INDEX_ROWS_SQL),
+    (index.link_amendments, index.LINK_AMENDMENTS_SQL),
 ]
 
 

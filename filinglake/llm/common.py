@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -111,7 +113,17 @@ def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
             last = max(row + 1, int(np.searchsorted(ends, ends[row] + BLOCK_BYTES, "right")) - 1)
             yield batch.slice(row, last - row), data[ends[row] : ends[last]], ends[row : last + 1] - ends[row]
             row = last
-    pa.default_memory_pool().release_unused()  # workers live on between stages
+    free_memory()
+
+
+def free_memory() -> None:
+    """Give unused memory back to the system. Tasks end with this, as their Python workers live on between stages."""
+    for which, powers in _powers.items():
+        if len(powers) > BLOCK_BYTES + 1:
+            _powers[which] = np.ones(1, np.uint64)
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(AttributeError, OSError):  # other C libraries do so by themselves
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -146,8 +158,34 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACE
     """64-bit hashes of all words of a block in one pass, A-Z lower-cased.
 
     ``breaks`` says which bytes separate words. ``prefixes`` asks for hashes of the first so many
-    bytes of each word as well (of the whole word, if it is shorter).
+    bytes of each word as well (of the whole word, if it is shorter). A long text is hashed in
+    pieces that end between words, so only what is returned grows with it.
     """
+    if len(data) <= 2 * BLOCK_BYTES:
+        return _hash_piece(data, offsets, breaks, prefixes)
+    parts, at = [], 0
+    while at < len(data):
+        stop = after_word(data, at + BLOCK_BYTES, breaks)
+        inside = offsets[(offsets >= at) & (offsets <= stop)] - at
+        words = _hash_piece(data[at:stop], inside, breaks, prefixes)
+        parts.append(words._replace(starts=words.starts + at, ends=words.ends + at))
+        at = stop
+    starts = np.concatenate([p.starts for p in parts])
+    heads = tuple(np.concatenate(p) for p in zip(*(p.prefixes for p in parts)))
+    return Words(np.concatenate([p.hashes for p in parts]), np.searchsorted(starts, offsets), heads, starts, np.concatenate([p.ends for p in parts]))
+
+
+def after_word(data: np.ndarray, at: int, breaks: np.ndarray) -> int:
+    """The first place from ``at`` on that lies in no word."""
+    while at < len(data):
+        found = np.flatnonzero(breaks[data[at : at + 4096]])
+        if len(found):
+            return at + int(found[0])
+        at += 4096
+    return len(data)
+
+
+def _hash_piece(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray, prefixes: tuple[int, ...]) -> Words:
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), tuple(np.zeros(0, np.uint64) for _ in prefixes), none, none)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from filinglake.llm.common import BLOCK_BYTES, LOWER, text_blocks
+from filinglake.llm.common import BLOCK_BYTES, LOWER, after_word, text_blocks
 from filinglake.session import ship_package
 
 #: Phrases that mention a license, by label.
@@ -57,6 +57,7 @@ NOTICES = {
 
 #: Bytes of words once A-Z are lower-cased: digits, a-z and all of other scripts.
 _SOLID = np.isin(np.arange(256), [*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)])
+_BREAKS = ~_SOLID[LOWER]
 _MARKUP = re.compile(r"([\[{])([^\]}]*)[\]}]|[^\s\[\]{}]+")
 
 
@@ -112,16 +113,6 @@ for _template in TEMPLATES:
 _FIRST = re.compile(rb"(?<![0-9a-z\x80-\xff])(?:" + b"|".join(sorted(_BY_FIRST, key=len, reverse=True)) + rb")(?![0-9a-z\x80-\xff])")
 
 
-def _after_word(text: np.ndarray, at: int) -> int:
-    """The first place from ``at`` on that lies in no word."""
-    while at < len(text):
-        breaks = np.flatnonzero(~_SOLID[LOWER[text[at : at + 4096]]])
-        if len(breaks):
-            return at + int(breaks[0])
-        at += 4096
-    return len(text)
-
-
 def find_licenses(text: np.ndarray, piece: int = BLOCK_BYTES) -> tuple[int, list[tuple[int, int, Template]]]:
     """The number of words of a text (its UTF-8 bytes) and each match: first word, word after it, template.
 
@@ -131,7 +122,7 @@ def find_licenses(text: np.ndarray, piece: int = BLOCK_BYTES) -> tuple[int, list
     """
     count, at, found, open_ = 0, 0, [], []
     while at < len(text):
-        stop = _after_word(text, at + piece)
+        stop = after_word(text, at + piece, _BREAKS)
         low = LOWER[text[at:stop]]
         edges = np.flatnonzero(np.diff(np.concatenate([[False], _SOLID[low], [False]]).view(np.int8)))
         starts, ends = edges[::2], edges[1::2]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filinglake.llm.common import saved
+from filinglake.llm.common import free_memory, saved
 from filinglake.session import ship_package
 
 LENGTH = 4096
@@ -27,7 +27,6 @@ CACHE_WORDS = 150_000
 
 #: A run of these after a word is a token of its own; an apostrophe may start a contraction.
 _SIGNS = "".join(set(string.punctuation) - {"'"})
-_encoders: dict[str, WordEncoder] = {}
 
 
 class WordEncoder(dict):
@@ -48,12 +47,6 @@ class WordEncoder(dict):
         #: How the model writes the bytes of Latin letters.
         self.letters = {c: byte_level.pre_tokenize_str(chr(c))[0][0] for c in range(0x80, 0x250) if not chr(c).isspace()}
 
-    @classmethod
-    def of(cls, spec: str) -> WordEncoder:
-        if spec not in _encoders:
-            _encoders[spec] = cls(spec)
-        return _encoders[spec]
-
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(_SIGNS)
         if stem.isalpha() and (stem.isascii() or max(stem) < "ɐ" and "İ" not in stem and unicodedata.is_normalized("NFC", stem)):
@@ -82,7 +75,7 @@ class WordEncoder(dict):
 
 def _pieces(spec: str, length: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder.of(spec), np.array([end_id], "<u4").tobytes()
+        encoder, end = WordEncoder(spec), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text"))):
@@ -93,6 +86,8 @@ def _pieces(spec: str, length: int, end_id: int):
                     rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total))
             names = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 5, names)
+        del encoder
+        free_memory()
 
     return run
 

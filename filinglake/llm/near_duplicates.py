@@ -9,7 +9,6 @@ band of registers are compared: first by the likelihood of their registers, then
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +90,13 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for node, shingles in zip(batch.column("set_id"), batch.column("shingles")):
+            values = np.frombuffer(shingles.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.repeat(node, len(values)), pa.array(values)], ["node", "shingle"])
+
+
 def may_reach(left: np.ndarray, right: np.ndarray, left_size: np.ndarray, right_size: np.ndarray, similarity: float) -> np.ndarray:
     """Whether the registers leave room for a Jaccard similarity of at least ``similarity``.
 
@@ -190,59 +196,99 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
         "nodes",
     )
     places = nodes.select(F.col("set_id").alias("node"), F.explode("bands").alias("bucket"))
-    shared = places.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("low"), *(_any_hub(n).alias(f"any_{n}") for n in range(2)))
-    shared = saved(places.join(shared.where("members > 1"), "bucket"), "buckets")
-    links, labels = None, None
-    # Members of large groups are linked through a few hubs; pairs are formed of the rest only.
-    for pairing in (_to_first, partial(_to_hub, "any_0"), partial(_to_hub, "any_1"), partial(_across, nodes, percent)):
-        pairs = pairing(shared, labels)
-        found = _link(texts, nodes, saved(pairs, "pairs"), percent)
-        links = found if links is None else links.union(found)
-        labels = connected_components(links)
+    crowds = places.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("low"))
+    shared = saved(places.join(crowds.where("members > 1"), "bucket"), "buckets")
+    met = shared.groupBy("node").agg(F.sum("members").alias("met"))
+    # Members of large groups are linked through a few hubs; pairs are formed of the rest only. The
+    # member that meets the most others is a good hub, as the original of edited copies is.
+    links = _link(texts, nodes, _to_first(shared), percent)
+    shared = saved(_with_hub(shared.join(met, "node"), F.col("met")), "met")
+    links = links.union(_link(texts, nodes, _to_hub(shared, connected_components(links)), percent))
+    members = saved(_undecided(shared, connected_components(links)).drop("component").join(nodes.select(F.col("set_id").alias("node"), "size"), "node"), "undecided")
+    rare = _rare_shingles(texts, nodes, members.select("node").distinct())
+    members, close = _in_reach(members, rare, percent)
+    shared = saved(_with_hub(members, -F.col("rare") / F.col("size"), F.col("met")), "reach")
+    links = links.union(_link(texts, nodes, _to_hub(shared, connected_components(links)).union(close), percent))
+    links = links.union(_link(texts, nodes, _across(shared, connected_components(links)), percent))
+    labels = connected_components(links)
     grouped = sketches.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     return saved(grouped.select("doc_id", *key, "n_shingles", "component"), "grouped")
 
 
-def _any_hub(salt: int) -> Column:
-    """A member of each bucket by chance, so that a document meets another one in each of its buckets."""
-    return F.min(F.struct(F.xxhash64("node", "bucket", F.lit(salt)), "node"))["node"]
-
-
-def _to_first(shared: DataFrame, labels: DataFrame | None) -> DataFrame:
+def _to_first(shared: DataFrame) -> DataFrame:
     """Each member with the smallest node of all its buckets."""
     return shared.groupBy(F.col("node").alias("a")).agg(F.min("low").alias("b")).where("a != b")
 
 
-def _to_hub(hub: str, shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each member with a hub of each of its buckets, unless both are in one component already."""
+def _with_hub(shared: DataFrame, *order: Column) -> DataFrame:
+    """``shared`` with ``hub``, the member of each bucket that comes last in ``order``."""
+    hubs = shared.groupBy("bucket").agg(F.max(F.struct(*(c.alias(f"by_{n}") for n, c in enumerate(order)), "node"))["node"].alias("hub"))
+    return shared.drop("hub").join(hubs, "bucket")
+
+
+def _to_hub(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each member with the hub of each of its buckets, unless both are in one component already."""
     named = lambda side: labels.toDF(side, f"{side}_component")
-    pairs = shared.select(F.col("node").alias("a"), F.col(hub).alias("b")).where("a != b").distinct()
+    pairs = shared.select(F.col("node").alias("a"), F.col("hub").alias("b")).where("a != b").distinct()
     pairs = pairs.join(named("a"), "a", "left").join(named("b"), "b", "left")
     return pairs.where("coalesce(a_component, a) != coalesce(b_component, b)").select("a", "b")
 
 
-def _across(nodes: DataFrame, percent: int, shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """All pairs that share a bucket and are in different components still."""
-    members = shared.select("bucket", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def _undecided(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components still, with their ``component``."""
+    members = shared.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = members.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
-    members = members.join(mixed.select("bucket"), "bucket")
-    keyed = saved(members.join(nodes.select(F.col("set_id").alias("node"), "size"), "node"), "undecided")
-    a, b = (keyed.select("bucket", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "component", "size"))) for side in "ab")
-    pairs = a.join(b, "bucket").where(
-        f"a_node < b_node AND a_component != b_component AND least(a_size, b_size) * 100 >= greatest(a_size, b_size) * {percent}"
-    )
+    return members.join(mixed.select("bucket"), "bucket")
+
+
+def _in_reach(members: DataFrame, rare: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Members of buckets that may have a partner there, and the pairs (a, b) that share rare shingles and may be similar.
+
+    Any other pair has only shingles in common that are not ``rare``. That bounds the size of a
+    partner (``reach``), so near copies that have changed too much drop out by themselves, before
+    any pair is formed. No link is lost.
+    """
+    held = rare.select(F.col("a").alias("node"), "common").union(rare.where("a != b").select("b", "common"))
+    members = members.join(held.groupBy("node").agg(F.sum("common").alias("rare")), "node", "left").fillna(0, ["rare"])
+    # Sets at the threshold share percent / (100 + percent) of their joint size.
+    reach = lambda common, size: f"({common}) * {100 + percent} div {percent} - {size}"
+    sets = members.select("node", "size", "rare").distinct()
+    close = rare.where("a != b").join(sets.toDF("a", "a_size", "a_rare"), "a").join(sets.toDF("b", "b_size", "b_rare"), "b")
+    close = close.where(f"b_size <= {reach('a_size - a_rare + common', 'a_size')} AND a_size <= {reach('b_size - b_rare + common', 'b_size')}")
+    members = members.withColumn("reach", F.expr(reach("size - rare", "size")))
+    least = members.groupBy("bucket").agg(F.min("size").alias("least"))
+    return members.join(least, "bucket").where("reach >= least").drop("least"), close.select("a", "b")
+
+
+def _across(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """All pairs that share a bucket, are in different components still and in reach of each other."""
+    members = saved(_undecided(shared, labels), "undecided")
+    a, b = (members.select("bucket", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "component", "size", "reach"))) for side in "ab")
+    pairs = a.join(b, "bucket").where("a_node < b_node AND a_component != b_component AND a_size <= b_reach AND b_size <= a_reach")
     return pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
 
 
+def _rare_shingles(texts: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """How many shingles only ``a`` and ``b`` have among the ``wanted`` nodes (``common``); those of one node alone have it as both."""
+    elements = _sets(texts, nodes, wanted.toDF("set_id")).mapInArrow(_elements, "node long, shingle long")
+    holders = elements.groupBy("shingle").agg(F.count("*").alias("nodes"), F.min("node").alias("a"), F.max("node").alias("b"))
+    return saved(holders.where("nodes <= 2").groupBy("a", "b").agg(F.count("*").alias("common")), "rare")
+
+
+def _sets(texts: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The full sets of the ``wanted`` nodes, built again from their texts: ``set_id`` and ``shingles``."""
+    wanted, ids = wanted.join(nodes.select("set_id", "doc_id"), "set_id"), F.col("doc_id")
+    sets = flag_hits(texts, key_bits(wanted, ids), ids).where("__hit").select("text").mapInArrow(_full_sets, "set_id long, shingles binary")
+    return saved(sets.join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
+
+
 def _link(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
+    pairs = saved(pairs, "pairs")
     side = lambda s: nodes.select(F.col("set_id").alias(s), F.col("size").alias(f"{s}_size"), F.col("registers").alias(f"{s}_registers"))
     likely = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_likely(percent / 100), "a long, b long")
     likely = saved(likely, "likely")
-    wanted = likely.select("a").union(likely.select("b")).distinct().toDF("set_id").join(nodes.select("set_id", "doc_id"), "set_id")
-    ids = F.col("doc_id")
-    sets = flag_hits(texts, key_bits(wanted, ids), ids).where("__hit").select("text").mapInArrow(_full_sets, "set_id long, shingles binary")
-    sets = saved(sets.join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
+    sets = _sets(texts, nodes, likely.select("a").union(likely.select("b")).distinct().toDF("set_id"))
     full = lambda s: sets.toDF(s, f"{s}_shingles")
     return saved(likely.join(full("a"), "a").join(full("b"), "b").mapInArrow(_confirmed(percent), "a long, b long"), "links")
 

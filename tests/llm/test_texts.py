@@ -77,10 +77,29 @@ def test_near_duplicates_match_all_pairs(docs):
 
 
 def test_one_common_band_is_enough_in_a_large_bucket(spark):
-    nodes = spark.range(150).selectExpr("id AS set_id", "100L AS size", "array(7L, 1000 + id) AS bands")
-    shared = nodes.selectExpr("7L AS bucket", "set_id AS node", "150L AS members")
+    shared = spark.range(150).selectExpr("7L AS bucket", "id AS node", "100L AS size", "133L AS reach")
     labels = spark.createDataFrame([(1, 0), (0, 0)], "node long, component long")
-    assert near_duplicates._across(nodes, 75, shared, labels).count() == 150 * 149 // 2 - 1
+    assert near_duplicates._across(shared, labels).count() == 150 * 149 // 2 - 1
+
+
+def test_edited_copies_of_one_text_match_all_pairs(spark):
+    """Copies around the threshold, some of which resemble the original only, or one other copy."""
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(base)]
+    for n in range(120):
+        copy = list(base)
+        for k in range(rng.randint(1, 7)):
+            copy[rng.randrange(150)] = f"own{n}x{k}"
+        texts += [" ".join(copy), " ".join(copy[:-1])] if n % 10 == 0 else [" ".join(copy)]
+    sets, group = [shingles(t) for t in texts], list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            old, new = max(group[a], group[b]), min(group[a], group[b])
+            group = [new if g == old else g for g in group]
+    assert 20 < len(set(group)) < 120
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
 
 
 def test_components_of_a_long_chain(spark):

@@ -31,7 +31,8 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
 
     Texts are equal when they are identical after lower-casing A-Z; null counts as empty. Of equal
     texts, the row with the largest ``doc_id`` stays. A text is read in full only if another one
-    has its length and its prefix; the digest of the others is null, unless ``digest_all`` is set.
+    has its length and its prefix, and only such texts form groups. The digest of the others is null;
+    ``digest_all`` adds it for output.
 
     A null ``doc_id`` stays only if its whole group has none. Rows that repeat the ``doc_id`` that
     stays are kept too. Other columns are not read; an empty table gives an empty result.
@@ -45,10 +46,11 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
     rows = flag_hits(rows, same_size, size).withColumnRenamed("__hit", "same_size")
     heads = rows.where("same_size").select(size.alias("size"), F.xxhash64(prefix).alias("head"))
     rows = flag_hits(rows, _repeated(heads, "size", "head"), size, F.xxhash64(prefix))
-    full = F.lit(True) if digest_all else F.col("same_size") & F.col("__hit")
-    found = rows.select("doc_id", *key, text_digest(F.when(full, F.col("text"))).alias("text_sha256"))
+    alike = F.col("same_size") & F.col("__hit")
+    digest = text_digest(F.when(alike | F.lit(digest_all), F.col("text")))
+    found = rows.select("doc_id", *key, alike.alias("alike"), digest.alias("text_sha256"))
     found = saved(found, "digests")
-    groups = found.where("text_sha256 IS NOT NULL").groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = found.where("alike").groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     return found.join(groups.where("group_size > 1"), "text_sha256", "left").select(
         "doc_id",
         F.coalesce("keep_id", "doc_id").alias("keep_id"),

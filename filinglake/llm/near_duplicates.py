@@ -205,11 +205,14 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     shared = saved(_with_hub(shared.join(met, "node"), F.col("met")), "met")
     links = links.union(_link(texts, nodes, _to_hub(shared, connected_components(links)), percent))
     members = saved(_undecided(shared, connected_components(links)).drop("component").join(nodes.select(F.col("set_id").alias("node"), "size"), "node"), "undecided")
-    rare = _rare_shingles(texts, nodes, members.select("node").distinct())
+    sets = _sets(texts, nodes, members.select(F.col("node").alias("set_id")).distinct())
+    rare = _rare_shingles(sets)
     members, close = _in_reach(members, rare, percent)
     shared = saved(_with_hub(members, -F.col("rare") / F.col("size"), F.col("met")), "reach")
     links = links.union(_link(texts, nodes, _to_hub(shared, connected_components(links)).union(close), percent))
-    links = links.union(_link(texts, nodes, _across(shared, connected_components(links)), percent))
+    labels = connected_components(links)
+    shared, close = _by_rarest(saved(_undecided(shared, labels), "undecided"), sets, percent)
+    links = links.union(_link(texts, nodes, _across(shared, labels).union(close), percent))
     labels = connected_components(links)
     grouped = sketches.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     return saved(grouped.select("doc_id", *key, "n_shingles", "component"), "grouped")
@@ -260,6 +263,32 @@ def _in_reach(members: DataFrame, rare: DataFrame, percent: int) -> tuple[DataFr
     return members.join(least, "bucket").where("reach >= least").drop("least"), close.select("a", "b")
 
 
+def _by_rarest(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``members`` with a shorter reach, and the pairs (a, b) that are compared by shingles instead.
+
+    A member that meets many of other components is compared with all holders of those of its
+    shingles that few have, at most the square root of that many. Any other partner shares the rest
+    of its shingles at best, which bounds the partner's size (``reach``). No link is lost.
+    """
+    members = members.select("bucket", "node", "component", "size", "reach")
+    crowds = members.groupBy("bucket").agg(F.count("*").alias("members"))
+    own = members.groupBy("bucket", "component").agg(F.count("*").alias("own"))
+    facts = members.join(crowds, "bucket").join(own, ["bucket", "component"]).groupBy("node", "component", "size", "reach")
+    facts = saved(facts.agg(F.sum(F.col("members") - F.col("own")).alias("met")), "facts")
+    elements = sets.join(facts.select(F.col("node").alias("set_id")), "set_id", "left_semi").mapInArrow(_elements, "node long, shingle long")
+    elements = saved(elements, "elements")
+    few = elements.groupBy("shingle").agg(F.count("*").alias("holders")).join(elements, "shingle").join(facts, "node").where("holders * holders <= met")
+    few = few.groupBy("node", "size").agg(F.collect_list("shingle").alias("few"))
+    few = saved(few.withColumn("rest", F.expr(f"(size - size(few)) * {100 + percent} div {percent} - size")).where("rest < size"), "few")
+    pairs = few.select(F.col("node").alias("a"), F.explode("few").alias("shingle")).join(elements.withColumnRenamed("node", "b"), "shingle")
+    side = lambda s: facts.select(F.col("node").alias(s), *(F.col(c).alias(f"{s}_{c}") for c in ("component", "size", "reach")))
+    pairs = pairs.select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
+    pairs = pairs.where("a_component != b_component AND a_size <= b_reach AND b_size <= a_reach")
+    members = members.drop("component").join(few.select("node", "rest"), "node", "left").withColumn("reach", F.least("reach", "rest")).drop("rest")
+    least = members.groupBy("bucket").agg(F.min("size").alias("least"))
+    return members.join(least, "bucket").where("reach >= least").drop("least"), pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _across(shared: DataFrame, labels: DataFrame) -> DataFrame:
     """All pairs that share a bucket, are in different components still and in reach of each other."""
     members = saved(_undecided(shared, labels), "undecided")
@@ -268,9 +297,9 @@ def _across(shared: DataFrame, labels: DataFrame) -> DataFrame:
     return pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
 
 
-def _rare_shingles(texts: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
-    """How many shingles only ``a`` and ``b`` have among the ``wanted`` nodes (``common``); those of one node alone have it as both."""
-    elements = _sets(texts, nodes, wanted.toDF("set_id")).mapInArrow(_elements, "node long, shingle long")
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """How many shingles only ``a`` and ``b`` have among the ``sets`` (``common``); those of one node alone have it as both."""
+    elements = sets.mapInArrow(_elements, "node long, shingle long")
     holders = elements.groupBy("shingle").agg(F.count("*").alias("nodes"), F.min("node").alias("a"), F.max("node").alias("b"))
     return saved(holders.where("nodes <= 2").groupBy("a", "b").agg(F.count("*").alias("common")), "rare")
 

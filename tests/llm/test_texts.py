@@ -102,6 +102,28 @@ def test_edited_copies_of_one_text_match_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
 
 
+def test_far_edits_that_few_copies_share_form_few_pairs(spark, monkeypatch):
+    """Copies just below the threshold share their edits with some others, but aren't compared with the whole group."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(base)]
+    for n in range(400):
+        copy, (edits, word) = list(base), (5, "far") if n % 5 == 0 else (1, "near")
+        for spot in rng.sample(range(5, 145, 5), edits):
+            copy[spot] = f"{word}{rng.randrange(3)}"
+        texts.append(" ".join(copy))
+    sets, group = [shingles(t) for t in texts], list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            old, new = max(group[a], group[b]), min(group[a], group[b])
+            group = [new if g == old else g for g in group]
+    compared, link = [], near_duplicates._link
+    monkeypatch.setattr(near_duplicates, "_link", lambda texts, nodes, pairs, percent: compared.append(pairs.count()) or link(texts, nodes, pairs, percent))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
+    assert len(set(group)) > 20 and compared[-1] < 1000, (len(set(group)), compared)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.component for r in near_duplicates.connected_components(links).collect()} == {0}

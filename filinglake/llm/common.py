@@ -98,20 +98,22 @@ def row_columns(docs: DataFrame) -> list[str]:
     return ["__row"] if "__row" in docs.columns else []
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Rows of Arrow batches in blocks of bounded text size: the rows, their UTF-8 bytes, their offsets.
+def text_blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows of Arrow batches in blocks of about ``size`` bytes of text: the rows, their UTF-8 bytes, their offsets.
 
-    The texts are in the column ``text``; null counts as empty.
+    The texts are in the column ``text``; null counts as empty. Only the block at hand is ever copied.
     """
     for batch in batches:
-        text = pc.fill_null(batch.column(batch.schema.get_field_index("text")), "").cast(pa.large_string())
-        _, offsets, data = text.buffers()
-        ends = np.frombuffer(offsets, np.int64)[text.offset : text.offset + len(text) + 1]
-        data = np.frombuffer(data, np.uint8) if data and data.size else np.zeros(0, np.uint8)
+        text = batch.column(batch.schema.get_field_index("text"))
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(text), 0).to_numpy(), dtype=np.int64)])
         row = 0
         while row < len(text):
-            last = max(row + 1, int(np.searchsorted(ends, ends[row] + BLOCK_BYTES, "right")) - 1)
-            yield batch.slice(row, last - row), data[ends[row] : ends[last]], ends[row : last + 1] - ends[row]
+            last = max(row + 1, int(np.searchsorted(ends, ends[row] + size, "right")) - 1)
+            part = pc.fill_null(text.slice(row, last - row), "").cast(pa.large_string())
+            _, offsets, data = part.buffers()
+            bounds = np.frombuffer(offsets, np.int64)[part.offset : part.offset + len(part) + 1]
+            data = np.frombuffer(data, np.uint8) if data and data.size else np.zeros(0, np.uint8)
+            yield batch.slice(row, last - row), data[bounds[0] : bounds[-1]], bounds - bounds[0]
             row = last
     free_memory()
 
@@ -138,7 +140,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 def _power(which: str, n: int) -> np.ndarray:
     if len(_powers[which]) < n:
         base = _BASE if which == "up" else pow(_BASE, -1, 1 << 64)
-        steps = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
+        steps = np.full(max(n, min(2 * len(_powers[which]), BLOCK_BYTES + 1)), base, np.uint64)
         steps[0] = 1
         _powers[which] = np.cumprod(steps, dtype=np.uint64)
     return _powers[which][:n]

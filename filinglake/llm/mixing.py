@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filinglake.llm.common import WORD, saved
@@ -34,6 +35,16 @@ def targets(sizes: dict, weights: Sequence[float], most_repeats: int = MOST_REPE
     return fixed
 
 
+def target_table(spark: SparkSession, sizes: dict, wanted: dict) -> DataFrame:
+    """One row per source: ``source``, ``source_size`` and ``target``.
+
+    It comes from Arrow, as Spark reads Python rows by a second set of Python workers, which then
+    stay in each executor's memory beside those of the next steps.
+    """
+    columns = [pa.array(sizes, pa.string()), pa.array(sizes.values(), pa.int64()), pa.array([wanted[s] for s in sizes], pa.float64())]
+    return spark.createDataFrame(pa.table(columns, ["source", "source_size", "target"]), "source string, source_size long, target double")
+
+
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
@@ -51,8 +62,7 @@ def _queue(docs: DataFrame, weights: Sequence[float], most_repeats: int) -> tupl
     parts = saved(rows.groupBy("source", "slice").agg(F.sum("size").alias("part")), "slices")
     # One row per source: the mix is set up by source, so their number is that of a configuration.
     sizes = {r["source"]: r["size"] for r in parts.groupBy("source").agg(F.sum("part").alias("size")).collect()}
-    wanted = targets(sizes, weights, most_repeats)
-    table = spark.createDataFrame([(s, sizes[s], wanted[s]) for s in sizes], "source string, source_size long, target double")
+    table = target_table(spark, sizes, targets(sizes, weights, most_repeats))
     before = parts.withColumn("before", F.sum("part").over(Window.partitionBy("source").orderBy("slice")) - F.col("part"))
     same = lambda a, b, *keys: [a[k].eqNullSafe(b[k]) for k in keys]
     before = before.join(F.broadcast(table), same(before, table, "source")).select(before["source"], "slice", "before", "source_size", "target")

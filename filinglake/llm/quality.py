@@ -15,6 +15,8 @@ from filinglake.session import ship_package
 
 #: Documents that the scorer is trained on, at most.
 SAMPLE_ROWS = 10_000
+#: Bytes of text that are judged at once. Each takes up to a hundred bytes meanwhile, in every Python worker.
+BLOCK = 1 << 18
 #: Hashed features, as a power of two.
 FEATURE_BITS = 20
 #: A feature must occur in so many sampled documents, and so many standard deviations more often in
@@ -59,7 +61,7 @@ def shares(data: np.ndarray, offsets: np.ndarray, words) -> np.ndarray:
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, data, offsets in text_blocks(batches):
+    for rows, data, offsets in text_blocks(batches, BLOCK):
         words = hash_words(data, offsets, _BREAKS)
         votes = [*(shares(data, offsets, words) > [0.5, 0.1, 0.3]).T, _sums(np.isin(words.hashes, _INSULTS), words.bounds) > 0]
         yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *(pa.array(np.where(v, 1, -1).astype(np.int32)) for v in votes)], ["doc_id", *FORM[:3], TONE[0]])
@@ -102,7 +104,7 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, data, offsets in text_blocks(batches):
+    for rows, data, offsets in text_blocks(batches, BLOCK):
         text, slots = _features(data, offsets)
         found = np.unique(text << FEATURE_BITS | slots)
         parts = np.split((found & ((1 << FEATURE_BITS) - 1)).astype(np.int32), np.searchsorted(found >> FEATURE_BITS, np.arange(1, len(rows))))
@@ -168,7 +170,7 @@ def _scored(scorer: Scorer):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.zeros(1 << FEATURE_BITS)
         weights[scorer.slots] = scorer.weights
-        for rows, data, offsets in text_blocks(batches):
+        for rows, data, offsets in text_blocks(batches, BLOCK):
             text, slots = _features(data, offsets)
             matter = weights[slots] != 0
             found = np.unique(text[matter] << FEATURE_BITS | slots[matter])

@@ -6,6 +6,7 @@ import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from filinglake.llm import common
 from filinglake.llm.common import hash_words
@@ -31,3 +32,14 @@ def test_a_text_of_100_mb_takes_less_than_a_gigabyte():
     tracemalloc.stop()
     common.free_memory()
     assert max(map(len, common._powers.values())) <= common.BLOCK_BYTES + 1
+
+
+def test_blocks_copy_no_whole_batch():
+    texts = [None, "", "é", *["some text " * 1000] * 3000, None]
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(len(texts))), "text": pa.array(texts, pa.string())}).slice(1)
+    before, most, seen = pa.total_allocated_bytes(), 0, []
+    for rows, data, offsets in common.text_blocks([batch], 1 << 18):
+        most = max(most, pa.total_allocated_bytes() - before)
+        seen += [(i, data[a:b].tobytes().decode()) for i, a, b in zip(rows.column("doc_id").to_pylist(), offsets, offsets[1:])]
+    assert seen == [(i, t or "") for i, t in enumerate(texts)][1:]
+    assert most < 4 << 20

@@ -278,6 +278,13 @@ def test_targets_stop_at_three_times_the_source():
     assert mixing.targets({"a": 100, "b": 10, None: 90}, (1, 2, 3)) == {"a": 42.5, "b": 30.0, None: 127.5}
 
 
+def test_the_table_of_targets_needs_no_python_worker(spark):
+    table = mixing.target_table(spark, {"a": 3, None: 1}, {"a": 2.5, None: 1.5})
+    assert "ExistingRDD" not in table._jdf.queryExecution().toString()
+    assert table.collect() == [("a", 3, 2.5), (None, 1, 1.5)]
+    assert mixing.target_table(spark, {}, {}).collect() == []
+
+
 def test_labellers_are_weighed_by_agreement():
     rng = np.random.default_rng(2)
     bad = rng.random(20_000) < 0.2

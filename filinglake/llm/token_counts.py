@@ -22,6 +22,8 @@ _STRETCH = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _LEADING = re.compile(f"[{_SPACE}]*")
 #: Results are shared between pieces that begin with the same letters, so many at most.
 SHARED_LETTERS = 24
+#: The new words of about so many characters of text are counted together.
+LEARNED_TEXT = 1 << 23
 #: A run of these after a word is a piece of its own; an apostrophe may start a contraction.
 _SIGNS = "".join(set(string.punctuation) - {"'"})
 _counters: dict[str, PrefixCounter] = {}
@@ -64,6 +66,8 @@ class PrefixCounter(dict):
         self.special = re.compile("|".join(special) or "(?!)")
         self.apart: dict[tuple[int, int], bool] = {}
         self.begun: dict[str, tuple[list[int], list[int]]] = {"": ([0], [0])}
+        #: The piece that was counted last, with the last token and the count of each of its prefixes.
+        self.before, self.before_last, self.before_counts = "", [0], [0]
         self.loose = False
 
     @classmethod
@@ -90,20 +94,10 @@ class PrefixCounter(dict):
             else:
                 left_until, left = left, self.halves[left][1]
 
-    def _ends(self, letters: str) -> tuple[list[int], list[int]]:
-        """The last token and the count of each prefix of a piece, from the empty one on.
-
-        What was found for a short prefix serves all later pieces that begin with it.
-        """
-        known, at = self.begun, min(len(letters), SHARED_LETTERS)
-        while at and letters[:at] not in known:
-            at -= 1
-        last, counts = known[letters[:at]]
-        if at == len(letters):
-            return last, counts
-        last, counts = last[: at + 1], counts[: at + 1]
+    def _extend(self, letters: str, last: list[int], counts: list[int]) -> None:
+        """Add the last token and the count of each further prefix of ``letters``."""
         tails, apart = self.tails, self.apart
-        for end in range(at + 1, len(letters) + 1):
+        for end in range(len(last), len(letters) + 1):
             # A single letter is always a token, and some token that ends here always fits.
             start = end - 1
             while True:
@@ -122,6 +116,31 @@ class PrefixCounter(dict):
                 start -= 1
             last.append(name)
             counts.append(counts[start] + 1)
+
+    def _total(self, letters: str) -> int:
+        """The number of tokens of a piece. Only what differs from the beginning of the piece before it is new work."""
+        before, last, counts = self.before, self.before_last, self.before_counts
+        at = min(len(before), len(letters))
+        while before[:at] != letters[:at]:
+            at -= 1
+        del last[at + 1 :], counts[at + 1 :]
+        self._extend(letters, last, counts)
+        self.before = letters
+        return counts[-1]
+
+    def _ends(self, letters: str) -> tuple[list[int], list[int]]:
+        """The last token and the count of each prefix of a piece, from the empty one on.
+
+        What was found for a short prefix serves all later pieces that begin with it.
+        """
+        known, at = self.begun, min(len(letters), SHARED_LETTERS)
+        while at and letters[:at] not in known:
+            at -= 1
+        last, counts = known[letters[:at]]
+        if at == len(letters):
+            return last, counts
+        last, counts = last[: at + 1], counts[: at + 1]
+        self._extend(letters, last, counts)
         if len(known) >= CACHE_WORDS:
             known.clear()
             known[""] = ([0], [0])
@@ -174,17 +193,51 @@ class PrefixCounter(dict):
             return 0
         if len(self) >= CACHE_WORDS:
             self.clear()
-        stem = word.rstrip(_SIGNS)
-        if stem.isalpha():
-            # A word and the signs after it are one piece each.
-            total = 0
-            for letters in (self.letters[32] + self._written(stem), word[len(stem) :]):
+        total = self[word] = self._after_space(word)
+        return total
+
+    def _after_space(self, word: str) -> int:
+        """The number of tokens of a space and ``word``, which doesn't end in white space."""
+        first, *lines = word.split("\n")
+        # A word and the signs after it are one piece each, and so is a single line end between words.
+        stem = first.rstrip(_SIGNS)
+        if not stem.isalpha():
+            return sum(self.stretch(s)[-1] for s in _STRETCH.findall(" " + word))
+        total = self._total(self.letters[32] + self._written(stem))
+        if len(stem) < len(first):
+            total += self._ends(first[len(stem) :])[1][len(first) - len(stem)]
+        for line in lines:
+            stem = line.rstrip(_SIGNS)
+            if not stem.isalpha():
+                return sum(self.stretch(s)[-1] for s in _STRETCH.findall(" " + word))
+            for letters in (self._written(stem), line[len(stem) :]):
                 total += self._ends(letters)[1][len(letters)]
-        else:
-            total = sum(self.stretch(s)[-1] for s in _STRETCH.findall(" " + word))
-        self[word] = total
+            total += 1
         return total
 
+    def _learn(self, texts: list[str]) -> None:
+        """Count the new words of ``texts`` in alphabetical order, so that neighbours begin alike."""
+        words = set().union(*(text.split(" ") for text in texts))
+        new = sorted(words - self.keys())
+        if len(self) + len(new) > CACHE_WORDS:
+            kept = {word: self[word] for word in words & self.keys()}
+            self.clear()
+            self.update(kept)
+        for word in new[:CACHE_WORDS]:
+            if word and not word[-1].isspace():
+                self[word] = self._after_space(word)
+
+    def count_all(self, texts: list[str]) -> list[int]:
+        """The number of tokens of each text."""
+        counts, start, size = [], 0, 0
+        for stop, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= LEARNED_TEXT or stop == len(texts):
+                self._learn(texts[start:stop])
+                counts += map(self.count, texts[start:stop])
+                start, size = stop, 0
+        return counts
+
     def count(self, text: str) -> int:
         """The number of tokens of the whole text."""
         first, *words = text.split(" ")
@@ -218,7 +271,7 @@ def _counts(spec: str, limit: int):
         counter = PrefixCounter.of(spec)
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            tokens = [counter.count(t) for t in texts]
+            tokens = counter.count_all(texts)
             columns = [batch.column("doc_id"), pa.array([len(t.encode()) for t in texts], pa.int64()), pa.array(tokens, pa.int64())]
             yield pa.RecordBatch.from_arrays([*columns, pa.array([n > limit for n in tokens], pa.bool_())], ["doc_id", "n_bytes", "n_tokens", "over_limit"])
 

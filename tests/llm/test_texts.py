@@ -229,6 +229,32 @@ def test_token_counts_of_every_prefix_match_the_tokenizer(tokenizers_dir):
         assert counter.fitting(text, 3) == max(i for i, n in enumerate(counts) if n <= 3)
 
 
+def test_words_that_begin_alike_are_counted_together(tokenizers_dir, monkeypatch):
+    from tokenizers import Tokenizer
+
+    class Lookups(dict):
+        number = 0
+
+        def __getitem__(self, key):
+            self.number += 1
+            return super().__getitem__(key)
+
+    # A full cache must not bring back work on beginnings that many words share.
+    monkeypatch.setattr(token_counts, "CACHE_WORDS", 100)
+    path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
+    tokenizer, counter = Tokenizer.from_file(path), token_counts.PrefixCounter(open(path, encoding="utf-8").read())
+    rng = random.Random(8)
+    join = lambda words: "".join(w + rng.choice([" ", " ", " ", ".\n", "\n", "\n\n", ", ", "\t", " \n"]) for w in words)
+    words = ["international" + "".join(rng.choice("aeinrst") for _ in range(4)) for _ in range(2000)]
+    texts = [" ".join(words[i : i + 100]) for i in range(0, len(words), 100)]
+    counter.tails = Lookups(counter.tails)
+    counter.count_all(texts)
+    assert counter.tails.number < 12 * len(words)
+    texts += [join(rng.choice(["Élan", "It's", "x1", "re", "'ve", "", "a<|endoftext|>b", "ab", "...", "日本", *words[:9]]) for _ in range(30)) for _ in range(300)]
+    assert counter.count_all(texts) == [len(tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert counter.count_all([]) == []
+
+
 def test_pieces_hold_each_token_once(odd_docs, tokenizers_dir):
     from tokenizers import Tokenizer
     from zlib import crc32

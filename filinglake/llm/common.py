@@ -24,15 +24,36 @@ LOWER[65:91] += 32
 WORD = r"[^\x20\x09-\x0D]+"
 #: Texts are handled in blocks of about this many bytes; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 20
+#: Rows go to Python workers in batches of about this many bytes.
+BATCH_BYTES = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
+@contextlib.contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """What runs inside sends rows to Python workers in batches of ``BATCH_BYTES``, unless the session sets a size itself.
+
+    Spark's own limit is 64 MB. Each task holds its batch several times: while it grows, on its way and
+    in the worker. The executor keeps much of that memory for the steps that follow.
+    """
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(size, None) is not None:
+        yield
+        return
+    spark.conf.set(size, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.unset(size)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the shared folder and read back, which cuts its lineage."""
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

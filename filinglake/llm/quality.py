@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.llm.common import ROW, drop_rows, hash_words, row_columns, saved, text_blocks, with_rows
+from filinglake.llm.common import ROW, drop_rows, hash_words, row_columns, saved, small_batches, text_blocks, with_rows
 from filinglake.session import ship_package
 
 #: Documents that the scorer is trained on, at most.
@@ -161,7 +161,8 @@ def train(docs: DataFrame, reviews: DataFrame | None = None, sample_rows: int =
     sample = votes.where(clear & F.col("doc_id").isNotNull()).select("doc_id", (1 - rejects).alias("chance"))
     sample = saved(sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows), "sample")
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "chance")
-    found = rows.mapInArrow(_sampled, "chance double, slots array<int>").toArrow()
+    with small_batches(docs.sparkSession):
+        found = rows.mapInArrow(_sampled, "chance double, slots array<int>").toArrow()
     slots = found.column("slots").combine_chunks()
     return fit(found.column("chance").to_numpy(), np.repeat(np.arange(len(slots)), slots.value_lengths()), slots.flatten().to_numpy())
 

@@ -43,3 +43,22 @@ def test_blocks_copy_no_whole_batch():
         seen += [(i, data[a:b].tobytes().decode()) for i, a, b in zip(rows.column("doc_id").to_pylist(), offsets, offsets[1:])]
     assert seen == [(i, t or "") for i, t in enumerate(texts)][1:]
     assert most < 4 << 20
+
+
+def test_saved_tables_send_small_batches_to_python(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "bytes": [batch.nbytes]})
+
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    texts = spark.range(0, 3000, 1, 1).selectExpr("id", "repeat('some text ', 1000) AS text").mapInArrow(sizes, "rows long, bytes long")
+    found = common.saved(texts, "sizes").collect()
+    assert sum(r["rows"] for r in found) == 3000
+    assert max(r["bytes"] for r in found) < common.BATCH_BYTES + 100_000
+    assert spark.conf.get(size, None) is None
+    spark.conf.set(size, "1m")
+    try:
+        assert max(r["bytes"] for r in common.saved(texts, "sizes").collect()) < 1_200_000
+        assert spark.conf.get(size) == "1m"
+    finally:
+        spark.conf.unset(size)
